@@ -74,3 +74,26 @@ def read_table(spark: SparkSession, base: str, name: str, optional: bool = False
         return df
     wanted = T._parse_datatype_string(schema)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in wanted.fields])
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as an unbounded stream of the files that land in it.
+
+    A table stored as a folder is watched as a whole; a table stored as one file is read
+    from its parent folder restricted to that file name. Columns are bound by name to
+    the declared schema.
+    """
+    path = table_path(base, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(base)
