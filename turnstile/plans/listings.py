@@ -19,6 +19,20 @@ from turnstile.sources.tables import read_table
 
 AS_OF = "2025-07-01"
 
+PARSE_PRICE_SQL = r"""
+SELECT url, price,
+       CASE WHEN coalesce(price, 'Price not specified') IN ('Free', 'Price not specified') THEN 0e0
+            ELSE TRY_CAST(nullif(regexp_extract(price, '\$([0-9.]+)', 1), '') AS DOUBLE) END AS price_value
+FROM ticket_cards
+"""
+
+LATEST_EVENT_DETAILS_SQL = """
+SELECT url, fetched_at, title, organizer, tickets, description, location, date_time, fetch_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, title) AS rn,
+         count(*) OVER (PARTITION BY url) AS fetch_count
+  FROM ticket_details) WHERE rn = 1
+"""
+
 ENRICHED_COLUMNS = (
     "source", "crawled_at", "url", "title", "date", "price", "group_name", "organizer",
     "tickets", "description", "location", "date_time", "attendees",

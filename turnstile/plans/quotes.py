@@ -13,6 +13,126 @@ from turnstile.sources.reports import write_table
 from turnstile.sources.tables import read_table
 
 
+#: Quote requests with the form defaults filled in (DuckDB).
+NORMALISED_QUOTES_SQL = """
+SELECT request_id, requested_at,
+       coalesce(nullif(price_value, 0), 25e0) AS list_price,
+       coalesce(nullif(attendance, 0), 100) AS attendance,
+       CAST(coalesce(nullif(days_until_event, 0), 30) AS INTEGER) AS days_until_event,
+       CASE WHEN is_weekend = 1 THEN 1 ELSE 0 END AS is_weekend,
+       coalesce(elasticity, -12e-1) AS elasticity,
+       coalesce(objective, 'revenue') AS objective
+FROM quote_requests
+"""
+
+
+def objective_price_sql(base: str, objective: str) -> str:
+    return f"""(CASE WHEN {objective} = 'revenue' THEN
+                 CASE WHEN elasticity < -1 THEN 9e-1 * {base} WHEN elasticity > -1 THEN 11e-1 * {base}
+                      ELSE {base} END
+               WHEN {objective} = 'profit' THEN (3e-1 * {base} + {base}) / 2e0
+               ELSE {base} END)"""
+
+
+def optimized_price_sql(base: str, objective: str, lower: str = "0e0", upper: str = "1000e0") -> str:
+    clamped = f"greatest({lower}, least({objective_price_sql(base, objective)}, {upper}))"
+    timed = f"(CASE WHEN days_until_event > 30 THEN {clamped} * 9e-1 WHEN days_until_event < 7 THEN {clamped} * 11e-1 ELSE {clamped} END)"
+    weekend = f"(CASE WHEN is_weekend = 1 THEN {timed} * 105e-2 ELSE {timed} END)"
+    return f"(round_even({weekend} * 100e0, 0) / 100e0)"
+
+
+QUOTE_DEFAULTS_SQL = f"""
+SELECT request_id, list_price, attendance, days_until_event, is_weekend, elasticity, objective,
+       CAST(requested_at AS DATE) + days_until_event AS event_date
+FROM ({NORMALISED_QUOTES_SQL}) q
+"""
+
+OBJECTIVE_PRICE_SQL = f"""
+SELECT request_id, {objective_price_sql("list_price", "objective")} AS objective_price
+FROM ({NORMALISED_QUOTES_SQL}) q
+"""
+
+CONSTRAIN_PRICE_SQL = f"""
+SELECT request_id, greatest(0e0, least({objective_price_sql("list_price", "objective")}, 1000e0)) AS constrained_price
+FROM ({NORMALISED_QUOTES_SQL}) q
+"""
+
+OPTIMIZE_PRICE_SQL = f"""
+SELECT request_id, {optimized_price_sql("list_price", "objective")} AS optimized_price
+FROM ({NORMALISED_QUOTES_SQL}) q
+"""
+
+ELASTICITY_CLASS_SQL = f"""
+SELECT request_id, elasticity,
+       CASE WHEN elasticity < -1 THEN 'elastic' WHEN elasticity > -1 THEN 'inelastic' ELSE 'unit elastic' END AS class
+FROM ({NORMALISED_QUOTES_SQL}) q
+"""
+
+_TIERS_3 = """(VALUES (1, 'Basic', 8e-1, ['Standard admission', 'Basic amenities']),
+        (2, 'Standard', 1e0, ['Standard admission', 'Basic amenities', 'Premium seating']),
+        (3, 'Premium', 13e-1, ['Standard admission', 'Basic amenities', 'Premium seating', 'VIP access',
+                               'Complimentary refreshments'])) AS t(tier_no, tier, multiplier, features)"""
+
+_PRICED_QUOTES = f"""
+SELECT q.*, {optimized_price_sql("list_price", "objective")} AS optimal_price,
+       {optimized_price_sql("list_price", "'revenue'")} AS revenue_price
+FROM ({NORMALISED_QUOTES_SQL}) q
+"""
+
+PRICE_TIERS_SQL = f"""
+SELECT p.request_id, t.tier_no, t.tier, round_even(p.revenue_price * t.multiplier * 100e0, 0) / 100e0 AS price,
+       t.features
+FROM ({_PRICED_QUOTES}) p, {_TIERS_3}
+"""
+
+QUOTE_PRICES_SQL = f"""
+SELECT request_id, optimal_price,
+       attendance * pow(optimal_price / list_price, elasticity) AS expected_demand,
+       optimal_price * (attendance * pow(optimal_price / list_price, elasticity)) AS projected_revenue,
+       round_even(revenue_price * 8e-1 * 100e0, 0) / 100e0 AS basic_price,
+       round_even(revenue_price * 1e0 * 100e0, 0) / 100e0 AS standard_price,
+       round_even(revenue_price * 13e-1 * 100e0, 0) / 100e0 AS premium_price
+FROM ({_PRICED_QUOTES}) p
+"""
+
+_CURVE = f"""
+SELECT p.request_id, CAST(k AS INTEGER) AS point, p.attendance, p.elasticity, p.revenue_price AS anchor,
+       CASE WHEN k = 99 THEN 2e0 * p.revenue_price
+            ELSE greatest(1e0, p.revenue_price / 2e0)
+                 + k * ((2e0 * p.revenue_price - greatest(1e0, p.revenue_price / 2e0)) / 99e0) END AS price
+FROM ({_PRICED_QUOTES}) p, range(100) t(k)
+"""
+
+DEMAND_CURVE_SQL = f"""
+SELECT request_id, point, price, attendance * pow(price / anchor, elasticity) AS demand,
+       price * (attendance * pow(price / anchor, elasticity)) AS revenue
+FROM ({_CURVE}) c
+"""
+
+REVENUE_MAX_PRICE_SQL = f"""
+WITH c AS ({DEMAND_CURVE_SQL}),
+m AS (SELECT request_id, max(revenue) AS top FROM c GROUP BY request_id),
+b AS (SELECT c.request_id, min(c.point) AS point FROM c JOIN m USING (request_id)
+      WHERE c.revenue >= m.top - 1e-9 * abs(m.top) GROUP BY c.request_id)
+SELECT c.request_id, c.point, c.price, c.demand, c.revenue FROM c JOIN b USING (request_id, point)
+"""
+
+FORMAT_QUOTES_SQL = f"""
+WITH p AS ({_PRICED_QUOTES}),
+t AS (SELECT p.request_id,
+             string_agg(t.tier || ' $' || format('{{:.2f}}', round_even(p.revenue_price * t.multiplier * 100e0, 0) / 100e0)
+                        || ' (' || array_to_string(t.features, ', ') || ')', '; ' ORDER BY t.tier_no) AS tiers_text
+      FROM p, {_TIERS_3} GROUP BY p.request_id)
+SELECT p.request_id, '$' || format('{{:.2f}}', p.optimal_price) AS optimal_price_text,
+       CAST(CAST(trunc(attendance * pow(optimal_price / list_price, elasticity)) AS BIGINT) AS VARCHAR)
+         AS expected_demand_text,
+       '$' || format('{{:,.2f}}', optimal_price * (attendance * pow(optimal_price / list_price, elasticity)))
+         AS projected_revenue_text,
+       t.tiers_text
+FROM p JOIN t USING (request_id)
+"""
+
+
 def _normalised(spark: SparkSession, tables: str) -> DataFrame:
     return q.normalise_quotes(read_table(spark, tables, "quote_requests"))
 

@@ -10,11 +10,85 @@ from pyspark.sql import functions as F
 from turnstile.operators import features as feat
 from turnstile.operators import stats
 from turnstile.operators import trends as tr
+from turnstile.plans.oracle_parts import LATEST_OBSERVATIONS_SQL, TREND_SCORES_SQL
 from turnstile.session import output_dir
 from turnstile.sources import reports
 from turnstile.sources.tables import read_table
 
 
+INTEREST_OVER_TIME_SQL = f"""
+SELECT keyword, date, interest FROM ({LATEST_OBSERVATIONS_SQL}) o
+WHERE geo = '' AND date > DATE '2025-07-01' - INTERVAL 3 MONTH AND date <= DATE '2025-07-01'
+"""
+
+TREND_SCORE_SQL = TREND_SCORES_SQL
+
+JOIN_TREND_SCORE_SQL = f"""
+SELECT e.event_id, e.title, coalesce(s.trend_score, 0e0) AS trend_score
+FROM attended_events e LEFT JOIN ({TREND_SCORES_SQL}) s ON s.keyword = e.title
+"""
+
+INTEREST_BY_REGION_SQL = """
+SELECT keyword, region, interest FROM (
+  SELECT *, row_number() OVER (PARTITION BY keyword, region
+                               ORDER BY fetched_on DESC, interest DESC NULLS LAST) AS rn
+  FROM region_interest WHERE timeframe = 'today 3-m' AND resolution = 'COUNTRY')
+WHERE rn = 1
+"""
+
+
+def _related_sql(term_type: str, label: str, top_value: str, rising_value: str) -> str:
+    return f"""
+WITH t AS (SELECT * FROM related_terms WHERE term_type = '{term_type}'),
+l AS (SELECT t.* FROM t JOIN (SELECT keyword, max(fetched_on) AS f FROM t GROUP BY keyword) m
+      ON t.keyword = m.keyword AND t.fetched_on = m.f)
+SELECT keyword,
+       coalesce(list({{'{label}': term, 'value': {top_value}}} ORDER BY rank, term, {top_value})
+                FILTER (WHERE kind = 'top'), []) AS top,
+       coalesce(list({{'{label}': term, 'value': {rising_value}}} ORDER BY rank, term, {rising_value})
+                FILTER (WHERE kind = 'rising'), []) AS rising
+FROM l GROUP BY keyword
+"""
+
+
+RELATED_QUERIES_SQL = _related_sql("query", "query", "TRY_CAST(value AS INTEGER)", "value")
+RELATED_TOPICS_SQL = _related_sql(
+    "topic", "topic", "TRY_CAST(replace(formatted_value, '%', '') AS INTEGER)", "formatted_value"
+)
+
+_DEMAND_CALENDAR = """
+       CAST(floor((epoch_us(e.event_date) - epoch_us(TIMESTAMP '2025-07-01 00:00:00')) / 86400e6) AS INTEGER)
+         AS days_until_event,
+       CAST(month(e.event_date) AS INTEGER) AS month,
+       CAST(isodow(e.event_date) - 1 AS INTEGER) AS day_of_week,
+       CASE WHEN isodow(e.event_date) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       coalesce(s.trend_score, 0e0) AS trend_score"""
+
+DEMAND_FEATURES_SQL = f"""
+SELECT e.event_id, coalesce(e.price_value, 0e0) AS price_value,{_DEMAND_CALENDAR},
+       e.attendance
+FROM attended_events e LEFT JOIN ({TREND_SCORES_SQL}) s ON s.keyword = e.title
+"""
+
+PRICING_FEATURES_SQL = f"""
+SELECT e.event_id,{_DEMAND_CALENDAR.replace("coalesce(s.trend_score, 0e0) AS trend_score", "")}
+       coalesce(CAST(e.attendance AS DOUBLE),
+                (SELECT median(CAST(attendance AS DOUBLE)) FROM attended_events)) AS attendance,
+       coalesce(s.trend_score, 0e0) AS trend_score,
+       e.price_value
+FROM attended_events e LEFT JOIN ({TREND_SCORES_SQL}) s ON s.keyword = e.title
+"""
+
+TREND_CORRELATION_SQL = f"""
+WITH f AS (SELECT coalesce(s.trend_score, 0e0) AS x, CAST(e.attendance AS DOUBLE) AS y
+           FROM attended_events e LEFT JOIN ({TREND_SCORES_SQL}) s ON s.keyword = e.title
+           WHERE e.attendance IS NOT NULL)
+SELECT CASE WHEN count(*) < 2 OR var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS correlation,
+       count(*) AS pairs
+FROM f
+"""
+
+
 def _series(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "interest_series")
 
