@@ -8,9 +8,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions import calendar as cal
 from turnstile.functions import pricing as pr
 from turnstile.operators import features as feat
 from turnstile.operators import models as md
+from turnstile.operators import quotes as q
 from turnstile.operators import scenarios as sc
 from turnstile.operators import stats
 from turnstile.operators import strategies as st
@@ -313,3 +315,34 @@ def simulate_strategies(spark: SparkSession, tables: str, n: int = 5, as_of: str
     write_table(summary, f"{root}/summary")
     write_report_json(st.strategy_report(spark.read.parquet(f"{root}/summary")), f"{root}/report")
     return stored
+
+
+def model_quote_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Quote answers whose base price comes from the stored price model, as the quote
+    form gives when a model is loaded.
+
+    Each request becomes a price-model feature row (its days, the month and weekday of
+    its event date, its weekend flag, attendance and the trend score of its title). The
+    recommended price starts from the model's base price, within the model's price
+    bounds, and from the list price when the model cannot score the request. Demand
+    stays anchored at the list price.
+    """
+    model = saved_model(spark, tables, "price")
+    requests = q.normalise_quotes(read_table(spark, tables, "quote_requests"))
+    rows = requests.withColumns(
+        {
+            "month": F.month(F.col("event_date")),
+            "day_of_week": cal.day_of_week(F.col("event_date")),
+            "attendance": F.col("attendance").cast("double"),
+        }
+    )
+    rows = tr.join_trend_score(rows, _scores(spark, tables))
+    scored = model.predict(rows, "base_price").withColumn("attendance", F.col("attendance").cast("bigint"))
+    base = F.coalesce(F.col("base_price"), F.col("list_price"))
+    priced = q.priced_quotes(
+        scored,
+        base=base,
+        lower=model.extras.get("lower", pr.DEFAULT_LOWER),
+        upper=model.extras.get("upper", pr.DEFAULT_UPPER),
+    )
+    return q.quote_answers(priced).join(priced.select("request_id", "base_price"), "request_id")
