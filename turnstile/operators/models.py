@@ -27,7 +27,7 @@ SEED = 42
 #: Forest and boosting settings: 100 trees considering all features at each split;
 #: 100 boosting stages of depth-3 trees at learning rate 0.1 with squared loss.
 FOREST_TREES = 100
-FOREST_MAX_DEPTH = 12
+FOREST_MAX_DEPTH = 8
 BOOST_STAGES, BOOST_DEPTH, BOOST_RATE = 100, 3, 0.1
 
 RIDGE_ALPHA = 1.0
@@ -267,14 +267,19 @@ def fit_tree_model(train: DataFrame, features: Sequence[str], label: str, kind:
         learner = GBTRegressor(
             featuresCol="_features", labelCol="_label", predictionCol="_prediction",
             maxIter=BOOST_STAGES, maxDepth=BOOST_DEPTH, stepSize=BOOST_RATE, lossType="squared",
-            subsamplingRate=1.0, seed=SEED,
+            subsamplingRate=1.0, seed=SEED, maxMemoryInMB=512,
         )
     else:
         learner = RandomForestRegressor(
             featuresCol="_features", labelCol="_label", predictionCol="_prediction",
             numTrees=FOREST_TREES, featureSubsetStrategy="all", maxDepth=FOREST_MAX_DEPTH,
-            maxBins=64, seed=SEED,
+            maxBins=64, seed=SEED, maxMemoryInMB=512,
         )
+    # Tree learners pass over the rows once per level or stage: spread a small input
+    # over the cluster's cores (a large one is already split) and keep it in memory.
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    if staged.rdd.getNumPartitions() < parallelism:
+        staged = staged.repartition(parallelism)
     staged = staged.persist()
     try:
         pipeline = Pipeline(stages=[assembler, learner]).fit(staged)
