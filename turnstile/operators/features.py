@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions import calendar as cal
+from turnstile.operators.quantiles import exact_quantiles
 from turnstile.operators.trends import join_trend_score
 
 #: Reference date of the feature tables unless a job passes its own.
@@ -62,13 +63,16 @@ def demand_features(
 def median_of(df: DataFrame, column: str, exact: bool = True, accuracy: int = 10_000) -> Column:
     """Scalar subquery with the median of the column's non-null values.
 
-    Exact (mean of the two middle values for an even count) by default; with
-    ``exact=False`` an approximate median whose rank error is at most ``1/accuracy``.
+    Exact (mean of the two middle values for an even count) by default, found without
+    gathering the column in one task; with ``exact=False`` an approximate median whose
+    rank error is at most ``1/accuracy``.
     A scalar subquery runs once and is inlined as a value, so no join is planned.
     """
     value = F.col(column).cast("double")
-    agg = F.median(value) if exact else F.percentile_approx(value, 0.5, accuracy).cast("double")
-    return df.select(agg).scalar()
+    if exact:
+        long = df.select(F.lit(0).alias("_all"), value.alias("value"))
+        return exact_quantiles(long, ["_all"], [0.5], ["median"]).select("median").scalar()
+    return df.select(F.percentile_approx(value, 0.5, accuracy).cast("double")).scalar()
 
 
 def impute_median(df: DataFrame, column: str, exact: bool = True, fill: Column | float | None = None) -> DataFrame:

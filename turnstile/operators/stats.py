@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.calendar import day_of_week
 from turnstile.functions.labels import elasticity_class
+from turnstile.operators.quantiles import exact_quantiles
 
 #: Numeric columns of past events described by the summaries.
 EVENT_NUMERIC = ("price_value", "attendance", "description_length")
@@ -34,31 +35,30 @@ def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str] = EVENT_NUMERIC, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    Exact quartiles interpolate linearly at position ``q * (n - 1)``; with
-    ``exact=False`` they are approximate with rank error at most ``1/accuracy`` of n,
-    which needs bounded memory per column however large the table.
+    Exact quartiles interpolate linearly at position ``q * (n - 1)`` and are found
+    without holding a column's values in one task (see ``exact_quantiles``); with
+    ``exact=False`` they are approximate with rank error at most ``1/accuracy`` of n, in
+    one aggregation.
     """
     v = F.col("value")
-    qs = F.percentile(v, list(QUARTILES)) if exact else F.percentile_approx(v, list(QUARTILES), accuracy)
-    stats = _long(df, columns).groupBy("column").agg(
+    long = _long(df, columns)
+    moments = [
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        qs.alias("_q"),
         F.max(v).alias("max"),
-    )
-    return stats.select(
-        "column",
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].cast("double").alias("p25"),
-        F.col("_q")[1].cast("double").alias("p50"),
-        F.col("_q")[2].cast("double").alias("p75"),
-        "max",
-    )
+    ]
+    if exact:
+        stats = long.groupBy("column").agg(*moments).join(
+            exact_quantiles(long, ["column"], QUARTILES, ["p25", "p50", "p75"]).drop("n"), "column"
+        )
+    else:
+        qs = F.percentile_approx(v, list(QUARTILES), accuracy)
+        stats = long.groupBy("column").agg(*moments, qs.alias("_q")).select(
+            "*", *[F.col("_q")[i].cast("double").alias(c) for i, c in enumerate(("p25", "p50", "p75"))]
+        )
+    return stats.select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def _ranges(long: DataFrame) -> DataFrame:
@@ -230,16 +230,14 @@ def box_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Box-plot statistics of ``value`` per key: linear quartiles, IQR, 1.5 x IQR
     whiskers at the most extreme values inside the fences, and the outlier count.
 
-    The quartile table has one row per key and is joined back to the values.
+    Quartiles are exact without gathering a key's values in one task; the quartile
+    table has one row per key and is joined back to the values.
     """
     keys = list(keys)
     vals = long.where(F.col("value").isNotNull())
-    q = vals.groupBy(*keys).agg(F.percentile("value", list(QUARTILES)).alias("_q")).select(
-        *keys,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = exact_quantiles(vals, keys, QUARTILES, ["q1", "median", "q3"]).drop("n").withColumn(
+        "iqr", F.col("q3") - F.col("q1")
+    )
     lo_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
     v = F.col("value")

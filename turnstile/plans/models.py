@@ -147,7 +147,7 @@ def train_price(spark: SparkSession, tables: str) -> tuple[md.FittedModel, DataF
     events = read_table(spark, tables, "attended_events")
     bounds = stats.price_bounds(events).first()
     elasticity = stats.price_elasticity(events, fallback=-1.0).first()["elasticity"]
-    median = events.select(F.median(F.col("attendance").cast("double"))).first()[0]
+    median = spark.range(1).select(feat.median_of(events, "attendance")).first()[0]
     model.extras = {
         "lower": bounds["lower"],
         "upper": bounds["upper"],
