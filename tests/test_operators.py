@@ -205,3 +205,38 @@ def test_quote_defaults_and_curve_ends(spark):
     assert len(curve) == 100 and curve[-1]["price"] == 50.0
     steps = np.diff([r["price"] for r in curve])
     assert np.allclose(steps, steps[0])
+
+
+def test_exact_quantiles_match_numpy_on_large_tied_groups(spark):
+    from turnstile.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    groups = {
+        "big": np.round(rng.lognormal(2, 1, 30_000), 1),
+        "ties": np.concatenate([np.full(15_000, 3.0), rng.normal(0, 1, 15_000)]),
+        "small": np.array([4.0, 1.0, 1.0, 9.0]),
+        "one": np.array([2.5]),
+    }
+    rows = [(k, float(x)) for k, xs in groups.items() for x in xs] + [("small", None)]
+    df = spark.createDataFrame(rows, "k string, value double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    got = {r["k"]: r for r in exact_quantiles(df, ["k"], qs, [f"q{i}" for i in range(6)], accuracy=2_000).collect()}
+    for k, xs in groups.items():
+        assert got[k]["n"] == len(xs)
+        want = np.percentile(xs, [q * 100 for q in qs])
+        assert np.allclose([got[k][f"q{i}"] for i in range(6)], want, rtol=1e-12, atol=0)
+
+
+def test_csv_roundtrip_binds_by_header_and_reads_missing_tokens(spark, scratch):
+    from turnstile.sources.csv_files import read_csv_table, write_csv
+
+    path = f"{scratch}/csv-{np.random.default_rng().integers(1 << 30)}"
+    # Made-up rows: a quoted comma, a line break inside a cell and missing-value tokens.
+    df = spark.createDataFrame(
+        [('a, "b"', "x\ny", "N/A", [1, 2]), ("plain", None, "12.5", None)],
+        "title string, note string, price string, ids array<int>",
+    )
+    write_csv(df, path, ["price", "title", "note", "ids"])
+    back = read_csv_table(spark, path, "title string, ids array<int>, price double, missing string")
+    rows = sorted(back.collect(), key=lambda r: r["title"])
+    assert [tuple(r) for r in rows] == [('a, "b"', [1, 2], None, None), ("plain", None, 12.5, None)]

@@ -14,6 +14,7 @@ from turnstile.functions.parsing import parse_price as parse_money
 from turnstile.operators import listings as ls
 from turnstile.session import output_dir, run_dir
 from turnstile.sources import pages as pg
+from turnstile.sources.csv_files import read_csv_table, write_csv
 from turnstile.sources.reports import read_dated, write_dated, write_table
 from turnstile.sources.tables import read_table
 
@@ -180,3 +181,17 @@ def scrape_listings(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{output_dir(spark)}/scraped_listings"
     landed.write.mode("overwrite").partitionBy("source").parquet(path)
     return spark.read.parquet(path).select(*SCRAPED_COLUMNS)
+
+
+PROCESSED_SCHEMA = (
+    "title string, url string, event_date timestamp_ntz, price_value double, source string, "
+    "processed_at timestamp_ntz, day_name string, is_weekend int, days_until_event int, price_category string"
+)
+
+
+def listings_csv_roundtrip(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
+    """Export the processed events as CSV for other tools and read the export back by
+    header, typed, to check that every row and value survives the exchange."""
+    root = run_dir(spark, "listings_csv")
+    write_csv(processed_events(spark, tables, as_of), f"{root}/processed_events_csv")
+    return read_csv_table(spark, f"{root}/processed_events_csv", PROCESSED_SCHEMA)
