@@ -45,12 +45,11 @@ class Scaler:
     means: list[float]
     scales: list[float]
 
-    def column(self, name: str) -> Column:
+    def column(self, name: str, source: Column | None = None) -> Column:
+        """The z-score of feature ``name``, read from ``source`` when given."""
         i = self.features.index(name)
-        return (F.col(name).cast("double") - F.lit(self.means[i])) / F.lit(self.scales[i])
-
-    def columns(self) -> list[Column]:
-        return [self.column(f) for f in self.features]
+        x = F.col(name) if source is None else source
+        return (x.cast("double") - F.lit(self.means[i])) / F.lit(self.scales[i])
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
@@ -75,10 +74,11 @@ def complete(features: Sequence[str], label: str | None = None) -> Column:
 # ---------------------------------------------------------------- linear family
 
 
-def design_terms(scaler: Scaler, degree: int) -> list[tuple[str, Column]]:
+def design_terms(scaler: Scaler, degree: int, sources: dict[str, Column] | None = None) -> list[tuple[str, Column]]:
     """Named design columns: scaled features, and for degree 2 their squares and
-    pairwise products."""
-    z = [(f, scaler.column(f)) for f in scaler.features]
+    pairwise products. ``sources`` maps features to expressions read in their place."""
+    sources = sources or {}
+    z = [(f, scaler.column(f, sources.get(f))) for f in scaler.features]
     if degree == 1:
         return z
     terms = list(z)
@@ -178,20 +178,28 @@ class FittedModel:
     pipeline: PipelineModel | None = None
     extras: dict = field(default_factory=dict)
 
-    def prediction(self) -> Column:
+    def prediction(self, sources: dict[str, Column] | None = None) -> Column:
         """Prediction as a column expression (linear models only)."""
-        terms = design_terms(self.scaler, self.degree)
+        terms = design_terms(self.scaler, self.degree, sources)
         out = F.lit(self.intercept)
         for (_, t), b in zip(terms, self.coefficients):
             out = out + F.lit(float(b)) * t
         return out
 
-    def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add ``output``; null where any feature is null."""
-        ok = complete(self.features)
+    def predict(self, df: DataFrame, output: str = "prediction", sources: dict[str, Column] | None = None) -> DataFrame:
+        """Add ``output``; null where any feature is null.
+
+        ``sources`` maps features to expressions read in their place, so rows can be
+        scored without first renaming or replacing their columns.
+        """
+        sources = sources or {}
+        cols = [sources.get(f, F.col(f)) for f in self.features]
+        ok = F.lit(True)
+        for c in cols:
+            ok = ok & c.isNotNull()
         if self.pipeline is None:
-            return df.withColumn(output, F.when(ok, self.prediction()))
-        vec_inputs = _vector_inputs(self)
+            return df.withColumn(output, F.when(ok, self.prediction(sources)))
+        vec_inputs = _vector_inputs(self, sources)
         staged = df.withColumns({f"_z_{f}": c for f, c in vec_inputs.items()})
         scored = self.pipeline.transform(staged)
         return scored.withColumn(output, F.when(ok, F.col("_prediction"))).drop(
@@ -234,10 +242,11 @@ class FittedModel:
 TREE_KINDS = ("random_forest", "gradient_boosting", "forest_unscaled")
 
 
-def _vector_inputs(model: FittedModel) -> dict[str, Column]:
+def _vector_inputs(model: FittedModel, sources: dict[str, Column] | None = None) -> dict[str, Column]:
+    sources = sources or {}
     if model.scaler is None:
-        return {f: F.col(f).cast("double") for f in model.features}
-    return {f: model.scaler.column(f) for f in model.features}
+        return {f: sources.get(f, F.col(f)).cast("double") for f in model.features}
+    return {f: model.scaler.column(f, sources.get(f)) for f in model.features}
 
 
 def fit_linear_model(train: DataFrame, features: Sequence[str], label: str, kind: str = "linear") -> FittedModel:

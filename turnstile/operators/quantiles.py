@@ -64,7 +64,8 @@ def exact_quantiles(
         ]
     brackets = sketch.select(*keys, "n", *bracket_cols)
 
-    joined = vals.join(brackets, keys)
+    # One row per group: broadcast it, so a large group is never gathered by a join.
+    joined = vals.join(F.broadcast(brackets), keys)
     below = joined.groupBy(*keys).agg(
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(qs))]
     )
@@ -82,7 +83,7 @@ def exact_quantiles(
     def pick(col: str):
         return F.element_at(F.array(*[F.col(f"{col}{i}") for i in range(len(qs))]), F.col("_qi") + 1)
 
-    located = ranked.join(below.join(brackets, keys), keys).withColumns(
+    located = ranked.join(F.broadcast(below.join(brackets, keys)), keys).withColumns(
         {
             "_first": pick("_below") + F.col("_end") - F.col("count"),
             "_last": pick("_below") + F.col("_end") - F.lit(1),

@@ -231,7 +231,8 @@ def box_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     whiskers at the most extreme values inside the fences, and the outlier count.
 
     Quartiles are exact without gathering a key's values in one task; the quartile
-    table has one row per key and is joined back to the values.
+    table has one row per key and is broadcast back to the values, so a key holding
+    most rows is still spread over many tasks.
     """
     keys = list(keys)
     vals = long.where(F.col("value").isNotNull())
@@ -242,7 +243,7 @@ def box_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     hi_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
     v = F.col("value")
     # A value lies outside the whiskers exactly when it lies outside the fences.
-    return vals.join(q, keys).groupBy(*keys, "q1", "median", "q3", "iqr").agg(
+    return vals.join(F.broadcast(q), keys).groupBy(*keys, "q1", "median", "q3", "iqr").agg(
         F.min(F.when(v >= lo_fence, v)).alias("whisker_low"),
         F.max(F.when(v <= hi_fence, v)).alias("whisker_high"),
         F.count_if((v < lo_fence) | (v > hi_fence)).cast("bigint").alias("outliers"),

@@ -17,7 +17,7 @@ from turnstile.operators import scenarios as sc
 from turnstile.operators import stats
 from turnstile.operators import strategies as st
 from turnstile.operators import trends as tr
-from turnstile.session import output_dir, run_dir
+from turnstile.session import materialize, output_dir, run_dir
 from turnstile.sources.reports import write_report_json, write_table
 from turnstile.sources.tables import path_exists, read_table
 
@@ -34,16 +34,17 @@ def _scores(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
 
 
 def demand_table(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
-    """Demand features with the split flag and a ``usable`` flag (features and label)."""
+    """Demand features with the split flag and a ``usable`` flag (features and label),
+    written once so every candidate fit and metric reads the same rows."""
     events = read_table(spark, tables, "attended_events")
     df = sc.split_flag(feat.demand_features(events, _scores(spark, tables, as_of), as_of))
-    return df.withColumn("usable", md.complete(feat.DEMAND_FEATURES, "attendance"))
+    return materialize(df.withColumn("usable", md.complete(feat.DEMAND_FEATURES, "attendance")))
 
 
 def price_table(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     events = read_table(spark, tables, "attended_events")
     df = sc.split_flag(feat.pricing_features(events, _scores(spark, tables, as_of), as_of))
-    return df.withColumn("usable", md.complete(feat.PRICE_FEATURES, "price_value"))
+    return materialize(df.withColumn("usable", md.complete(feat.PRICE_FEATURES, "price_value")))
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -287,12 +288,18 @@ def simulate_strategies(spark: SparkSession, tables: str, n: int = 5, as_of: str
 
     events = read_table(spark, tables, "attended_events")
     held_out = sc.split_flag(events).where("is_test").drop("is_test")
-    scenarios = sc.expand_scenarios(held_out, n=n, as_of=as_of)
-    scores = _scores(spark, tables, as_of)
-    demand_rows = score_demand(demand, scenarios.drop("days_until_event", "month", "day_of_week", "is_weekend"), scores, as_of)
-    scored = scenarios.join(demand_rows.select("scenario_id", "predicted_demand"), "scenario_id")
-    priced = score_price(price, scored, scores, as_of).select("scenario_id", "base_price")
-    scored = scored.join(priced, "scenario_id")
+    scenarios = tr.join_trend_score(sc.expand_scenarios(held_out, n=n, as_of=as_of), _scores(spark, tables, as_of))
+    # Score the scenarios in place: the demand model reads its own calendar features
+    # (elapsed days, missing price as 0); the price model reads the scenario's calendar
+    # columns and fills missing attendance with the training median.
+    date = F.col("event_date")
+    demand_sources = {
+        "price_value": F.coalesce(F.col("price_value"), F.lit(0.0)),
+        **feat.model_calendar(date, as_of),
+    }
+    fill = price.extras.get("attendance_median")
+    price_sources = {"attendance": F.coalesce(F.col("attendance"), F.lit(fill).cast("double"))}
+    scored = price.predict(demand.predict(scenarios, "predicted_demand", demand_sources), "base_price", price_sources)
     write_table(scored, f"{root}/scenarios")
     scored = spark.read.parquet(f"{root}/scenarios")
 

@@ -49,3 +49,11 @@ def output_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job whose files must not meet another run's."""
     return _join(output_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written
+    copy: later passes (model fits, metrics) read it instead of recomputing its plan,
+    and a lost executor re-reads it rather than re-running the lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
