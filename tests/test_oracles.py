@@ -74,6 +74,9 @@ CASES_3 = [
     ("change_box_stats", strategies.change_box_stats, strategies.CHANGE_BOX_STATS_SQL),
     ("parse_price", listings.parse_price, listings.PARSE_PRICE_SQL),
     ("latest_event_details", listings.latest_event_details, listings.LATEST_EVENT_DETAILS_SQL),
+    ("parse_event_date", listings.parse_event_date, listings.PARSE_EVENT_DATE_SQL),
+    ("land_enriched_listings", listings.land_enriched_listings, listings.LAND_ENRICHED_LISTINGS_SQL),
+    ("scenario_strategies", strategies.scenario_strategies, strategies.SCENARIO_STRATEGIES_SQL),
 ]
 
 

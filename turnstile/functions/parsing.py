@@ -47,7 +47,8 @@ def parse_event_date(date: Column) -> Column:
     ``EVENT_DATE_FORMATS`` exactly; month names may be in any case. Impossible dates,
     missing years and relative words (``Tomorrow``) give null.
     """
-    body = F.regexp_replace(F.trim(date), _LEADING_WEEKDAY, "")
+    trimmed = F.regexp_replace(date, r"^\s+|\s+$", "")
+    body = F.regexp_replace(trimmed, _LEADING_WEEKDAY, "")
     parsed = F.coalesce(*[F.try_to_timestamp(body, F.lit(fmt)) for fmt in EVENT_DATE_FORMATS])
     return F.when(date.isNull() | (date == NO_DATE_TEXT), F.lit(None)).otherwise(
         parsed.cast("timestamp_ntz")

@@ -222,26 +222,15 @@ def apply_strategies(
     inputs = event_inputs(events, as_of, demand_col=demand_col, days_col=days_col)
     if "scenario_id" not in inputs.columns:
         inputs = inputs.withColumn("scenario_id", F.lit("base"))
-    if base_price is not None:
-        inputs = inputs.withColumn("_base", base_price)
-    weekend = cal.is_weekend(F.col("event_date")) if "event_date" in events.columns else None
-    if "is_weekend" in events.columns:
-        weekend = F.col("is_weekend")
-    ctx = PricingContext(
-        elasticity=e,
-        mean_demand=mean_demand(inputs),
-        base_price=F.col("_base") if base_price is not None else None,
-        lower=lower,
-        upper=upper,
-        days=F.col("days"),
-        weekend=weekend,
-    )
     keep = ["event_id", "scenario_id", *passthrough]
+    optimiser = {}
     if base_price is not None:
-        keep.append("_base")
-    if weekend is not None:
-        inputs = inputs.withColumn("_weekend", weekend)
-        ctx = PricingContext(**{**ctx.__dict__, "weekend": F.col("_weekend")})
+        # Only the optimise strategies read the base price and the weekend flag.
+        weekend = F.col("is_weekend") if "is_weekend" in events.columns else cal.is_weekend(F.col("event_date"))
+        inputs = inputs.withColumns({"_base": base_price, "_weekend": weekend})
+        keep += ["_base", "_weekend"]
+        optimiser = {"base_price": F.col("_base"), "weekend": F.col("_weekend"), "lower": lower, "upper": upper}
+    ctx = PricingContext(elasticity=e, mean_demand=mean_demand(inputs), days=F.col("days"), **optimiser)
     priced = price_by_strategies(inputs, catalogue, ctx, keep)
     return outcomes(priced, e).select(*RESULT_COLUMNS, *passthrough)
 

@@ -27,6 +27,35 @@ SELECT url, price,
 FROM ticket_cards
 """
 
+PARSE_EVENT_DATE_SQL = r"""
+WITH c AS (SELECT url, date FROM ticket_cards UNION ALL SELECT url, date FROM group_cards),
+b AS (SELECT url, date,
+             regexp_replace(regexp_replace(date, '^\s+|\s+$', '', 'g'), '^(?i)(mon|tue|wed|thu|fri|sat|sun),\s*', '')
+               AS body
+      FROM c)
+SELECT url, date,
+       CASE WHEN date IS NULL OR date = 'Date not specified' THEN NULL
+            ELSE coalesce(try_strptime(body, '%b %-d, %Y %-I:%M %p'), try_strptime(body, '%b %-d, %Y'),
+                          try_strptime(body, '%B %-d, %Y'), try_strptime(body, '%Y-%-m-%-d'),
+                          try_strptime(body, '%-m/%-d/%Y'), try_strptime(body, '%Y-%m-%dT%H:%M:%S')) END AS event_date
+FROM b
+"""
+
+_LATEST_DETAILS = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, title) AS rn FROM {table}) WHERE rn = 1
+"""
+
+LAND_ENRICHED_LISTINGS_SQL = f"""
+SELECT 'Eventbrite' AS source, c.crawled_at, c.url, d.title, c.date, c.price, CAST(NULL AS VARCHAR) AS group_name,
+       d.organizer, d.tickets, d.description, d.location, d.date_time, CAST(NULL AS VARCHAR) AS attendees
+FROM ticket_cards c JOIN ({_LATEST_DETAILS.format(table="ticket_details")}) d ON c.url = d.url
+UNION ALL
+SELECT 'Meetup', c.crawled_at, c.url, d.title, c.date, CAST(NULL AS VARCHAR), coalesce(d.group_name, c.group_name),
+       CAST(NULL AS VARCHAR), NULL, d.description, d.location, d.date_time, d.attendees
+FROM group_cards c JOIN ({_LATEST_DETAILS.format(table="group_details")}) d ON c.url = d.url
+"""
+
 LATEST_EVENT_DETAILS_SQL = """
 SELECT url, fetched_at, title, organizer, tickets, description, location, date_time, fetch_count FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, title) AS rn,

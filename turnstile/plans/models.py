@@ -130,9 +130,9 @@ def _select(df: DataFrame, features, label: str, candidates) -> tuple[md.FittedM
         [(*r, i == best) for i, r in enumerate(rows)],
         "model string, r2 double, mse double, rmse double, mae double, is_best boolean",
     )
-    if best is None:
-        raise ValueError("no candidate model has a held-out R squared")
-    return fitted[best], board
+    # Without any held-out R squared (too few held-out rows) no candidate is marked
+    # best; the first candidate is still returned so scoring jobs have a model.
+    return fitted[best if best is not None else 0], board
 
 
 def train_demand(spark: SparkSession, tables: str) -> tuple[md.FittedModel, DataFrame]:
@@ -179,8 +179,12 @@ def train_price_model(spark: SparkSession, tables: str) -> DataFrame:
 def saved_model(spark: SparkSession, tables: str, name: str) -> md.FittedModel:
     """The stored model of a table folder, training and storing it first if absent."""
     path = model_dir(spark, tables, name)
-    if not path_exists(spark, f"{path}/meta"):
-        (train_demand_model if name == "demand" else train_price_model)(spark, tables)
+    if path_exists(spark, f"{path}/meta"):
+        try:
+            return md.FittedModel.load(spark, path)
+        except Exception:  # an unreadable or outdated stored model is trained again
+            pass
+    (train_demand_model if name == "demand" else train_price_model)(spark, tables)
     return md.FittedModel.load(spark, path)
 
 

@@ -12,6 +12,7 @@ from turnstile.functions import pricing as pr
 from turnstile.operators import scenarios as sc
 from turnstile.operators import stats
 from turnstile.operators import strategies as st
+from turnstile.plans.events import EXPAND_SCENARIOS_SQL
 from turnstile.session import output_dir, run_dir
 from turnstile.sources.reports import write_report_json, write_table
 from turnstile.sources.results import load_results as load_stored
@@ -145,6 +146,30 @@ SELECT strategy, revenue_mean, revenue_sum, profit_mean, profit_sum, expected_de
 FROM s
 """
 
+SCENARIO_STRATEGIES_SQL = f"""
+WITH e AS (SELECT event_id, scenario_id, price_value AS p0, attendance AS q0, days_until_event AS days
+           FROM ({EXPAND_SCENARIOS_SQL}) x),
+m AS (SELECT avg(q0) AS m FROM e),
+p AS (SELECT e.*, s.strategy,
+             CASE s.strategy_type
+               WHEN 'time_based' THEN
+                 CASE WHEN days > 30 THEN p0 * (1e0 - coalesce(s.early_discount, 2e-1))
+                      WHEN days < 7 THEN p0 * (1e0 + coalesce(s.late_premium, 1e-1)) ELSE p0 END
+               WHEN 'demand_based' THEN
+                 CASE WHEN q0 < 7e-1 * m.m THEN p0 * (1e0 - coalesce(s.low_demand_discount, 15e-2))
+                      WHEN q0 > 13e-1 * m.m THEN p0 * (1e0 + coalesce(s.high_demand_premium, 15e-2)) ELSE p0 END
+               ELSE p0 END AS p
+      FROM e CROSS JOIN pricing_strategies s CROSS JOIN m),
+o AS (SELECT *, CASE WHEN p > 0 AND p0 > 0 THEN q0 * pow(p / p0, -12e-1) ELSE q0 END AS q FROM p)
+SELECT event_id, scenario_id, strategy, p0 AS original_price, p AS optimized_price,
+       CASE WHEN p0 > 0 THEN (p - p0) / p0 * 100e0 ELSE 0e0 END AS price_change_pct,
+       q0 AS original_demand, q AS expected_demand,
+       CASE WHEN q0 > 0 THEN (q - q0) / q0 * 100e0 ELSE 0e0 END AS demand_change_pct,
+       p * q AS revenue, p0 * 3e-1 * q + p0 * 10e0 AS cost, p * q - (p0 * 3e-1 * q + p0 * 10e0) AS profit,
+       -12e-1 AS elasticity
+FROM o
+"""
+
 CHANGE_BOX_STATS_SQL = f"""
 WITH v AS (SELECT strategy, 'price_change_pct' AS measure, price_change_pct AS value FROM ({_RESULTS}) r
            UNION ALL SELECT strategy, 'demand_change_pct', demand_change_pct FROM ({_RESULTS}) r),
