@@ -2,28 +2,31 @@
 
 Exact quantiles need order statistics. Holding every distinct value of a group in one
 aggregation buffer (as an exact percentile aggregate does) fails when one group holds
-a third of a very large table. Here:
+a third of a very large table. Here, in two passes over the values:
 
 1. one aggregation per group sketches approximate quantiles (rank error at most
    ``n / accuracy``) just below and above each wanted quantile, bracketing the exact
    order statistics; a group of at most ``accuracy`` values is bracketed by its whole
-   range, which is then itself small;
-2. a second pass counts the values below each bracket and counts the distinct values
-   inside it (map-side combined);
-3. a running count over the bracket, which holds about ``4 n / accuracy`` rows at most,
-   locates the exact order statistics at ``floor`` and ``ceil`` of ``q (n - 1)``, and
-   the quantile interpolates linearly between them.
+   range, which is then itself small. The sketch table (one row per group) is written
+   to the checkpoint folder and broadcast;
+2. every value either counts towards "below the bracket" or, inside a bracket, towards
+   its own distinct value (both map-side combined); a running count over each bracket,
+   with the below count first, gives every bracket value its range of global ranks.
 
-Every step is a distributed aggregation; only the narrow brackets are ordered.
+The quantile interpolates linearly between the order statistics at ``floor`` and
+``ceil`` of ``q (n - 1)``. Only the narrow brackets (about ``8 n / accuracy`` rows) are
+ever ordered together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.session import materialize
+
 ACCURACY = 50_000
 
 
@@ -34,21 +37,23 @@ def exact_quantiles(
     names: Sequence[str],
     value: str = "value",
     accuracy: int = ACCURACY,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per group of ``keys`` with ``n`` (non-null values) and one column per
-    quantile in ``names``, interpolated linearly at position ``q * (n - 1)``."""
+    """One row per group of ``keys`` with ``n`` (non-null values), the ``extra``
+    aggregates of the group's non-null values (over a column named ``value``) and one
+    column per quantile in ``names``."""
     keys = list(keys)
-    v = F.col(value)
-    vals = long.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    vals = long.select(*keys, F.col(value).cast("double").alias("value")).where(F.col("value").isNotNull())
     margin = 4.0 / accuracy
     fractions = []
     for q in qs:
         fractions += [max(0.0, q - margin), min(1.0, q + margin)]
     sketch = vals.groupBy(*keys).agg(
-        F.count("_v").alias("n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", fractions, accuracy).alias("_s"),
+        F.count("value").alias("n"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+        F.percentile_approx("value", fractions, accuracy).alias("_s"),
+        *extra,
     )
     small = F.col("n") <= accuracy
     n1 = F.col("n") - F.lit(1)
@@ -62,45 +67,50 @@ def exact_quantiles(
             F.ceil(pos).cast("long").alias(f"_rhi{i}"),
             (pos - F.floor(pos)).alias(f"_f{i}"),
         ]
-    brackets = sketch.select(*keys, "n", *bracket_cols)
+    extra_names = [c for c in sketch.columns if c not in (*keys, "n", "_min", "_max", "_s")]
+    groups = materialize(sketch.select(*keys, "n", *extra_names, *bracket_cols))
+    brackets = groups.select(*keys, *[c for c in groups.columns if c.startswith("_")])
 
-    # One row per group: broadcast it, so a large group is never gathered by a join.
-    joined = vals.join(F.broadcast(brackets), keys)
-    below = joined.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(qs))]
+    v = F.col("value")
+    entries = F.array(
+        *[
+            F.when(v < F.col(f"_lo{i}"), F.struct(F.lit(i).alias("qi"), F.lit(True).alias("below"), F.lit(None).cast("double").alias("v")))
+            .when(v <= F.col(f"_hi{i}"), F.struct(F.lit(i).alias("qi"), F.lit(False).alias("below"), v.alias("v")))
+            for i in range(len(qs))
+        ]
     )
-    inside = F.array(
-        *[F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i)) for i in range(len(qs))]
+    # One row per group: broadcast it, so a large group is never gathered by a join.
+    tagged = vals.join(F.broadcast(brackets), keys).select(
+        *keys, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")
     )
-    bucket = (
-        joined.select(*keys, "_v", F.explode(F.filter(inside, lambda x: x.isNotNull())).alias("_qi"))
-        .groupBy(*keys, "_qi", "_v")
-        .count()
+    counts = tagged.groupBy(*keys, F.col("e.qi").alias("_qi"), F.col("e.below").alias("_below"), F.col("e.v").alias("_v")).count()
+    running = (
+        Window.partitionBy(*keys, "_qi")
+        .orderBy(F.col("_below").desc(), F.col("_v"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = Window.partitionBy(*keys, "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucket.withColumn("_end", F.sum("count").over(running))
+    ranked = counts.withColumn("_end", F.sum("count").over(running)).where(~F.col("_below"))
 
-    def pick(col: str):
-        return F.element_at(F.array(*[F.col(f"{col}{i}") for i in range(len(qs))]), F.col("_qi") + 1)
+    def pick(prefix: str):
+        return F.element_at(F.array(*[F.col(f"{prefix}{i}") for i in range(len(qs))]), F.col("_qi") + 1)
 
-    located = ranked.join(F.broadcast(below.join(brackets, keys)), keys).withColumns(
-        {
-            "_first": pick("_below") + F.col("_end") - F.col("count"),
-            "_last": pick("_below") + F.col("_end") - F.lit(1),
-            "_rlo": pick("_rlo"),
-            "_rhi": pick("_rhi"),
-            "_f": pick("_f"),
-        }
+    located = ranked.join(F.broadcast(brackets), keys).select(
+        *keys,
+        "_qi",
+        "_v",
+        (F.col("_end") - F.col("count")).alias("_first"),
+        (F.col("_end") - F.lit(1)).alias("_last"),
+        pick("_rlo").alias("_rlo"),
+        pick("_rhi").alias("_rhi"),
+        pick("_f").alias("_f"),
     )
 
-    def covers(rank: str):
-        return (F.col("_first") <= F.col(rank)) & (F.col(rank) <= F.col("_last"))
+    def at(rank: str):
+        return F.max(F.when((F.col("_first") <= F.col(rank)) & (F.col(rank) <= F.col("_last")), F.col("_v")))
 
-    per_q = located.groupBy(*keys, "n", "_qi").agg(
-        F.max(F.when(covers("_rlo"), F.col("_v"))).alias("_a"),
-        F.max(F.when(covers("_rhi"), F.col("_v"))).alias("_b"),
-        F.first("_f").alias("_f"),
-    ).withColumn("_q", F.col("_a") + F.col("_f") * (F.col("_b") - F.col("_a")))
-    return per_q.groupBy(*keys, "n").agg(
+    per_q = located.groupBy(*keys, "_qi").agg(at("_rlo").alias("_a"), at("_rhi").alias("_b"), F.first("_f").alias("_f"))
+    per_q = per_q.withColumn("_q", F.col("_a") + F.col("_f") * (F.col("_b") - F.col("_a")))
+    found = per_q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     )
+    return groups.select(*keys, "n", *extra_names).join(found, keys)

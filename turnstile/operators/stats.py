@@ -50,9 +50,7 @@ def describe(df: DataFrame, columns: Sequence[str] = EVENT_NUMERIC, exact: bool
         F.max(v).alias("max"),
     ]
     if exact:
-        stats = long.groupBy("column").agg(*moments).join(
-            exact_quantiles(long, ["column"], QUARTILES, ["p25", "p50", "p75"]).drop("n"), "column"
-        )
+        stats = exact_quantiles(long, ["column"], QUARTILES, ["p25", "p50", "p75"], extra=moments)
     else:
         qs = F.percentile_approx(v, list(QUARTILES), accuracy)
         stats = long.groupBy("column").agg(*moments, qs.alias("_q")).select(
