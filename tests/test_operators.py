@@ -240,3 +240,19 @@ def test_csv_roundtrip_binds_by_header_and_reads_missing_tokens(spark, scratch):
     back = read_csv_table(spark, path, "title string, ids array<int>, price double, missing string")
     rows = sorted(back.collect(), key=lambda r: r["title"])
     assert [tuple(r) for r in rows] == [('a, "b"', [1, 2], None, None), ("plain", None, 12.5, None)]
+
+
+def test_interest_trend_matches_a_least_squares_line(spark):
+    end = dt.date(2025, 7, 1)
+    fetched = D(2025, 7, 2)
+    ys = [3, 5, 4, 8, 9, None, 12, 15]
+    rows = [("up", "", end - dt.timedelta(days=2 * i), y, fetched) for i, y in enumerate(reversed(ys))]
+    rows += [("flat", "", end, 7, fetched), ("old", "", end - dt.timedelta(days=120), 1, fetched)]
+    rows += [("up", "", end - dt.timedelta(days=80), 100, fetched)]
+    got = {r["keyword"]: r for r in trends.interest_trend(_series(spark, rows), "2025-07-01", observations=8).collect()}
+    assert set(got) == {"up", "flat"}
+    pts = [(-2 * i, y) for i, y in enumerate(reversed(ys)) if y is not None]
+    slope = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)[0]
+    assert got["up"]["observations"] == 7
+    assert got["up"]["slope_per_day"] == pytest.approx(slope)
+    assert got["flat"]["slope_per_day"] is None and got["flat"]["mean_interest"] == 7.0

@@ -77,6 +77,8 @@ CASES_3 = [
     ("parse_event_date", listings.parse_event_date, listings.PARSE_EVENT_DATE_SQL),
     ("land_enriched_listings", listings.land_enriched_listings, listings.LAND_ENRICHED_LISTINGS_SQL),
     ("scenario_strategies", strategies.scenario_strategies, strategies.SCENARIO_STRATEGIES_SQL),
+    ("source_price_profile", listings.source_price_profile, listings.SOURCE_PRICE_PROFILE_SQL),
+    ("keyword_interest_trend", trends.keyword_interest_trend, trends.KEYWORD_INTEREST_TREND_SQL),
 ]
 
 

@@ -201,3 +201,24 @@ def trends_bundle(
             "related_topics",
         )
     )
+
+
+def interest_trend(
+    series: DataFrame,
+    as_of: str | dt.date = "2025-07-01",
+    geo: str = "",
+    observations: int = 28,
+) -> DataFrame:
+    """Per keyword, the least-squares slope of interest per day over its latest
+    ``observations`` observations in the three months up to ``as_of`` (null with fewer
+    than two observations or a single date), their count and mean interest."""
+    obs = interest_over_time(series, None, geo, "today 3-m", as_of)
+    recent = Window.partitionBy("keyword").orderBy(F.col("date").desc())
+    top = obs.withColumn("_n", F.row_number().over(recent)).where(F.col("_n") <= observations)
+    day = F.datediff(F.col("date"), as_date(as_of)).cast("double")
+    y = F.col("interest").cast("double")
+    return top.groupBy("keyword").agg(
+        F.count(y).alias("observations"),
+        F.avg(y).alias("mean_interest"),
+        F.regr_slope(y, F.when(y.isNotNull(), day)).alias("slope_per_day"),
+    )

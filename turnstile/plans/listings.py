@@ -12,7 +12,8 @@ from turnstile.functions.calendar import as_date
 from turnstile.functions.parsing import parse_event_date as parse_date
 from turnstile.functions.parsing import parse_price as parse_money
 from turnstile.operators import listings as ls
-from turnstile.session import output_dir, run_dir
+from turnstile.operators.quantiles import exact_quantiles
+from turnstile.session import materialize, output_dir, run_dir
 from turnstile.sources import pages as pg
 from turnstile.sources.csv_files import read_csv_table, write_csv
 from turnstile.sources.reports import read_dated, write_dated, write_table
@@ -41,6 +42,22 @@ SELECT url, date,
 FROM b
 """
 
+SOURCE_PRICE_PROFILE_SQL = r"""
+WITH p AS (SELECT 'Eventbrite' AS source,
+                  CASE WHEN coalesce(price, 'Price not specified') IN ('Free', 'Price not specified') THEN 0e0
+                       ELSE TRY_CAST(nullif(regexp_extract(price, '\$([0-9.]+)', 1), '') AS DOUBLE) END AS price_value
+           FROM ticket_cards
+           UNION ALL SELECT 'Meetup', CAST(NULL AS DOUBLE) FROM group_cards),
+c AS (SELECT source, price_value,
+             CASE WHEN price_value IS NULL OR price_value = 0 THEN 'Free' WHEN price_value < 20 THEN 'Low'
+                  WHEN price_value < 50 THEN 'Medium' ELSE 'High' END AS price_category
+      FROM p)
+SELECT source, price_category, count(*) AS listings,
+       count(*) / CAST(sum(count(*)) OVER (PARTITION BY source) AS DOUBLE) AS share_of_source,
+       count(price_value) AS priced_listings, avg(price_value) AS mean_price, median(price_value) AS median_price
+FROM c GROUP BY source, price_category
+"""
+
 _LATEST_DETAILS = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, title) AS rn FROM {table}) WHERE rn = 1
@@ -224,3 +241,35 @@ def listings_csv_roundtrip(spark: SparkSession, tables: str, as_of: str = AS_OF)
     root = run_dir(spark, "listings_csv")
     write_csv(processed_events(spark, tables, as_of), f"{root}/processed_events_csv")
     return read_csv_table(spark, f"{root}/processed_events_csv", PROCESSED_SCHEMA)
+
+
+def source_price_profile(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
+    """How the two sites price their listings: per source and price category, the
+    listings, their share of the source, how many carry a price, and the mean and
+    exact median price."""
+    processed = materialize(processed_events(spark, tables, as_of).select("source", "price_category", "price_value"))
+    counts = processed.groupBy("source", "price_category").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("price_value").alias("priced_listings"),
+        F.avg("price_value").alias("mean_price"),
+    )
+    per_source = counts.groupBy("source").agg(F.sum("listings").alias("_all"))
+    medians = exact_quantiles(
+        processed.select("source", "price_category", F.col("price_value").alias("value")),
+        ["source", "price_category"],
+        [0.5],
+        ["median_price"],
+    ).drop("n")
+    return (
+        counts.join(per_source, "source")
+        .join(medians, ["source", "price_category"], "left")
+        .select(
+            "source",
+            "price_category",
+            "listings",
+            (F.col("listings") / F.col("_all")).alias("share_of_source"),
+            "priced_listings",
+            "mean_price",
+            "median_price",
+        )
+    )

@@ -89,6 +89,15 @@ FROM f
 """
 
 
+KEYWORD_INTEREST_TREND_SQL = f"""
+SELECT keyword, count(interest) AS observations, avg(interest) AS mean_interest,
+       regr_slope(interest, date_diff('day', DATE '2025-07-01', date)) AS slope_per_day
+FROM (SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY date DESC) AS rn
+      FROM ({INTEREST_OVER_TIME_SQL}) o)
+WHERE rn <= 28 GROUP BY keyword
+"""
+
+
 def _series(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "interest_series")
 
@@ -173,3 +182,8 @@ def pricing_features(spark: SparkSession, tables: str, as_of: str = feat.DEFAULT
 def trend_correlation(spark: SparkSession, tables: str, as_of: str = "2025-07-01") -> DataFrame:
     """Pearson correlation of events' trend score and attendance."""
     return stats.trend_correlation(event_trend_scores(spark, tables, as_of))
+
+
+def keyword_interest_trend(spark: SparkSession, tables: str, as_of: str = "2025-07-01") -> DataFrame:
+    """Which keywords' search interest is rising: slope of the latest 28 observations."""
+    return tr.interest_trend(_series(spark, tables), as_of)
