@@ -258,18 +258,22 @@ def demand_factor_report(spark: SparkSession, tables: str) -> DataFrame:
     events = read_table(spark, tables, "attended_events")
     imp = feature_importance_table(spark, tables)
     elasticity = stats.price_elasticity(events).select("elasticity").scalar()
-    effect = stats.weekday_effect(events).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("day_of_week", "mean_attendance")))).alias("weekday_effect")
-    )
+    effect = stats.weekday_effect(events).select(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("day_of_week", "mean_attendance"))))
+    ).scalar()
     corr = stats.trend_correlation(tr.join_trend_score(events, _scores(spark, tables))).select("correlation").scalar()
-    ranked = imp.agg(
+    ranked = imp.select(
         F.transform(
             F.sort_array(F.collect_list(F.struct("rank", "feature", "importance"))),
             lambda e: F.struct(e["feature"].alias("feature"), e["importance"].alias("importance")),
-        ).alias("feature_importance")
-    )
-    report = effect.crossJoin(ranked).select(
-        elasticity.alias("price_elasticity"), "weekday_effect", corr.alias("trend_correlation"), "feature_importance"
+        )
+    ).scalar()
+    # Each part is a one-row aggregate, read as a scalar subquery: no join is planned.
+    report = spark.range(1).select(
+        elasticity.alias("price_elasticity"),
+        effect.alias("weekday_effect"),
+        corr.alias("trend_correlation"),
+        ranked.alias("feature_importance"),
     )
     path = f"{run_dir(spark, 'demand_factor_report')}/report"
     write_table(report, path, "json")
