@@ -18,6 +18,8 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,17 +91,20 @@ def design_terms(scaler: Scaler, degree: int, sources: dict[str, Column] | None
 
 
 def gram_statistics(train: DataFrame, terms: Sequence[Column], label: str) -> tuple[int, np.ndarray, float, np.ndarray, np.ndarray]:
-    """(n, term sums, label sum, Gram matrix, term-label products) in one aggregation."""
+    """(n, term sums, label sum, Gram matrix, term-label products) in one aggregation.
+
+    Each row contributes one vector of [1, y, x, upper triangle of x x', x y]; the
+    vectors are summed by MLlib's ``Summarizer`` (partial sums per partition, then a
+    merge), a single aggregate whatever the number of design terms.
+    """
     x = [t.cast("double") for t in terms]
     y = F.col(label).cast("double")
     p = len(x)
-    aggs = [F.count(F.lit(1)), F.sum(y)]
-    aggs += [F.sum(t) for t in x]
-    aggs += [F.sum(x[i] * x[j]) for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(t * y) for t in x]
-    row = train.agg(*aggs).first()
-    vals = [v if v is not None else 0.0 for v in row]
-    n, sy = int(vals[0]), float(vals[1])
+    entries = [F.lit(1.0), y, *x, *[x[i] * x[j] for i in range(p) for j in range(i, p)], *[t * y for t in x]]
+    vec = train.select(array_to_vector(F.array(*entries)).alias("_v"))
+    row = vec.select(Summarizer.sum(F.col("_v"))).first()[0]
+    vals = row.toArray() if row is not None else np.zeros(len(entries))
+    n, sy = int(round(vals[0])), float(vals[1])
     sx = np.array(vals[2 : 2 + p], dtype=float)
     gram = np.zeros((p, p))
     k = 2 + p
