@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the same Parquet tables and compare with Spark rows."""
+"""Run DuckDB SQL over the same Parquet tables and compare its rows with Spark rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, in DuckDB, what some jobs return.
+"""Shared pieces of the DuckDB SQL that states what some jobs return.
 
 The SQL constants live beside each job (``*_SQL`` in the plan modules); tests run a job
 and its SQL over the same tables and compare the rows.
