@@ -107,3 +107,14 @@ def test_tier_prices(spark, count, expected):
     assert [t["price"] for t in tiers] == expected
     assert all(t["features"][0] == "Standard admission" for t in tiers)
     assert [t["tier_no"] for t in tiers] == list(range(1, len(expected) + 1))
+
+
+def test_parsed_dates_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 2:30 AM on this date falls in that zone's daylight-saving gap.
+        got = _map(spark, ["Mar 9, 2025 2:30 AM", "2025-03-09T02:30:00"], parsing.parse_event_date)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2025, 3, 9, 2, 30)] * 2

@@ -48,8 +48,9 @@ def parse_event_date(date: Column) -> Column:
     missing years and relative words (``Tomorrow``) give null.
     """
     trimmed = F.regexp_replace(date, r"^\s+|\s+$", "")
-    body = F.regexp_replace(trimmed, _LEADING_WEEKDAY, "")
-    parsed = F.coalesce(*[F.try_to_timestamp(body, F.lit(fmt)) for fmt in EVENT_DATE_FORMATS])
-    return F.when(date.isNull() | (date == NO_DATE_TEXT), F.lit(None)).otherwise(
-        parsed.cast("timestamp_ntz")
-    )
+    body = F.concat(F.regexp_replace(trimmed, _LEADING_WEEKDAY, ""), F.lit(" +0000"))
+    # Parsed as UTC wall-clock time and moved onto a zone-less clock, so the result does
+    # not depend on the session time zone (no daylight-saving gaps).
+    parsed = F.coalesce(*[F.try_to_timestamp(body, F.lit(f"{fmt} Z")) for fmt in EVENT_DATE_FORMATS])
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(parsed), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.when(date.isNull() | (date == NO_DATE_TEXT), F.lit(None)).otherwise(wall_clock)
