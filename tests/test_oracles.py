@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import compare
 from turnstile.plans import events, listings, quotes, strategies, trends
+from turnstile.streaming import jobs as streams
 
 CASES = [
     ("describe_events", events.describe_events, events.DESCRIBE_EVENTS_SQL),
@@ -78,6 +79,11 @@ CASES_3 = [
     ("land_enriched_listings", listings.land_enriched_listings, listings.LAND_ENRICHED_LISTINGS_SQL),
     ("scenario_strategies", strategies.scenario_strategies, strategies.SCENARIO_STRATEGIES_SQL),
     ("source_price_profile", listings.source_price_profile, listings.SOURCE_PRICE_PROFILE_SQL),
+    ("quote_curve", quotes.quote_curve, quotes.QUOTE_CURVE_SQL),
+    ("strategy_report", strategies.strategy_report, strategies.STRATEGY_REPORT_SQL),
+    ("trends_report", trends.trends_report, trends.TRENDS_REPORT_SQL),
+    ("stream_quote_pricing", streams.stream_quote_pricing, quotes.STREAM_QUOTE_PRICING_SQL),
+    ("stream_trend_scores", streams.stream_trend_scores, trends.TREND_SCORE_SQL),
     ("keyword_interest_trend", trends.keyword_interest_trend, trends.KEYWORD_INTEREST_TREND_SQL),
 ]
 

@@ -117,6 +117,30 @@ b AS (SELECT c.request_id, min(c.point) AS point FROM c JOIN m USING (request_id
 SELECT c.request_id, c.point, c.price, c.demand, c.revenue FROM c JOIN b USING (request_id, point)
 """
 
+QUOTE_CURVE_SQL = f"""
+WITH c AS (SELECT p.request_id, CAST(k AS INTEGER) AS point, p.attendance, p.elasticity, p.list_price,
+                  CASE WHEN k = 99 THEN 2e0 * p.optimal_price
+                       ELSE greatest(1e0, p.optimal_price / 2e0)
+                            + k * ((2e0 * p.optimal_price - greatest(1e0, p.optimal_price / 2e0)) / 99e0) END AS price
+           FROM ({_PRICED_QUOTES}) p, range(100) t(k)),
+d AS (SELECT request_id, point, price, attendance * pow(price / list_price, elasticity) AS demand FROM c),
+r AS (SELECT *, price * demand AS revenue FROM d),
+m AS (SELECT request_id, max(demand) AS md, max(revenue) AS mr FROM r GROUP BY request_id)
+SELECT r.request_id, r.point, r.price, r.demand, r.revenue,
+       CASE WHEN m.mr > 0 THEN r.revenue * (m.md / m.mr) ELSE r.revenue * 1e-2 END AS scaled_revenue
+FROM r JOIN m USING (request_id)
+"""
+
+STREAM_QUOTE_PRICING_SQL = f"""
+SELECT request_id, requested_at, optimal_price,
+       attendance * pow(optimal_price / list_price, elasticity) AS expected_demand,
+       optimal_price * (attendance * pow(optimal_price / list_price, elasticity)) AS projected_revenue,
+       round_even(revenue_price * 8e-1 * 100e0, 0) / 100e0 AS basic_price,
+       round_even(revenue_price * 1e0 * 100e0, 0) / 100e0 AS standard_price,
+       round_even(revenue_price * 13e-1 * 100e0, 0) / 100e0 AS premium_price
+FROM ({_PRICED_QUOTES}) p
+"""
+
 FORMAT_QUOTES_SQL = f"""
 WITH p AS ({_PRICED_QUOTES}),
 t AS (SELECT p.request_id,

@@ -146,6 +146,20 @@ SELECT strategy, revenue_mean, revenue_sum, profit_mean, profit_sum, expected_de
 FROM s
 """
 
+STRATEGY_REPORT_SQL = f"""
+WITH u AS ({_UPLIFT}),
+b AS (SELECT (SELECT strategy FROM u ORDER BY revenue_sum DESC, strategy LIMIT 1) AS r,
+             (SELECT strategy FROM u ORDER BY profit_sum DESC, strategy LIMIT 1) AS p)
+SELECT b.r AS best_revenue_strategy, b.p AS best_profit_strategy,
+       (SELECT revenue_improvement_pct FROM u WHERE strategy = b.r) AS revenue_improvement_pct,
+       (SELECT profit_improvement_pct FROM u WHERE strategy = b.p) AS profit_improvement_pct,
+       (SELECT list({{'strategy': strategy, 'rows': rows, 'revenue_sum': revenue_sum, 'profit_sum': profit_sum,
+                     'expected_demand_sum': expected_demand_sum,
+                     'revenue_improvement_pct': revenue_improvement_pct,
+                     'profit_improvement_pct': profit_improvement_pct}} ORDER BY strategy) FROM u) AS summary
+FROM b
+"""
+
 SCENARIO_STRATEGIES_SQL = f"""
 WITH e AS (SELECT event_id, scenario_id, price_value AS p0, attendance AS q0, days_until_event AS days
            FROM ({EXPAND_SCENARIOS_SQL}) x),

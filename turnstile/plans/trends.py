@@ -98,6 +98,19 @@ WHERE rn <= 28 GROUP BY keyword
 """
 
 
+TRENDS_REPORT_SQL = f"""
+WITH o AS ({INTEREST_OVER_TIME_SQL}),
+s AS (SELECT keyword AS category, list({{'date': date, 'interest': interest}} ORDER BY date) AS series
+      FROM o WHERE keyword IN ('Concert', 'Workshop', 'Conference', 'Festival', 'Exhibition', 'Networking', 'Sports')
+      GROUP BY keyword),
+q AS (SELECT keyword, {{'top': top, 'rising': rising}} AS related_queries FROM ({RELATED_QUERIES_SQL}) x),
+t AS (SELECT keyword, {{'top': top, 'rising': rising}} AS related_topics FROM ({RELATED_TOPICS_SQL}) y)
+SELECT s.category, DATE '2025-07-01' AS run_date, '' AS location, 'today 3-m' AS timeframe, s.series,
+       q.related_queries, t.related_topics
+FROM s LEFT JOIN q ON q.keyword = s.category LEFT JOIN t ON t.keyword = s.category
+"""
+
+
 def _series(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "interest_series")
 
