@@ -254,26 +254,46 @@ def _vector_inputs(model: FittedModel, sources: dict[str, Column] | None = None)
     return {f: model.scaler.column(f, sources.get(f)) for f in model.features}
 
 
+LINEAR_KINDS = ("linear", "ridge", "lasso", "polynomial")
+_PENALTY = {"linear": ("none", 0.0), "polynomial": ("none", 0.0), "ridge": ("ridge", RIDGE_ALPHA), "lasso": ("lasso", LASSO_ALPHA)}
+
+
+def fit_linear_models(
+    train: DataFrame, features: Sequence[str], label: str, kinds: Sequence[str], scaler: Scaler | None = None
+) -> dict[str, FittedModel]:
+    """Fit several of ``linear``, ``ridge``, ``lasso`` and ``polynomial`` on z-scored
+    features, sharing work: one scaling pass, one Gram pass for all degree-1 models and
+    one for the polynomial."""
+    scaler = scaler or fit_scaler(train, features)
+    stats_by_degree: dict[int, tuple] = {}
+    models = {}
+    for kind in kinds:
+        degree = 2 if kind == "polynomial" else 1
+        if degree not in stats_by_degree:
+            terms = design_terms(scaler, degree)
+            stats_by_degree[degree] = gram_statistics(train, [t for _, t in terms], label)
+        penalty, alpha = _PENALTY[kind]
+        b, c = solve_least_squares(stats_by_degree[degree], penalty, alpha)
+        models[kind] = FittedModel(kind, list(features), scaler, degree, [float(v) for v in b], c)
+    return models
+
+
 def fit_linear_model(train: DataFrame, features: Sequence[str], label: str, kind: str = "linear") -> FittedModel:
     """Fit ``linear``, ``ridge``, ``lasso`` or ``polynomial`` on z-scored features."""
-    scaler = fit_scaler(train, features)
-    degree = 2 if kind == "polynomial" else 1
-    terms = design_terms(scaler, degree)
-    stats = gram_statistics(train, [t for _, t in terms], label)
-    penalty = {"linear": "none", "polynomial": "none", "ridge": "ridge", "lasso": "lasso"}[kind]
-    alpha = {"ridge": RIDGE_ALPHA, "lasso": LASSO_ALPHA}.get(kind, 0.0)
-    b, c = solve_least_squares(stats, penalty, alpha)
-    return FittedModel(kind, list(features), scaler, degree, [float(v) for v in b], c)
+    return fit_linear_models(train, features, label, [kind])[kind]
 
 
-def fit_tree_model(train: DataFrame, features: Sequence[str], label: str, kind: str, scaled: bool = True) -> FittedModel:
+def fit_tree_model(
+    train: DataFrame, features: Sequence[str], label: str, kind: str, scaled: bool = True, scaler: Scaler | None = None
+) -> FittedModel:
     """Fit an MLlib forest (``random_forest``) or boosted trees (``gradient_boosting``).
 
     The training rows are persisted for the fit, as tree learners pass over them once
     per level or stage, and released afterwards.
     """
-    scaler = fit_scaler(train, features) if scaled else None
-    probe = FittedModel(kind, list(features), scaler)
+    if scaled and scaler is None:
+        scaler = fit_scaler(train, features)
+    probe = FittedModel(kind, list(features), scaler if scaled else None)
     inputs = _vector_inputs(probe)
     staged = train.select(*[c.alias(f"_z_{f}") for f, c in inputs.items()], F.col(label).cast("double").alias("_label"))
     assembler = VectorAssembler(inputCols=[f"_z_{f}" for f in inputs], outputCol="_features", handleInvalid="keep")
@@ -312,21 +332,26 @@ def fit_model(train: DataFrame, features: Sequence[str], label: str, kind: str)
 # ---------------------------------------------------------------- evaluation
 
 
-def metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
-    """One row: rows, mse, rmse, mae and r2 (1 - SSE/SST, SST about the rows' own
-    mean; null when SST is 0)."""
+def metric_columns(label: str, prediction: str, prefix: str = "") -> list[Column]:
+    """Aggregates rows, mse, rmse, mae and r2 (1 - SSE/SST, SST about the rows' own
+    mean; null when SST is 0) of one prediction column."""
     y, p = F.col(label).cast("double"), F.col(prediction)
     e = y - p
     n = F.count(F.lit(1))
     sse = F.sum(e * e)
     sst = F.var_pop(y) * n
-    return scored.agg(
-        n.alias("rows"),
-        (sse / n).alias("mse"),
-        F.sqrt(sse / n).alias("rmse"),
-        (F.sum(F.abs(e)) / n).alias("mae"),
-        (F.lit(1.0) - F.try_divide(sse, sst)).alias("r2"),
-    )
+    return [
+        n.alias(f"{prefix}rows"),
+        (sse / n).alias(f"{prefix}mse"),
+        F.sqrt(sse / n).alias(f"{prefix}rmse"),
+        (F.sum(F.abs(e)) / n).alias(f"{prefix}mae"),
+        (F.lit(1.0) - F.try_divide(sse, sst)).alias(f"{prefix}r2"),
+    ]
+
+
+def metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """One row of held-out metrics of a prediction column."""
+    return scored.agg(*metric_columns(label, prediction))
 
 
 def feature_importance(model: FittedModel) -> list[tuple[str, float]]:

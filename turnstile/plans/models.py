@@ -113,15 +113,24 @@ def model_dir(spark: SparkSession, tables: str, name: str) -> str:
 
 def _select(df: DataFrame, features, label: str, candidates) -> tuple[md.FittedModel, DataFrame]:
     """Fit each candidate on the training rows and score the held-out rows; the best
-    held-out R squared wins (the earlier candidate on ties; null never wins)."""
+    held-out R squared wins (the earlier candidate on ties; null never wins).
+
+    The candidates share the scaling, the linear ones their Gram passes, and all of
+    them are scored in one pass over the held-out rows.
+    """
     spark = df.sparkSession
     train, test = _train(df), _test(df)
-    fitted, rows = [], []
-    for kind in candidates:
-        model = md.fit_model(train, features, label, kind)
-        m = md.metrics(model.predict(test), label).first()
-        fitted.append(model)
-        rows.append((kind, m["r2"], m["mse"], m["rmse"], m["mae"]))
+    scaler = md.fit_scaler(train, features)
+    linear = md.fit_linear_models(train, features, label, [k for k in candidates if k in md.LINEAR_KINDS], scaler)
+    fitted = [
+        linear[kind] if kind in linear else md.fit_tree_model(train, features, label, kind, scaler=scaler)
+        for kind in candidates
+    ]
+    scored = test
+    for i, model in enumerate(fitted):
+        scored = model.predict(scored, f"_p{i}")
+    m = scored.agg(*[c for i in range(len(fitted)) for c in md.metric_columns(label, f"_p{i}", f"m{i}_")]).first()
+    rows = [(kind, m[f"m{i}_r2"], m[f"m{i}_mse"], m[f"m{i}_rmse"], m[f"m{i}_mae"]) for i, kind in enumerate(candidates)]
     best = None
     for i, r in enumerate(rows):
         if r[1] is not None and (best is None or r[1] > rows[best][1]):
