@@ -256,3 +256,12 @@ def test_interest_trend_matches_a_least_squares_line(spark):
     assert got["up"]["observations"] == 7
     assert got["up"]["slope_per_day"] == pytest.approx(slope)
     assert got["flat"]["slope_per_day"] is None and got["flat"]["mean_interest"] == 7.0
+
+
+def test_curve_of_a_price_clamped_to_zero_has_no_demand(spark):
+    # Made-up request with a negative list price: the recommended price clamps to 0.
+    reqs = _requests(spark, [(9, D(2025, 1, 1), None, "neg", -10.0, 100, 30, 0, -1.2, "revenue")])
+    norm = quotes.normalise_quotes(reqs)
+    rows = quotes.demand_curve(norm).collect()
+    assert len(rows) == 100 and all(r["demand"] is None for r in rows)
+    assert quotes.revenue_max_price(norm).count() == 1

@@ -87,7 +87,8 @@ def _curve(anchor: Column, demand_anchor: Column, points: int) -> Column:
         lambda p: F.struct(
             p["point"].alias("point"),
             p["price"].alias("price"),
-            (F.col("attendance") * F.pow(p["price"] / demand_anchor, F.col("elasticity"))).alias("demand"),
+            # A price clamped to 0 has no defined demand ratio: null, not a failed job.
+            (F.col("attendance") * F.pow(F.try_divide(p["price"], demand_anchor), F.col("elasticity"))).alias("demand"),
         ),
     )
 
