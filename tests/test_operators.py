@@ -264,4 +264,5 @@ def test_curve_of_a_price_clamped_to_zero_has_no_demand(spark):
     norm = quotes.normalise_quotes(reqs)
     rows = quotes.demand_curve(norm).collect()
     assert len(rows) == 100 and all(r["demand"] is None for r in rows)
-    assert quotes.revenue_max_price(norm).count() == 1
+    best = quotes.revenue_max_price(norm).collect()
+    assert len(best) == 1 and best[0]["revenue"] is None

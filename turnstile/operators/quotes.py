@@ -122,9 +122,10 @@ def revenue_max_price(normalised: DataFrame, points: int = CURVE_POINTS, rel_tol
     ``rel_tol`` of the maximum tie and the lowest point wins."""
     curve = demand_curve_array(normalised, points)
     top = F.array_max(F.transform("curve", lambda c: c["revenue"]))
-    best = F.filter(
-        F.col("curve"), lambda c: c["revenue"] >= F.col("_top") - F.lit(rel_tol) * F.abs(F.col("_top"))
-    )[0]
+    best = F.try_element_at(
+        F.filter(F.col("curve"), lambda c: c["revenue"] >= F.col("_top") - F.lit(rel_tol) * F.abs(F.col("_top"))),
+        F.lit(1),
+    )
     return curve.withColumn("_top", top).select(
         "request_id",
         best["point"].alias("point"),
