@@ -19,8 +19,9 @@ def money(x: Column, grouped: bool) -> Column:
 
 
 def whole_count(x: Column) -> Column:
-    """A count truncated toward zero, without grouping."""
-    return x.cast("bigint").cast("string")
+    """A count truncated toward zero, without grouping; null when it is not a finite
+    number that fits a long."""
+    return x.try_cast("bigint").cast("string")
 
 
 def tier_list(tiers: Column) -> Column:
