@@ -54,6 +54,12 @@ class Scaler:
         return (x.cast("double") - F.lit(self.means[i])) / F.lit(self.scales[i])
 
 
+def require_rows(train: DataFrame) -> None:
+    """Fail clearly when there is nothing to fit on."""
+    if train.limit(1).count() == 0:
+        raise ValueError("no usable training rows: every row lacks a feature or the label")
+
+
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
     aggs = []
     for f in features:
@@ -264,6 +270,7 @@ def fit_linear_models(
     """Fit several of ``linear``, ``ridge``, ``lasso`` and ``polynomial`` on z-scored
     features, sharing work: one scaling pass, one Gram pass for all degree-1 models and
     one for the polynomial."""
+    require_rows(train)
     scaler = scaler or fit_scaler(train, features)
     stats_by_degree: dict[int, tuple] = {}
     models = {}
@@ -291,6 +298,7 @@ def fit_tree_model(
     The training rows are persisted for the fit, as tree learners pass over them once
     per level or stage, and released afterwards.
     """
+    require_rows(train)
     if scaled and scaler is None:
         scaler = fit_scaler(train, features)
     probe = FittedModel(kind, list(features), scaler if scaled else None)

@@ -171,7 +171,7 @@ def price_by_strategies(inputs: DataFrame, catalogue: Sequence[Strategy], ctx: P
     """
     options = F.array(
         *[F.struct(F.lit(s.name).alias("strategy"), strategy_price(s, ctx).cast("double").alias("price")) for s in catalogue]
-    )
+    ).cast("array<struct<strategy:string,price:double>>")
     return inputs.select(*keep, "p0", "q0", "days", F.inline(options))
 
 

@@ -16,7 +16,7 @@ from turnstile.operators.quantiles import exact_quantiles
 from turnstile.session import materialize, output_dir, run_dir
 from turnstile.sources import pages as pg
 from turnstile.sources.csv_files import read_csv_table, write_csv
-from turnstile.sources.reports import read_dated, write_dated, write_table
+from turnstile.sources.reports import read_dated, store, write_dated
 from turnstile.sources.tables import read_table
 
 AS_OF = "2025-07-01"
@@ -116,8 +116,7 @@ def process_listings(spark: SparkSession, tables: str, as_of: str = AS_OF, snaps
     """Write the processed events table (replacing the previous one) and a copy under
     the run's snapshot date (the date of ``as_of`` unless given); return the table."""
     out = output_dir(spark)
-    write_table(processed_events(spark, tables, as_of), f"{out}/processed_events")
-    current = spark.read.parquet(f"{out}/processed_events")
+    current = store(processed_events(spark, tables, as_of), f"{out}/processed_events")
     day = snapshot_date or str(as_date_text(as_of))
     write_dated(current.withColumn("snapshot_date", as_date(day)), f"{out}/processed_snapshots", "snapshot_date")
     return current.select(*ls.PROCESSED_COLUMNS)
@@ -141,10 +140,12 @@ def listing_snapshots(spark: SparkSession, tables: str, runs: Sequence[tuple[str
     rerun replaces only its date. Returns every stored snapshot with ``is_current`` on
     the newest date."""
     root = f"{run_dir(spark, 'listing_snapshots')}/processed_snapshots"
+    schema = None
     for run_date, as_of in runs:
         rows = processed_events(spark, tables, as_of).withColumn("snapshot_date", as_date(run_date))
+        schema = rows.schema
         write_dated(rows, root, "snapshot_date")
-    stored = read_dated(spark, root, "snapshot_date")
+    stored = read_dated(spark, root, "snapshot_date", schema)
     return stored.select("snapshot_date", "is_current", *ls.PROCESSED_COLUMNS)
 
 
@@ -173,9 +174,7 @@ def enriched_listings(spark: SparkSession, tables: str) -> DataFrame:
 def land_enriched_listings(spark: SparkSession, tables: str) -> DataFrame:
     """Cards merged with their event's newest details, written per source (replacing
     the previous output) and read back."""
-    path = f"{output_dir(spark)}/enriched_listings"
-    enriched_listings(spark, tables).write.mode("overwrite").partitionBy("source").parquet(path)
-    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+    return store(enriched_listings(spark, tables), f"{output_dir(spark)}/enriched_listings", ["source"])
 
 
 def _pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -210,8 +209,7 @@ def scrape_listings(spark: SparkSession, tables: str) -> DataFrame:
     are read from storage rather than re-parsed, and a lost executor re-reads them.
     """
     root = run_dir(spark, "scrape_listings")
-    write_table(pg.parsed_pages(_pages(spark, tables)), f"{root}/parsed_pages")
-    parsed = spark.read.parquet(f"{root}/parsed_pages")
+    parsed = store(pg.parsed_pages(_pages(spark, tables)), f"{root}/parsed_pages")
     newest = [ls.newest_first(F.col("fetched_at")), -F.col("page_id")]
 
     def details(kind: str) -> DataFrame:
@@ -224,9 +222,7 @@ def scrape_listings(spark: SparkSession, tables: str) -> DataFrame:
     landed = ls.join_cards_to_details(cards("ticket_cards"), details("ticket_detail"), ls.TICKET_SOURCE, ["page_id", "card_no"]).unionByName(
         ls.join_cards_to_details(cards("group_cards"), details("group_detail"), ls.GROUP_SOURCE, ["page_id", "card_no"])
     ).select(*SCRAPED_COLUMNS)
-    path = f"{output_dir(spark)}/scraped_listings"
-    landed.write.mode("overwrite").partitionBy("source").parquet(path)
-    return spark.read.parquet(path).select(*SCRAPED_COLUMNS)
+    return store(landed, f"{output_dir(spark)}/scraped_listings", ["source"])
 
 
 PROCESSED_SCHEMA = (

@@ -18,7 +18,7 @@ from turnstile.operators import stats
 from turnstile.operators import strategies as st
 from turnstile.operators import trends as tr
 from turnstile.session import materialize, output_dir, run_dir
-from turnstile.sources.reports import write_report_json, write_table
+from turnstile.sources.reports import store, write_report_json, write_table
 from turnstile.sources.tables import path_exists, read_table
 
 AS_OF = feat.DEFAULT_AS_OF
@@ -172,8 +172,7 @@ def train_demand_model(spark: SparkSession, tables: str) -> DataFrame:
     model, board = train_demand(spark, tables)
     path = model_dir(spark, tables, "demand")
     model.save(spark, path)
-    write_table(board, f"{path}_leaderboard")
-    return spark.read.parquet(f"{path}_leaderboard")
+    return store(board, f"{path}_leaderboard")
 
 
 def train_price_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -181,8 +180,7 @@ def train_price_model(spark: SparkSession, tables: str) -> DataFrame:
     model, board = train_price(spark, tables)
     path = model_dir(spark, tables, "price")
     model.save(spark, path)
-    write_table(board, f"{path}_leaderboard")
-    return spark.read.parquet(f"{path}_leaderboard")
+    return store(board, f"{path}_leaderboard")
 
 
 def saved_model(spark: SparkSession, tables: str, name: str) -> md.FittedModel:
@@ -317,8 +315,7 @@ def simulate_strategies(spark: SparkSession, tables: str, n: int = 5, as_of: str
     fill = price.extras.get("attendance_median")
     price_sources = {"attendance": F.coalesce(F.col("attendance"), F.lit(fill).cast("double"))}
     scored = price.predict(demand.predict(scenarios, "predicted_demand", demand_sources), "base_price", price_sources)
-    write_table(scored, f"{root}/scenarios")
-    scored = spark.read.parquet(f"{root}/scenarios")
+    scored = store(scored, f"{root}/scenarios")
 
     elasticity = price.extras.get("elasticity")
     catalogue = st.load_catalogue(read_table(spark, tables, "pricing_strategies"))
@@ -333,11 +330,9 @@ def simulate_strategies(spark: SparkSession, tables: str, n: int = 5, as_of: str
         days_col="days_until_event",
         demand_col="predicted_demand",
     )
-    write_table(results, f"{root}/results")
-    stored = spark.read.parquet(f"{root}/results")
-    summary = st.with_uplift(st.strategy_summary(stored))
-    write_table(summary, f"{root}/summary")
-    write_report_json(st.strategy_report(spark.read.parquet(f"{root}/summary")), f"{root}/report")
+    stored = store(results, f"{root}/results")
+    summary = store(st.with_uplift(st.strategy_summary(stored)), f"{root}/summary")
+    write_report_json(st.strategy_report(summary), f"{root}/report")
     return stored
 
 

@@ -9,7 +9,7 @@ from turnstile.functions import pricing as pr
 from turnstile.functions.labels import elasticity_class as klass
 from turnstile.operators import quotes as q
 from turnstile.session import output_dir
-from turnstile.sources.reports import write_table
+from turnstile.sources.reports import store
 from turnstile.sources.tables import read_table
 
 
@@ -215,9 +215,7 @@ def revenue_max_price(spark: SparkSession, tables: str) -> DataFrame:
 def quote_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Quote answers, written to the quotes table and read back from it."""
     answers = q.quote_answers(q.priced_quotes(_normalised(spark, tables)))
-    path = f"{output_dir(spark)}/quotes"
-    write_table(answers, path)
-    return spark.read.parquet(path)
+    return store(answers, f"{output_dir(spark)}/quotes")
 
 
 def quote_curve(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from turnstile.operators import stats
 from turnstile.operators import strategies as st
 from turnstile.plans.events import EXPAND_SCENARIOS_SQL
 from turnstile.session import output_dir, run_dir
-from turnstile.sources.reports import write_report_json, write_table
+from turnstile.sources.reports import store, write_report_json, write_table
 from turnstile.sources.results import load_results as load_stored
 from turnstile.sources.tables import read_table
 
@@ -261,8 +261,7 @@ def strategy_report(spark: SparkSession, tables: str) -> DataFrame:
     """The one-row strategy report, written as JSON beside the summary table."""
     summary = summary_with_uplift(spark, tables)
     root = run_dir(spark, "strategy_report")
-    write_table(summary, f"{root}/summary")
-    stored = spark.read.parquet(f"{root}/summary")
+    stored = store(summary, f"{root}/summary")
     return write_report_json(st.strategy_report(stored), f"{root}/report")
 
 

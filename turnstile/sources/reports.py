@@ -17,6 +17,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def store(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to ``path`` (replacing what is there) and continue from the stored
+    copy, read back with ``df``'s schema and column order, so an empty result reads
+    back as an empty table of the right shape."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
+
+
 def write_dated(df: DataFrame, root: str, date_col: str, fmt: str = "parquet") -> None:
     """Store the rows under their ``date_col`` partition, replacing only those dates."""
     (

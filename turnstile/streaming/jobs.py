@@ -19,7 +19,7 @@ from turnstile.operators import quotes as q
 from turnstile.operators import trends as tr
 from turnstile.operators.trends import TREND_WINDOW
 from turnstile.session import run_dir
-from turnstile.sources.tables import read_stream
+from turnstile.sources.tables import path_exists, read_stream
 
 # Stateful functions run in Python workers; ship this module with each task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +27,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 AS_OF = "2025-07-01"
 
 
+def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows a file sink has committed; empty (with ``schema``) before any batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _append(df: DataFrame, sink: str, checkpoint: str, available_now: bool, name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
@@ -53,8 +60,10 @@ def start_listing_stream(spark: SparkSession, tables: str, sink: str, checkpoint
 def stream_process_listings(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """Process everything landed so far as a stream and return the appended table."""
     root = run_dir(spark, "stream_process_listings")
-    start_listing_stream(spark, tables, f"{root}/processed_events", f"{root}/checkpoint", as_of).awaitTermination()
-    return spark.read.parquet(f"{root}/processed_events").select(*ls.PROCESSED_COLUMNS)
+    query = start_listing_stream(spark, tables, f"{root}/processed_events", f"{root}/checkpoint", as_of)
+    query.awaitTermination()
+    schema = processed_listing_stream(spark, tables, as_of).schema
+    return read_sink(spark, f"{root}/processed_events", schema).select(*ls.PROCESSED_COLUMNS)
 
 
 # ------------------------------------------------------------------ quotes
@@ -94,7 +103,7 @@ def start_quote_stream(spark: SparkSession, tables: str, sink: str, checkpoint:
 def stream_quote_pricing(spark: SparkSession, tables: str) -> DataFrame:
     root = run_dir(spark, "stream_quote_pricing")
     start_quote_stream(spark, tables, f"{root}/quotes", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/quotes").select(*QUOTE_COLUMNS)
+    return read_sink(spark, f"{root}/quotes", quote_stream(spark, tables).schema).select(*QUOTE_COLUMNS)
 
 
 # ------------------------------------------------------------------ trend scores
@@ -168,4 +177,4 @@ def current_scores(updates: DataFrame) -> DataFrame:
 def stream_trend_scores(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     root = run_dir(spark, "stream_trend_scores")
     start_trend_score_stream(spark, tables, f"{root}/score_updates", f"{root}/checkpoint", as_of).awaitTermination()
-    return current_scores(spark.read.parquet(f"{root}/score_updates"))
+    return current_scores(read_sink(spark, f"{root}/score_updates", _SCORE_SCHEMA))
