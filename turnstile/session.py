@@ -57,3 +57,13 @@ def materialize(df):
     and a lost executor re-reads it rather than re-running the lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """``df`` spread round-robin over the cluster's cores when it was read as fewer
+    splits than that, for CPU-heavy per-row work on small inputs; an input with at
+    least as many splits is returned unchanged (no shuffle)."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
