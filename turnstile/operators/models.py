@@ -24,6 +24,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.session import spread
+
 SEED = 42
 
 #: Forest and boosting settings: 100 trees considering all features at each split;
@@ -319,10 +321,7 @@ def fit_tree_model(
         )
     # Tree learners pass over the rows once per level or stage: spread a small input
     # over the cluster's cores (a large one is already split) and keep it in memory.
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if staged.rdd.getNumPartitions() < parallelism:
-        staged = staged.repartition(parallelism)
-    staged = staged.persist()
+    staged = spread(staged).persist()
     try:
         pipeline = Pipeline(stages=[assembler, learner]).fit(staged)
     finally:
