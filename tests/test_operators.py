@@ -8,7 +8,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from turnstile.operators import quotes, stats, strategies, trends
 
