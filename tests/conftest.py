@@ -34,6 +34,15 @@ def small_tables() -> str:
     return f"{data_dir()}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    path = f"{data_dir()}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="turnstile-tests-", dir="/tmp")

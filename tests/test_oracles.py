@@ -91,3 +91,11 @@ CASES_3 = [
 @pytest.mark.parametrize("name,job,sql", CASES_3, ids=[c[0] for c in CASES_3])
 def test_strategy_and_listing_jobs_match_sql(spark, tables, name, job, sql):
     compare(job(spark, tables), tables, sql)
+
+
+ALL_CASES = CASES + CASES_2 + CASES_3
+
+
+@pytest.mark.parametrize("name,job,sql", ALL_CASES, ids=[c[0] for c in ALL_CASES])
+def test_jobs_match_sql_on_tables_with_nulls_and_repeats(spark, odd_tables, name, job, sql):
+    compare(job(spark, odd_tables), odd_tables, sql)
