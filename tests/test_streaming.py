@@ -41,6 +41,7 @@ def test_trend_scores_survive_restart_with_late_and_revised_rows(spark, scratch)
     _land(spark, root, "interest_series", second)
     jobs.start_trend_score_stream(spark, root, sink, ckpt).awaitTermination()
     got = {r["keyword"]: r["trend_score"] for r in jobs.current_scores(spark.read.parquet(sink)).collect()}
+    assert spark.read.parquet(sink).select("batch_id").distinct().count() == 2
     series = spark.read.schema(SCHEMAS["interest_series"]).parquet(f"{root}/interest_series.parquet")
     want = {r["keyword"]: r["trend_score"] for r in trends.trend_scores(series).collect()}
     assert got.keys() == want.keys() == {"k", "other", "late"}

@@ -3,27 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from turnstile.operators import listings as ls
 from turnstile.operators import quotes as q
 from turnstile.operators import trends as tr
-from turnstile.operators.trends import TREND_WINDOW
 from turnstile.session import run_dir
 from turnstile.sources.tables import path_exists, read_stream
 
-# Stateful functions run in Python workers; ship this module with each task by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 AS_OF = "2025-07-01"
 
 
@@ -108,73 +98,51 @@ def stream_quote_pricing(spark: SparkSession, tables: str) -> DataFrame:
 
 # ------------------------------------------------------------------ trend scores
 
-_SCORE_SCHEMA = "keyword string, trend_score double, version long"
-_STATE_SCHEMA = "observations string, version long"
-
-
-def _better(new: tuple, old: tuple | None) -> bool:
-    """Whether observation ``new`` (fetched_at, interest) replaces ``old``: a later
-    fetch wins, then a non-null interest, then the larger interest."""
-    if old is None:
-        return True
-    return _rank(new) > _rank(old)
-
-
-def _rank(o: tuple) -> tuple:
-    return (o[0], o[1] is not None, o[1] if o[1] is not None else 0)
+_CHANGE_SCHEMA = "keyword string, date date, interest int, fetched_at timestamp_ntz, batch_id long"
 
 
-def _score(observations: dict[str, tuple]) -> float | None:
-    latest = sorted(observations, reverse=True)[:TREND_WINDOW]
-    values = [observations[d][1] for d in latest if observations[d][1] is not None]
-    return sum(values) / len(values) if values else None
-
-
-def update_keyword_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a keyword's new observations into its state (latest fetch per date) and
-    emit its current score with an increasing version."""
-    (keyword,) = key
-    if state.exists:
-        stored, version = state.get
-        observations = {d: tuple(v) for d, v in json.loads(stored).items()}
-    else:
-        observations, version = {}, 0
-    for pdf in batches:
-        for d, interest, fetched in zip(pdf["date"], pdf["interest"], pdf["fetched_at"]):
-            obs = (pd.Timestamp(fetched).isoformat(), None if pd.isna(interest) else int(interest))
-            day = pd.Timestamp(d).date().isoformat()
-            if _better(obs, observations.get(day)):
-                observations[day] = obs
-    version += 1
-    state.update((json.dumps(observations), version))
-    yield pd.DataFrame({"keyword": [keyword], "trend_score": [_score(observations)], "version": [version]})
-
-
-def trend_score_stream(spark: SparkSession, tables: str, as_of: str | dt.date = AS_OF, geo: str = "") -> DataFrame:
-    """Score updates per keyword as interest observations arrive.
+def observation_changes(spark: SparkSession, tables: str, as_of: str | dt.date = AS_OF, geo: str = "") -> DataFrame:
+    """Streaming state of the latest observation per (keyword, day): the latest fetch,
+    then a non-null and larger interest, however late or revised the rows arrive.
 
     Only observations for ``geo`` inside the three months up to the fixed ``as_of`` can
-    affect a score, so the stream is filtered first and each keyword's state holds at
-    most one observation per day of that window, however late or revised the rows.
+    affect a score, so the stream is filtered first and the state holds at most one row
+    per keyword and day of that window. The aggregation combines rows map-side, so a
+    keyword with most of a batch's rows is not gathered raw in one task.
     """
-    obs = read_stream(spark, tables, "interest_series").where(
-        (F.col("geo") == geo) & tr.window_filter(as_of, 3)
-    ).select("keyword", "date", "interest", "fetched_at")
-    return obs.groupBy("keyword").applyInPandasWithState(
-        update_keyword_scores, _SCORE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    obs = read_stream(spark, tables, "interest_series").where((F.col("geo") == geo) & tr.window_filter(as_of, 3))
+    best = F.max(F.struct(F.col("fetched_at").alias("o"), F.col("interest").isNotNull().alias("present"), F.col("interest").alias("v")))
+    return obs.groupBy("keyword", "date").agg(best.alias("_best")).select(
+        "keyword", "date", F.col("_best.v").alias("interest"), F.col("_best.o").alias("fetched_at")
     )
 
 
 def start_trend_score_stream(spark: SparkSession, tables: str, sink: str, checkpoint: str, as_of: str = AS_OF, available_now: bool = True) -> StreamingQuery:
-    return _append(trend_score_stream(spark, tables, as_of), sink, checkpoint, available_now)
+    """Append each batch's changed (keyword, day) observations under its batch id; a
+    replayed batch overwrites its own partition, so the change log is exactly once."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(sink)
+        )
+
+    writer = observation_changes(spark, tables, as_of).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.foreachBatch(land).start()
 
 
-def current_scores(updates: DataFrame) -> DataFrame:
-    """The newest score of each keyword from the appended score updates."""
-    return updates.groupBy("keyword").agg(F.max_by("trend_score", "version").alias("trend_score"))
+def current_scores(changes: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Trend scores from the change log: the newest state of each (keyword, day) and
+    then the mean of each keyword's 7 latest days, as in the batch job."""
+    series = changes.select("keyword", F.lit("").alias("geo"), "date", "interest", "fetched_at")
+    return tr.trend_scores(series, as_of)
 
 
 def stream_trend_scores(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     root = run_dir(spark, "stream_trend_scores")
-    start_trend_score_stream(spark, tables, f"{root}/score_updates", f"{root}/checkpoint", as_of).awaitTermination()
-    return current_scores(read_sink(spark, f"{root}/score_updates", _SCORE_SCHEMA))
+    start_trend_score_stream(spark, tables, f"{root}/observation_changes", f"{root}/checkpoint", as_of).awaitTermination()
+    return current_scores(read_sink(spark, f"{root}/observation_changes", _CHANGE_SCHEMA), as_of)
