@@ -1,6 +1,7 @@
 """Incremental versions of the listing, quote and trend-score jobs (Structured Streaming).
 
-Each job reads a landed table as a stream, keeps its progress in a checkpoint folder
-and appends to a file sink that records committed batches, so a stop and restart
-neither loses nor repeats rows.
+Each job reads a landed table as a stream and keeps its progress in a checkpoint
+folder. Processed listings and quote answers go to file sinks that record committed
+batches. Trend-score state is a streaming aggregation whose per-batch changes are
+appended idempotently. A stop and restart neither loses nor repeats rows.
 """
