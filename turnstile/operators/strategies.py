@@ -235,14 +235,31 @@ def apply_strategies(
     return outcomes(priced, e).select(*RESULT_COLUMNS, *passthrough)
 
 
-def strategy_prices(events: DataFrame, catalogue: Sequence[Strategy], ctx_kwargs: dict | None = None, as_of: str | dt.date = "2025-07-01") -> DataFrame:
-    """``(event_id, strategy, price)`` for the given strategies, without outcomes."""
+def strategy_prices(
+    events: DataFrame,
+    catalogue: Sequence[Strategy],
+    as_of: str | dt.date = "2025-07-01",
+    elasticity: float = pr.DEFAULT_ELASTICITY,
+    base_price: Column | None = None,
+    lower: Column | float = pr.DEFAULT_LOWER,
+    upper: Column | float = pr.DEFAULT_UPPER,
+) -> DataFrame:
+    """``(event_id, strategy, price)`` for the given strategies, without outcomes.
+
+    ``base_price`` (an expression over the events and ``p0``, the original price) is
+    where optimise strategies start; they then use each event's calendar days and its
+    weekend flag, within ``[lower, upper]``.
+    """
     inputs = event_inputs(events, as_of)
-    kwargs = dict(ctx_kwargs or {})
-    kwargs.setdefault("elasticity", F.lit(pr.DEFAULT_ELASTICITY))
-    kwargs.setdefault("mean_demand", mean_demand(inputs))
-    ctx = PricingContext(**kwargs)
-    return price_by_strategies(inputs, catalogue, ctx, ["event_id"]).select("event_id", "strategy", "price")
+    optimiser = {}
+    if base_price is not None:
+        inputs = inputs.withColumns({"_base": base_price, "_weekend": cal.is_weekend(F.col("event_date"))})
+        optimiser = {"base_price": F.col("_base"), "weekend": F.col("_weekend"), "lower": lower, "upper": upper}
+    ctx = PricingContext(
+        elasticity=F.lit(float(elasticity)), mean_demand=mean_demand(inputs), days=F.col("days"), **optimiser
+    )
+    keep = ["event_id", *(["_base", "_weekend"] if optimiser else [])]
+    return price_by_strategies(inputs, catalogue, ctx, keep).select("event_id", "strategy", "price")
 
 
 def strategy_summary(results: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions import calendar as cal
 from turnstile.functions import pricing as pr
 from turnstile.operators import scenarios as sc
 from turnstile.operators import stats
@@ -218,27 +217,27 @@ def apply_strategies(spark: SparkSession, tables: str) -> DataFrame:
 
 def strategy_time_based(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """Price of each event under each time-based strategy."""
-    return st.strategy_prices(_events(spark, tables), _catalogue(spark, tables, ["time_based"]), as_of=as_of)
+    return st.strategy_prices(_events(spark, tables), _catalogue(spark, tables, ["time_based"]), as_of)
 
 
 def strategy_demand_based(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """Price of each event under each demand-based strategy."""
-    return st.strategy_prices(_events(spark, tables), _catalogue(spark, tables, ["demand_based"]), as_of=as_of)
+    return st.strategy_prices(_events(spark, tables), _catalogue(spark, tables, ["demand_based"]), as_of)
 
 
 def strategy_optimize(spark: SparkSession, tables: str, as_of: str = AS_OF, elasticity: float = pr.DEFAULT_ELASTICITY) -> DataFrame:
     """Price of each event under each optimising strategy, its own price as base."""
     events = _events(spark, tables)
     bounds = stats.price_bounds(events)
-    ctx = {
-        "elasticity": F.lit(elasticity),
-        "base_price": F.col("p0"),
-        "lower": bounds.select("lower").scalar(),
-        "upper": bounds.select("upper").scalar(),
-        "days": F.col("days"),
-        "weekend": cal.is_weekend(F.col("event_date")),
-    }
-    return st.strategy_prices(events, _catalogue(spark, tables, ["optimize"]), ctx, as_of)
+    return st.strategy_prices(
+        events,
+        _catalogue(spark, tables, ["optimize"]),
+        as_of,
+        elasticity,
+        base_price=F.col("p0"),
+        lower=bounds.select("lower").scalar(),
+        upper=bounds.select("upper").scalar(),
+    )
 
 
 def strategy_summary(spark: SparkSession, tables: str) -> DataFrame:
