@@ -265,3 +265,18 @@ def test_curve_of_a_price_clamped_to_zero_has_no_demand(spark):
     assert len(rows) == 100 and all(r["demand"] is None for r in rows)
     best = quotes.revenue_max_price(norm).collect()
     assert len(best) == 1 and best[0]["revenue"] is None
+
+
+def test_hot_key_join_equals_a_plain_join(spark):
+    from turnstile.operators.joins import join_on_unique_key
+
+    # Made-up rows: key "hot" holds most rows; some keys have no match; a null key.
+    big = spark.createDataFrame(
+        [(i, "hot") for i in range(40)] + [(100 + i, f"k{i % 5}") for i in range(10)] + [(200, None), (201, "none")],
+        "id int, key string",
+    )
+    unique = spark.createDataFrame([("hot", 1.5), ("k0", 2.0), ("k3", 3.0)], "ukey string, v double")
+    for how in ("inner", "left"):
+        plain = big.join(unique, big["key"] == unique["ukey"], how)
+        split = join_on_unique_key(big, unique, "key", "ukey", how, hot_rows=5, max_hot=2)
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.labels import price_category
 from turnstile.functions.parsing import parse_event_date, parse_price
 from turnstile.operators.features import calendar_features
+from turnstile.operators.joins import join_on_unique_key
 
 TICKET_SOURCE = "Eventbrite"
 GROUP_SOURCE = "Meetup"
@@ -109,7 +110,8 @@ def join_cards_to_details(cards: DataFrame, details: DataFrame, source: str, car
     else from the card. Missing columns of a site are null.
     """
     d = details.select(*[F.col(c).alias(f"_d_{c}") for c in details.columns])
-    joined = cards.join(d, cards["url"] == d["_d_url"], "inner")
+    # A promoted url can hold a large share of all cards: split it off map-side.
+    joined = join_on_unique_key(cards, d, "url", "_d_url", "inner")
 
     def detail(c: str, dtype: str = "string") -> Column:
         return F.col(f"_d_{c}") if c in details.columns else F.lit(None).cast(dtype)

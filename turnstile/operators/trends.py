@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.calendar import as_date
+from turnstile.operators.joins import join_on_unique_key
 
 #: Trends timeframes and the months they span.
 TIMEFRAME_MONTHS = {"today 1-m": 1, "today 3-m": 3, "today 12-m": 12, "today 5-y": 60}
@@ -98,7 +99,8 @@ def join_trend_score(events: DataFrame, scores: DataFrame, title_col: str = "tit
     """
     base = events.drop("trend_score") if "trend_score" in events.columns else events
     s = scores.select(F.col("keyword").alias("_kw"), F.col("trend_score").alias("_ts"))
-    joined = base.join(s, base[title_col] == s["_kw"], "left")
+    # Titles repeat across events (a promoted event very often): split hot titles off.
+    joined = join_on_unique_key(base, s, title_col, "_kw", "left")
     return joined.withColumn("trend_score", F.coalesce(F.col("_ts"), F.lit(0.0))).drop("_kw", "_ts")
 
 
