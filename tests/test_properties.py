@@ -55,3 +55,21 @@ def test_scrape_joins_each_card_to_its_newest_detail(spark, tables):
     group_details = listings.extract_group_details(spark, tables).select("url").distinct()
     assert scraped.where(F.col("source") == "Meetup").count() == groups.join(group_details, "url").count()
     assert scraped.select("page_id", "card_no").distinct().count() == scraped.count()
+
+
+def test_model_quotes_fall_back_to_the_list_price(spark, tables):
+    from turnstile.plans import models, quotes
+
+    model_answers = models.model_quote_prices(spark, tables)
+    list_answers = quotes.quote_prices(spark, tables).select(
+        "request_id", F.col("optimal_price").alias("list_optimal")
+    )
+    n = read_table(spark, tables, "quote_requests").count()
+    assert model_answers.count() == n
+    assert model_answers.select("request_id").distinct().count() == n
+    # Every request carries all model features (defaults fill the form), so the model
+    # scores each one, and the answers differ from the list-price answers somewhere.
+    assert model_answers.where(F.col("base_price").isNull()).count() == 0
+    assert model_answers.where(~(F.col("optimal_price") > 0) | F.isnan("optimal_price")).count() == 0
+    joined = model_answers.join(list_answers, "request_id")
+    assert joined.where(F.col("optimal_price") != F.col("list_optimal")).count() > 0
