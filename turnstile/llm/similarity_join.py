@@ -7,9 +7,11 @@ are one node, so copies cost nothing. The rest are joined by size:
   they share a subset large enough for both sizes, so no set is compared again, and each
   subset's list is a star around its smallest set;
 - large sets scan inverted lists of their rarest shingles. Each list is compared with its
-  most central set (the pivot) first. Other pairs are compared by their differences from
-  that pivot, which are short; in long lists only those that share a difference can be
-  similar, so a very large group of near copies never forms all of its pairs.
+  most central set (the pivot) first. Sets far from it are told apart by sketches, counts
+  of shingles per hash bucket that differ no more than the sets do. Sets near it are
+  compared by their differences from it, which are short; in long lists only those that
+  share a difference can be similar, so a very large group of near copies never forms all
+  of its pairs. Whole sets are read only for pairs that the sketches leave open.
 
 The size that separates the two ways is the one with the lower estimated row count.
 """
@@ -35,6 +37,8 @@ from turnstile.session import materialize
 RANKED_SHINGLES = 100_000
 #: Lists up to this length compare all pairs that their pivot leaves open.
 SHORT_LIST = 32
+#: Hash buckets of a sketch.
+SKETCH = 128
 #: Sets sent to every executor as one filter at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -81,6 +85,12 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
     return values[order], top["n"].to_numpy(np.int64)[order]
 
 
+def _node(shingles: np.ndarray) -> int:
+    """One 64-bit value for a set, whatever the order of its shingles."""
+    total = (int(shingles.sum(dtype=np.uint64)) * 31 + len(shingles)) % (1 << 64)
+    return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
+
+
 def _prefix(n: int, num: int, den: int) -> int:
     """How many of a set's first shingles hold one that any similar set also holds."""
     return n - -(-num * n // den) + 1
@@ -88,7 +98,7 @@ def _prefix(n: int, num: int, den: int) -> int:
 
 def _signatures(docs: DataFrame, width: int, num: int, den: int, keep: int) -> DataFrame:
     """Per document: set size, the set's hash as its node, and the shingles to index,
-    rarest first: all of them below ``keep`` shingles, else the prefix."""
+    rarest first (all of them below ``keep`` shingles, else the prefix), and its sketch."""
     sc = docs.sparkSession.sparkContext
     ranked = sc.broadcast(_frequent_shingles(docs, width))
 
@@ -102,12 +112,12 @@ def _signatures(docs: DataFrame, width: int, num: int, den: int, keep: int) -> D
                 rank = np.where(values[at] == flat, counts[at], 0)
             else:
                 rank = np.zeros(len(flat), np.int64)
-            nodes, keys, lo = [], [], 0
+            nodes, keys, sketches, lo = [], [], [], 0
             for n in sizes:
                 s, r = flat[lo : lo + n], rank[lo : lo + n]
+                sketches.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=SKETCH).astype(np.int32))
                 lo += n
-                total = np.array([(int(s.sum(dtype=np.uint64)) * 31 + int(n)) % (1 << 64)], np.uint64)
-                nodes.append(int(mix(total).view(np.int64)[0]))
+                nodes.append(_node(s))
                 first = n if n < keep else _prefix(int(n), num, den)
                 if r.any():
                     s = s[np.argsort(r, kind="stable")]
@@ -118,11 +128,14 @@ def _signatures(docs: DataFrame, width: int, num: int, den: int, keep: int) -> D
                     pa.array(sizes),
                     pa.array(nodes, pa.int64()),
                     pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(sketches, pa.list_(pa.int32())),
                 ],
-                ["doc_id", "n", "node", "keys"],
+                ["doc_id", "n", "node", "keys", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, node long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sign, "doc_id long, n long, node long, keys array<long>, sketch array<int>"
+    )
 
 
 def _subset_links(small: DataFrame, num: int, den: int) -> DataFrame:
@@ -203,23 +216,16 @@ def _boundary(small: DataFrame, num: int, den: int) -> int:
     return size
 
 
-def _elements(docs: DataFrame, signatures: DataFrame, lists: DataFrame, width: int) -> DataFrame:
-    """``(node, elements)`` of the sets in shared lists, read again from one text each."""
-    wanted = materialize(
-        signatures.select("node", "doc_id")
-        .join(lists.select("node").distinct(), "node")
-        .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
+def _elements(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``(node, elements)`` of the ``wanted`` sets, each read again from one text."""
     ids = wanted.select(F.col("doc_id").alias("id")).distinct()
     ids = F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
 
     def sets(batches):
-        for part, found in _batches(batches, width):
-            nodes = [int(mix(np.array([(int(s.sum(dtype=np.uint64)) * 31 + len(s)) % (1 << 64)], np.uint64)).view(np.int64)[0]) for s in found]
+        for _, found in _batches(batches, width):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
+                [pa.array([_node(s) for s in found], pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
                 ["node", "elements"],
             )
 
@@ -229,10 +235,27 @@ def _elements(docs: DataFrame, signatures: DataFrame, lists: DataFrame, width: i
 
 def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width: int, num: int, den: int) -> DataFrame:
     """Links between sets of which one at least is large, by their inverted lists."""
+
+    # sizes a, b and a difference d: similar exactly if d * (den + num) <= (a + b) * (den - num)
+    def similar(d, total):
+        return d * (den + num) <= total * (den - num)
+
+    def between(pairs: DataFrame, a: str, b: str, values: DataFrame, name: str) -> DataFrame:
+        """``pairs`` with the values of both nodes as ``a_<name>`` and ``b_<name>``."""
+        left = values.select(F.col("node").alias(a), F.col(name).alias(f"a_{name}"))
+        right = values.select(F.col("node").alias(b), F.col(name).alias(f"b_{name}"))
+        return pairs.join(left, a).join(right, b)
+
+    gap = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
+
     lists = materialize(_shared_lists(index))
-    elements = _elements(docs, signatures, lists, width)
+    sets = materialize(
+        signatures.join(lists.select("node").distinct(), "node", "left_semi")
+        .select("node", "doc_id", "sketch")
+        .dropDuplicates(["node"])
+    )
     # A set whose indexed shingles are mostly shared lies near the middle of its group.
-    central = lists.groupBy("node").agg((F.first("n") - F.count("*") * den).alias("odd"))
+    central = lists.groupBy("node").agg((F.first("n") * (den - num) - F.count("*") * den).alias("odd"))
     pivots = (
         lists.join(central, "node")
         .groupBy("key")
@@ -240,29 +263,42 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
         .select("key", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"), "length")
     )
     listed = materialize(lists.join(pivots, "key"))
+    star = between(listed.where("node != pivot").select("node", "n", "pivot", "pivot_n").distinct(), "node", "pivot", sets, "sketch")
+    star = materialize(star.select("node", "n", "pivot", "pivot_n", similar(gap / 2, F.col("n") + F.col("pivot_n")).alias("close")))
+
+    # A set far from the pivot is compared with the rest of its lists by sketches.
+    far = listed.join(star.where("not close").select("node", "pivot"), ["node", "pivot"]).select("key", "node", "n")
+    others = listed.where("node != pivot").select("key", F.col("node").alias("other"), F.col("n").alias("other_n"))
+    total = F.col("n") + F.col("other_n")
+    apart = (
+        far.join(others, "key")
+        .where((F.col("node") != F.col("other")) & similar(F.abs(F.col("n") - F.col("other_n")), total))
+        .select(F.least("node", "other").alias("u"), F.greatest("node", "other").alias("v"), total.alias("total"))
+        .distinct()
+    )
+    apart = materialize(between(apart, "u", "v", sets, "sketch").where(similar(gap, F.col("total"))).select("u", "v", "total"))
 
-    # sizes a, b and a difference d: similar exactly if d * (den + num) <= (a + b) * (den - num)
-    def similar(d, total):
-        return d * (den + num) <= total * (den - num)
-
-    pairs = listed.where("node != pivot").select("node", "n", "pivot", "pivot_n").distinct()
-    left = elements.select("node", F.col("elements").alias("own"))
-    right = elements.select(F.col("node").alias("pivot"), F.col("elements").alias("other"))
+    named = [star.where("close").select(c) for c in ("node", "pivot")] + [apart.select("u"), apart.select("v")]
+    read = named[0].union(named[1]).union(named[2]).union(named[3]).distinct()
+    elements = _elements(docs, materialize(sets.drop("sketch").join(read, "node", "left_semi")), width)
     near = materialize(
-        pairs.join(left, "node")
-        .join(right, "pivot")
+        between(star.where("close"), "node", "pivot", elements, "elements")
         .select(
             "pivot",
             "node",
             "n",
             "pivot_n",
-            F.array_except("own", "other").alias("added"),
-            F.array_except("other", "own").alias("gone"),
+            F.array_except("a_elements", "b_elements").alias("added"),
+            F.array_except("b_elements", "a_elements").alias("gone"),
         )
         .withColumn("d", F.size("added") + F.size("gone"))
         .withColumn("linked", similar(F.col("d"), F.col("n") + F.col("pivot_n")))
     )
+    apart_size = F.size(F.array_except("a_elements", "b_elements")) + F.size(F.array_except("b_elements", "a_elements"))
     found = near.where("linked").select(F.col("node").alias("u"), F.col("pivot").alias("v"))
+    found = found.unionByName(
+        between(apart, "u", "v", elements, "elements").where(similar(apart_size, F.col("total"))).select("u", "v")
+    )
 
     open_pivots = near.where("not linked").select("pivot").distinct()
     slim = near.join(open_pivots, "pivot", "left_semi").select("pivot", "node", "n", "d", "linked")
