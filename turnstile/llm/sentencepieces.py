@@ -141,9 +141,11 @@ class PieceEncoder:
             # or is dropped again from a word that has none.
             bare = [w[1:] if w[0] == " " else w for w in part]
             for word, mine, text, theirs in zip(part, own, back, self.original.encode(bare, num_threads=1)):
-                if word[0] != " ":
+                if word == " ":
+                    theirs = [self.original.piece_to_id(SPACE)]
+                elif word[0] != " ":
                     theirs = theirs[1:]
-                if mine != theirs or text != word:
+                if mine != theirs or text != word.replace(SPACE, " "):
                     self.differ.add(word)
             ids += own
         return ids
@@ -170,7 +172,7 @@ def piece_encoder(path: str, threads: int = 1) -> PieceEncoder:
 def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2) -> DataFrame:
     """Every row of ``docs`` with ``ids`` (little-endian unsigned 32-bit), ``n_tokens`` and
     ``verified``: whether the original library gives the same ids for all words of the text
-    and they decode to the same words.
+    and they decode to the same words (the space mark itself decodes to a space).
 
     A null or empty text has no ids. Other columns pass through, except old columns of
     those names.

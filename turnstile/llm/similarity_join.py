@@ -321,12 +321,20 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
     )
     # In long lists, a similar pair that is not linked through the pivot shares part of its
     # differences from it. How much follows from the sizes of both differences, taken in
-    # steps; the shingles that the pivot lacks are the rare ones and come first.
+    # steps. Differences that few sets have come first, so edits of the pivot itself, which
+    # all sets show, come last.
     long_lists = listed.where(F.col("length") > SHORT_LIST).select("pivot", "node").distinct()
+    crowded = near.join(long_lists, ["pivot", "node"]).join(open_pivots, "pivot", "left_semi")
+    parts = crowded.select("pivot", "node", F.explode(F.concat("added", "gone")).alias("part"))
+    often = parts.groupBy("pivot", "part").agg(F.count("*").alias("often"))
+    ranked = (
+        parts.join(often, ["pivot", "part"])
+        .groupBy("pivot", "node")
+        .agg(F.array_sort(F.collect_list(F.struct("often", "part"))).alias("parts"))
+    )
     step = F.greatest(F.lit(1), F.floor(F.col("pivot_n") * (den - num) / (4 * num)))
     wide = (
-        near.join(long_lists, ["pivot", "node"])
-        .join(open_pivots, "pivot", "left_semi")
+        crowded.join(ranked, ["pivot", "node"])
         .withColumn("step", step)
         .withColumn("own", F.floor(F.col("d") / F.col("step")))
         .withColumn("most", most)
@@ -341,7 +349,7 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
         )
         .withColumn("need", F.greatest(F.lit(1), F.ceil((F.col("d") + F.col("other") * F.col("step") - F.col("most")) / 2)))
         .where("need <= d")
-        .withColumn("part", F.explode(F.slice(F.concat("added", "gone"), F.lit(1), (F.col("d") - F.col("need") + 1).cast("int"))))
+        .withColumn("part", F.explode(F.slice("parts.part", F.lit(1), (F.col("d") - F.col("need") + 1).cast("int"))))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
         .select("pivot", "part", "low", "high", "node", "n", "d", "linked")
