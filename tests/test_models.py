@@ -128,3 +128,10 @@ def test_missing_features_score_null(spark, planted):
     holes = spark.createDataFrame([(1, None, 1.0, 0.0), (2, 1.0, 2.0, 1.0)], "id bigint, a double, b double, flag double")
     got = [r["prediction"] for r in model.predict(holes).orderBy("id").collect()]
     assert got[0] is None and got[1] is not None
+
+
+def test_trees_do_not_depend_on_how_the_rows_are_split(planted):
+    df, _, _ = planted
+    few = md.fit_tree_model(df.repartition(2), FEATURES, "y", "random_forest")
+    many = md.fit_tree_model(df.repartition(8), FEATURES, "y", "random_forest")
+    assert np.allclose(_predictions(few, df), _predictions(many, df), rtol=1e-9)

@@ -9,6 +9,7 @@ import math
 import numpy as np
 import pytest
 
+from turnstile.functions.parsing import parse_price
 from turnstile.operators import quotes, stats, strategies, trends
 
 D = dt.datetime
@@ -280,3 +281,16 @@ def test_hot_key_join_equals_a_plain_join(spark):
         plain = big.join(unique, big["key"] == unique["ukey"], how)
         split = join_on_unique_key(big, unique, "key", "ukey", how, hot_rows=5, max_hot=2)
         assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_a_column_of_nulls_is_described_by_a_row(spark):
+    df = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    for exact in (True, False):
+        rows = {r["column"]: r for r in stats.describe(df, ["a", "b"], exact).collect()}
+        assert rows["a"]["count"] == 2 and rows["b"]["count"] == 0 and rows["b"]["mean"] is None
+
+
+def test_prices_with_thousands_separators(spark):
+    df = spark.createDataFrame([("$1,200.50",), ("$12,34",), ("From $25.5",), ("$1,234,567",)], "p string")
+    assert [r[0] for r in df.select(parse_price(df["p"])).collect()] == [1, 12, 25.5, 1]
+    assert [r[0] for r in df.select(parse_price(df["p"], thousands=True)).collect()] == [1200.5, 12, 25.5, 1234567]

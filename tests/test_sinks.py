@@ -7,6 +7,7 @@ import datetime as dt
 import uuid
 
 from turnstile.plans import listings, trends
+from turnstile.sources.csv_files import read_csv_table, write_csv
 from turnstile.sources.tables import SCHEMAS
 
 D = dt.datetime
@@ -62,3 +63,27 @@ def test_trends_report_rerun_replaces_its_date(spark, scratch):
     r = again[0]
     assert r["category"] == "Concert" and len(r["series"]) == 5 and r["related_topics"] is None
     assert [tuple(x) for x in r["related_queries"]["top"]] == [("concert tickets", 100)]
+
+
+def test_report_of_an_earlier_date_and_of_an_empty_rerun(spark, scratch):
+    root, other = _folder(scratch, "report-a"), _folder(scratch, "report-b")
+    days = [dt.date(2025, 5, 1) + dt.timedelta(days=i) for i in range(60)]
+    for folder, keyword in ((root, "Concert"), (other, "unheard of")):
+        _land(spark, folder, "interest_series", [(keyword, "", d, 50, D(2025, 7, 2)) for d in days])
+        _land(spark, folder, "related_terms", [("Concert", days[-1], "query", "top", 0, "concert tickets", "100", None)])
+    assert len(trends.trends_report(spark, root, "2025-07-01").collect()) == 1
+    early = trends.trends_report(spark, root, "2025-06-01").collect()
+    assert [str(r["run_date"]) for r in early] == ["2025-06-01"]
+    assert trends.trends_report(spark, other, "2025-07-01").collect() == []
+    _land(spark, root, "interest_series", [])
+    assert trends.trends_report(spark, root, "2025-07-01").collect() == []
+
+
+def test_csv_keeps_every_value(spark, scratch):
+    when = D(2025, 6, 1, 12, 0, 0, 123456)
+    rows = [("  padded ", when, 1.5), ("", None, None), (None, when, 0.1), ("NA", when, 2.0), ('a "b",\nc', when, -3.0)]
+    table = spark.createDataFrame(rows, "title string, seen timestamp_ntz, price double")
+    path = _folder(scratch, "csv")
+    write_csv(table, path)
+    back = read_csv_table(spark, path, table.schema, missing=())
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))

@@ -23,18 +23,21 @@ EVENT_DATE_FORMATS = (
 
 _LEADING_WEEKDAY = r"^(?i)(Mon|Tue|Wed|Thu|Fri|Sat|Sun),\s*"
 _DOLLAR_RUN = r"\$([0-9.]+)"
+_DOLLAR_RUN_WITH_SEPARATORS = r"\$([0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]*)?|[0-9.]+)"
 
 
-def parse_price(price: Column) -> Column:
+def parse_price(price: Column, thousands: bool = False) -> Column:
     """Numeric price of a card's price text.
 
     A null text counts as ``Price not specified``. ``Free`` and ``Price not specified``
     give 0. Otherwise the first ``$`` directly followed by digits or dots is read as a
     number, so ``From $25.50`` is 25.5, ``$10 - $40`` is 10 and ``$1,200`` is 1; a run
-    that is no number (``$1.2.3``) or no such ``$`` (``free``, ``€20``, ``$ 20``) is null.
+    that is no number (``$1.2.3``) or no such ``$`` (``free``, ``€20``, ``$ 20``) is null. With ``thousands`` a comma before each group of
+    three digits belongs to the number: ``$1,200`` is 1200.
     """
     text = F.coalesce(price, F.lit("Price not specified"))
-    run = F.regexp_extract(text, _DOLLAR_RUN, 1)
+    run = F.regexp_extract(text, _DOLLAR_RUN_WITH_SEPARATORS if thousands else _DOLLAR_RUN, 1)
+    run = F.replace(run, F.lit(","), F.lit(""))
     number = F.when(run != "", run).try_cast("double")
     return F.when(text.isin(*ZERO_PRICE_TEXTS), F.lit(0.0)).otherwise(number)
 

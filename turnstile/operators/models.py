@@ -24,7 +24,6 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.session import spread
 
 SEED = 42
 
@@ -231,9 +230,10 @@ class FittedModel:
             "intercept": self.intercept,
             "extras": self.extras,
         }
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
         if self.pipeline is not None:
             self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        # Written last: a model with metadata is complete.
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
@@ -252,6 +252,10 @@ class FittedModel:
         )
 
 
+#: Partitions of a tree learner's training rows: as many as their number asks for.
+MIN_TREE_PARTS = 8
+ROWS_PER_TREE_PART = 250_000
+
 TREE_KINDS = ("random_forest", "gradient_boosting", "forest_unscaled")
 
 
@@ -305,6 +309,11 @@ def fit_tree_model(
         scaler = fit_scaler(train, features)
     probe = FittedModel(kind, list(features), scaler if scaled else None)
     inputs = _vector_inputs(probe)
+    # Tree learners draw their samples by partition and position. Equal rows always get
+    # equal places here, so the same table gives the same trees on any cluster.
+    parts = max(MIN_TREE_PARTS, -(-train.count() // ROWS_PER_TREE_PART))
+    placed = [F.col(c) for c in dict.fromkeys([*features, label])]
+    train = train.repartition(parts, *placed).sortWithinPartitions(*placed)
     staged = train.select(*[c.alias(f"_z_{f}") for f, c in inputs.items()], F.col(label).cast("double").alias("_label"))
     assembler = VectorAssembler(inputCols=[f"_z_{f}" for f in inputs], outputCol="_features", handleInvalid="keep")
     if kind == "gradient_boosting":
@@ -319,9 +328,7 @@ def fit_tree_model(
             numTrees=FOREST_TREES, featureSubsetStrategy="all", maxDepth=FOREST_MAX_DEPTH,
             maxBins=64, seed=SEED, maxMemoryInMB=512,
         )
-    # Tree learners pass over the rows once per level or stage: spread a small input
-    # over the cluster's cores (a large one is already split) and keep it in memory.
-    staged = spread(staged).persist()
+    staged = staged.persist()
     try:
         pipeline = Pipeline(stages=[assembler, learner]).fit(staged)
     finally:

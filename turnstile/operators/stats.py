@@ -56,6 +56,9 @@ def describe(df: DataFrame, columns: Sequence[str] = EVENT_NUMERIC, exact: bool
         stats = long.groupBy("column").agg(*moments, qs.alias("_q")).select(
             "*", *[F.col("_q")[i].cast("double").alias(c) for i, c in enumerate(("p25", "p50", "p75"))]
         )
+    # A column without values still has its row: count 0 and nulls.
+    named = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    stats = named.join(stats, "column", "left").withColumn("count", F.coalesce("count", F.lit(0)))
     return stats.select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 

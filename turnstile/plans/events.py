@@ -17,7 +17,8 @@ DESCRIBE_EVENTS_SQL = f"""
 SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
        min(value) AS min, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
        quantile_cont(value, 0.75) AS p75, max(value) AS max
-FROM ({EVENT_VALUES_SQL}) v WHERE value IS NOT NULL GROUP BY "column"
+FROM (VALUES ('price_value'), ('attendance'), ('description_length')) n("column")
+LEFT JOIN ({EVENT_VALUES_SQL}) v USING ("column") GROUP BY "column"
 """
 
 _CHART_VALUES = f"""SELECT * FROM ({EVENT_VALUES_SQL}) v

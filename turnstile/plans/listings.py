@@ -90,10 +90,11 @@ SCRAPED_COLUMNS = (
 )
 
 
-def parse_price(spark: SparkSession, tables: str) -> DataFrame:
-    """Numeric price of every ticketing card, duplicates kept."""
+def parse_price(spark: SparkSession, tables: str, thousands: bool = False) -> DataFrame:
+    """Numeric price of every ticketing card, duplicates kept. With ``thousands`` commas
+    between groups of three digits belong to the price."""
     cards = read_table(spark, tables, "ticket_cards")
-    return cards.select("url", "price", parse_money(F.col("price")).alias("price_value"))
+    return cards.select("url", "price", parse_money(F.col("price"), thousands).alias("price_value"))
 
 
 def parse_event_date(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,7 +119,7 @@ def process_listings(spark: SparkSession, tables: str, as_of: str = AS_OF, snaps
     out = output_dir(spark)
     current = store(processed_events(spark, tables, as_of), f"{out}/processed_events")
     day = snapshot_date or str(as_date_text(as_of))
-    write_dated(current.withColumn("snapshot_date", as_date(day)), f"{out}/processed_snapshots", "snapshot_date")
+    write_dated(current, f"{out}/processed_snapshots", "snapshot_date", day)
     return current.select(*ls.PROCESSED_COLUMNS)
 
 
@@ -144,7 +145,7 @@ def listing_snapshots(spark: SparkSession, tables: str, runs: Sequence[tuple[str
     for run_date, as_of in runs:
         rows = processed_events(spark, tables, as_of).withColumn("snapshot_date", as_date(run_date))
         schema = rows.schema
-        write_dated(rows, root, "snapshot_date")
+        write_dated(rows, root, "snapshot_date", run_date)
     stored = read_dated(spark, root, "snapshot_date", schema)
     return stored.select("snapshot_date", "is_current", *ls.PROCESSED_COLUMNS)
 
@@ -236,7 +237,7 @@ def listings_csv_roundtrip(spark: SparkSession, tables: str, as_of: str = AS_OF)
     header, typed, to check that every row and value survives the exchange."""
     root = run_dir(spark, "listings_csv")
     write_csv(processed_events(spark, tables, as_of), f"{root}/processed_events_csv")
-    return read_csv_table(spark, f"{root}/processed_events_csv", PROCESSED_SCHEMA)
+    return read_csv_table(spark, f"{root}/processed_events_csv", PROCESSED_SCHEMA, missing=())
 
 
 def source_price_profile(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:

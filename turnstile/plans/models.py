@@ -3,7 +3,6 @@ end-to-end scenario simulation built on them."""
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from turnstile.operators import scenarios as sc
 from turnstile.operators import stats
 from turnstile.operators import strategies as st
 from turnstile.operators import trends as tr
-from turnstile.session import materialize, output_dir, run_dir
+from turnstile.session import folder_key, materialize, output_dir, run_dir
 from turnstile.sources.reports import store, write_report_json, write_table
 from turnstile.sources.tables import path_exists, read_table
 
@@ -38,13 +37,19 @@ def demand_table(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFr
     written once so every candidate fit and metric reads the same rows."""
     events = read_table(spark, tables, "attended_events")
     df = sc.split_flag(feat.demand_features(events, _scores(spark, tables, as_of), as_of))
-    return materialize(df.withColumn("usable", md.complete(feat.DEMAND_FEATURES, "attendance")))
+    return _model_rows(df, feat.DEMAND_FEATURES, "attendance")
 
 
 def price_table(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     events = read_table(spark, tables, "attended_events")
     df = sc.split_flag(feat.pricing_features(events, _scores(spark, tables, as_of), as_of))
-    return materialize(df.withColumn("usable", md.complete(feat.PRICE_FEATURES, "price_value")))
+    return _model_rows(df, feat.PRICE_FEATURES, "price_value")
+
+
+def _model_rows(df: DataFrame, features, label: str) -> DataFrame:
+    """The columns that fits and metrics read, stored once; titles and texts stay behind."""
+    columns = dict.fromkeys(["event_id", *features, label, "is_test"])
+    return materialize(df.select(*columns, md.complete(features, label).alias("usable")))
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -107,8 +112,7 @@ def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def model_dir(spark: SparkSession, tables: str, name: str) -> str:
     """Where the model trained on a table folder is stored."""
-    key = hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_dir(spark)}/models/{key}/{name}"
+    return f"{output_dir(spark)}/models/{folder_key(tables)}/{name}"
 
 
 def _select(df: DataFrame, features, label: str, candidates) -> tuple[md.FittedModel, DataFrame]:
@@ -184,14 +188,11 @@ def train_price_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, tables: str, name: str) -> md.FittedModel:
-    """The stored model of a table folder, training and storing it first if absent."""
+    """The stored model of a table folder, training and storing it first if absent. A
+    model that exists but cannot be read stops the job."""
     path = model_dir(spark, tables, name)
-    if path_exists(spark, f"{path}/meta"):
-        try:
-            return md.FittedModel.load(spark, path)
-        except Exception:  # an unreadable or outdated stored model is trained again
-            pass
-    (train_demand_model if name == "demand" else train_price_model)(spark, tables)
+    if not path_exists(spark, f"{path}/meta/_SUCCESS"):
+        (train_demand_model if name == "demand" else train_price_model)(spark, tables)
     return md.FittedModel.load(spark, path)
 
 

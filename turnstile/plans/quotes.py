@@ -185,10 +185,12 @@ def constrain_price(spark: SparkSession, tables: str, lower: float = pr.DEFAULT_
     return df.select("request_id", pr.clamp(p, lower, upper).alias("constrained_price"))
 
 
-def optimize_price(spark: SparkSession, tables: str) -> DataFrame:
-    """Recommended price per request."""
+def optimize_price(
+    spark: SparkSession, tables: str, lower: float = pr.DEFAULT_LOWER, upper: float = pr.DEFAULT_UPPER
+) -> DataFrame:
+    """Recommended price per request, with the objective's price kept in [lower, upper]."""
     df = _normalised(spark, tables)
-    return df.select("request_id", q.quote_price(F.col("list_price"), F.col("objective")).alias("optimized_price"))
+    return df.select("request_id", q.quote_price(F.col("list_price"), F.col("objective"), lower, upper).alias("optimized_price"))
 
 
 def elasticity_class(spark: SparkSession, tables: str) -> DataFrame:

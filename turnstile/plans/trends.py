@@ -10,7 +10,7 @@ from turnstile.operators import features as feat
 from turnstile.operators import stats
 from turnstile.operators import trends as tr
 from turnstile.plans.oracle_parts import LATEST_OBSERVATIONS_SQL, TREND_SCORES_SQL
-from turnstile.session import output_dir
+from turnstile.session import folder_key, output_dir
 from turnstile.sources import reports
 from turnstile.sources.tables import read_table
 
@@ -168,11 +168,10 @@ def trends_report(
     timeframe: str = "today 3-m",
 ) -> DataFrame:
     """Per-category bundle of series and related terms, written as JSON under the run
-    date (a rerun replaces that date) and read back from the newest date."""
+    date (a rerun replaces that date) and read back. Each table folder has its own reports."""
     bundle = tr.trends_bundle(_series(spark, tables), read_table(spark, tables, "related_terms"), run_date, geo, timeframe)
-    root = f"{output_dir(spark)}/trends_reports"
-    reports.write_dated_json(bundle, root, "run_date")
-    return reports.read_current_json(spark, root, "run_date", bundle.schema)
+    root = f"{output_dir(spark)}/trends_reports/{folder_key(tables)}"
+    return reports.store_dated_json(bundle, root, "run_date", run_date)
 
 
 def demand_features(spark: SparkSession, tables: str, as_of: str = feat.DEFAULT_AS_OF) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,7 @@ def output_dir(spark: SparkSession) -> str:
     """Base folder for the tables the jobs write (processed events, results, reports).
 
     Taken from ``spark.turnstile.output.dir`` when set; otherwise a ``turnstile``
-    folder next to the checkpoint folder the cluster names, else under the warehouse.
+    folder in the checkpoint folder the cluster names, else under the warehouse.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -46,6 +47,11 @@ def output_dir(spark: SparkSession) -> str:
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "turnstile")
 
 
+def folder_key(tables: str) -> str:
+    """A short name for a table folder, for outputs that differ between folders."""
+    return hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:12]
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job whose files must not meet another run's."""
     return _join(output_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -17,12 +17,22 @@ from turnstile.sources.tables import path_exists
 #: Cell texts read as missing values.
 MISSING_TOKENS = ("", "N/A", "NA", "n/a", "NaN", "nan", "None", "null", "NULL", "#N/A", "-NaN", "-nan", "<NA>")
 
+# What the reader gives for a quoted empty cell, which would else read as a null.
+_QUOTED_EMPTY = "\0"
 
-def read_csv_table(spark: SparkSession, path: str, schema: str | T.StructType, optional: bool = False) -> DataFrame:
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    schema: str | T.StructType,
+    optional: bool = False,
+    missing: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
     """Read CSV files with a header, binding columns by header name (not position).
 
-    Every cell is read as text; missing-value tokens become null and the columns are
-    then cast to ``schema``. Columns absent from the file are null. With ``optional``
+    Every cell is read as text; cells that equal one of the ``missing`` texts become null,
+    as cells without quotes or text always are, and the columns are then cast to
+    ``schema``. Files of ``write_csv`` come back unchanged with no ``missing`` texts. Columns absent from the file are null. With ``optional``
     an absent path reads as an empty table.
     """
     wanted = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
@@ -33,14 +43,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | T.StructType, o
         .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("emptyValue", _QUOTED_EMPTY)
         .csv(path)
     )
     present = set(raw.columns)
     cols = []
     for f in wanted.fields:
         if f.name in present:
-            text = F.col(f"`{f.name}`")
-            cell = F.when(F.trim(text).isin(*MISSING_TOKENS), F.lit(None)).otherwise(text)
+            text = F.replace(F.col(f"`{f.name}`"), F.lit(_QUOTED_EMPTY), F.lit(""))
+            cell = F.when(~text.isin(*missing), text) if missing else text
             cols.append(_typed(cell, f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
@@ -57,7 +68,8 @@ def _typed(text, dtype: T.DataType):
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """Write ``df`` as CSV with a header, replacing the previous output; nested columns
-    are written as JSON text."""
+    are written as JSON text. Blanks around a text, empty texts (quoted, unlike nulls) and
+    microseconds are kept."""
     out = df.select(*(columns or df.columns))
     flat = [
         F.to_json(F.col(f.name)).alias(f.name)
@@ -65,4 +77,12 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
         else F.col(f.name)
         for f in out.schema.fields
     ]
-    out.select(*flat).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    exact = {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    }
+    out.select(*flat).write.mode("overwrite").options(**exact).csv(path)

@@ -1,8 +1,7 @@
 """Sinks: tables replaced on each run, dated snapshots and JSON reports.
 
-Dated outputs are partitioned by their date column and written with dynamic partition
-overwrite, so a rerun on the same date replaces only that date's partition and leaves
-other dates untouched. The newest date is the current one.
+Every date of a dated output has a folder of its own. A rerun replaces that folder, also
+when it has no rows, and leaves other dates untouched. The newest date is the current one.
 """
 
 from __future__ import annotations
@@ -28,15 +27,11 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt:
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
 
-def write_dated(df: DataFrame, root: str, date_col: str, fmt: str = "parquet") -> None:
-    """Store the rows under their ``date_col`` partition, replacing only those dates."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .format(fmt)
-        .save(root)
-    )
+def write_dated(df: DataFrame, root: str, date_col: str, date: str, fmt: str = "parquet") -> str:
+    """Store the rows of one date, replacing what that date held; returns their folder."""
+    path = f"{root}/{date_col}={date}"
+    write_table(df.drop(date_col), path, fmt)
+    return path
 
 
 def read_dated(spark: SparkSession, root: str, date_col: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
@@ -49,8 +44,11 @@ def read_dated(spark: SparkSession, root: str, date_col: str, schema: T.StructTy
     return df.withColumn("is_current", F.col(date_col) == newest)
 
 
-def write_dated_json(df: DataFrame, root: str, date_col: str) -> None:
-    write_dated(df, root, date_col, "json")
+def store_dated_json(df: DataFrame, root: str, date_col: str, date: str) -> DataFrame:
+    """Store one date of a JSON report and continue from the stored rows of that date."""
+    path = write_dated(df, root, date_col, date, "json")
+    stored = df.sparkSession.read.schema(df.drop(date_col).schema).json(path)
+    return stored.withColumn(date_col, F.lit(date).cast(df.schema[date_col].dataType)).select(*df.columns)
 
 
 def read_current_json(spark: SparkSession, root: str, date_col: str, schema: T.StructType) -> DataFrame:
