@@ -65,9 +65,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         .repartitionByRange(F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
         .mapInArrow(write, "part long, path string, width long, n_docs long, n_ids long")
-        .orderBy("part")
         .collect()
     )
+    files.sort(key=lambda f: f["part"])
     bases = accumulate((f["n_ids"] for f in files), initial=0)
     return [f.asDict() | {"base": base} for f, base in zip(files, bases) if f["n_docs"]]
 
