@@ -305,18 +305,23 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
     most = F.floor(F.col("n") * (den - num) / num)  # the largest difference that a similar set can have
 
     def couples(rows: DataFrame, on: list[str]) -> DataFrame:
-        a = rows.select(*on, *[F.col(c).alias(f"a_{c}") for c in ("node", "n", "d", "linked")])
-        b = rows.select(*on, *[F.col(c).alias(f"b_{c}") for c in ("node", "n", "d", "linked")])
+        """Pairs of rows that agree in ``on`` and may be similar. A shared difference counts
+        only at a place (``at``) early enough for the number that both must share."""
+        a = rows.select(*on, *[F.col(c).alias(f"a_{c}") for c in ("node", "n", "d", "linked", "at")])
+        b = rows.select(*on, *[F.col(c).alias(f"b_{c}") for c in ("node", "n", "d", "linked", "at")])
         total = F.col("a_n") + F.col("b_n")
+        allowed = F.floor(total * (den - num) / (den + num))
+        need = F.greatest(F.lit(1), F.ceil((F.col("a_d") + F.col("b_d") - allowed) / 2))
         return (
             a.join(b, on)
             .where("a_node < b_node and not (a_linked and b_linked)")
             .where(similar(F.abs(F.col("a_d") - F.col("b_d")), total))
+            .where((F.col("a_at") <= F.col("a_d") - need) & (F.col("b_at") <= F.col("b_d") - need))
             .select("pivot", "a_node", "b_node", total.alias("total"))
         )
 
     short = couples(
-        listed.where(F.col("length") <= SHORT_LIST).select("key", "pivot", "node").join(slim, ["pivot", "node"]),
+        listed.where(F.col("length") <= SHORT_LIST).select("key", "pivot", "node").join(slim, ["pivot", "node"]).withColumn("at", F.lit(-1)),
         ["pivot", "key"],
     )
     # In long lists, a similar pair that is not linked through the pivot shares part of its
@@ -349,10 +354,10 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
         )
         .withColumn("need", F.greatest(F.lit(1), F.ceil((F.col("d") + F.col("other") * F.col("step") - F.col("most")) / 2)))
         .where("need <= d")
-        .withColumn("part", F.explode(F.slice("parts.part", F.lit(1), (F.col("d") - F.col("need") + 1).cast("int"))))
+        .select("*", F.posexplode(F.slice("parts.part", F.lit(1), (F.col("d") - F.col("need") + 1).cast("int"))).alias("at", "part"))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
-        .select("pivot", "part", "low", "high", "node", "n", "d", "linked")
+        .select("pivot", "part", "low", "high", "node", "n", "d", "linked", "at")
     )
     open_parts = wide.groupBy("pivot", "part", "low", "high").agg(F.count("*").alias("c"), F.min("linked").alias("all_linked")).where("c > 1 and not all_linked")
     long = couples(wide.join(open_parts.drop("c", "all_linked"), ["pivot", "part", "low", "high"]), ["pivot", "part", "low", "high"])
