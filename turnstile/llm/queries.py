@@ -25,7 +25,7 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -82,7 +82,7 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens packed into as few sequences of 2048 as possible."""
-    pieces = token_pieces(_table(spark, tables, "documents"), _vocabulary("byte_bpe_50k.json"), 0, 2048)
+    pieces = token_pieces(_table(spark, tables, "documents"), vocabulary("byte_bpe_50k.json"), 0, 2048)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(pieces, ["doc_id", "piece", "start", "ids_crc32"])
 
@@ -92,7 +92,7 @@ def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_dir(spark, "token-files")
     if "://" not in folder and not folder.startswith("file:"):
         folder = f"file://{os.path.abspath(folder)}"
-    files = write_token_files(_table(spark, tables, "documents"), folder, _vocabulary("word_bpe_49k.json"), 1)
+    files = write_token_files(_table(spark, tables, "documents"), folder, vocabulary("word_bpe_49k.json"), 1)
     rows = read_token_files(spark, folder, files)
     return rows.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -114,5 +114,5 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def sentence_piece_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SentencePiece token count and checksum, with the parity check."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    rows = encode_pieces(docs, _vocabulary("piece_bpe_32k.model"))
+    rows = encode_pieces(docs, vocabulary("piece_bpe_32k.model"))
     return rows.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "verified")
