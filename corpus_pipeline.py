@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.language import UNDETERMINED, identify_languages, learn_languages
 from turnstile.llm.packing import pack_pieces, token_pieces
 from turnstile.llm.quality import fit_quality, grade_documents
-from turnstile.llm.queries import _vocabulary, quality_grades
+from turnstile.llm.queries import vocabulary, quality_grades
 from turnstile.llm.similarity_join import similar_documents
 from turnstile.session import run_dir
 from turnstile.sources.tables import table_path
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Place every token of the remaining documents in sequences of 2048."""
-    pieces = token_pieces(docs, _vocabulary("byte_bpe_50k.json"), 0, 2048)
+    pieces = token_pieces(docs, vocabulary("byte_bpe_50k.json"), 0, 2048)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ["doc_id", "piece", "start", "ids_crc32"])
 
 

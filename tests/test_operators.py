@@ -294,3 +294,26 @@ def test_prices_with_thousands_separators(spark):
     df = spark.createDataFrame([("$1,200.50",), ("$12,34",), ("From $25.5",), ("$1,234,567",)], "p string")
     assert [r[0] for r in df.select(parse_price(df["p"])).collect()] == [1, 12, 25.5, 1]
     assert [r[0] for r in df.select(parse_price(df["p"], thousands=True)).collect()] == [1200.5, 12, 25.5, 1234567]
+
+
+def test_acceptance_counts_only_later_events(spark):
+    priced = spark.createDataFrame(
+        [(1, D(2025, 1, 1), 10.0, 50.0), (1, D(2025, 1, 2), 12.0, 90.0), (2, D(2025, 9, 1), 10.0, 1.0), (3, D(2025, 1, 1), 40.0, 5.0)],
+        "event_id long, requested_at timestamp_ntz, optimal_price double, expected_demand double",
+    )
+    events = spark.createDataFrame(
+        [(1, D(2025, 5, 1), 20.0, 60), (2, D(2025, 5, 1), 20.0, 60), (3, D(2025, 5, 1), 20.0, None)],
+        "event_id long, event_date timestamp_ntz, price_value double, attendance long",
+    )
+    rows = [tuple(r) for r in quotes.acceptance_curve(priced, events).collect()]
+    assert rows == [("Very Low", 2, 11.0, 20.0, 70.0, 60.0, 0.5)]
+
+
+def test_category_demand_follows_its_elasticity(spark):
+    rows = [("A", float(p), round(10_000 / p)) for p in range(1, 15)] + [("B", 5.0, 7)] * 12 + [("few", 5.0, 7)]
+    events = spark.createDataFrame(rows, "category string, price_value double, attendance long")
+    found = {(r["category"], r["price"]): r for r in stats.category_demand_curves(events, [10, 20, 10]).collect()}
+    assert sorted(found) == [("A", 10.0), ("A", 20.0), ("B", 10.0), ("B", 20.0)]
+    a, b = found["A", 10.0], found["A", 20.0]
+    assert b["demand"] / a["demand"] == pytest.approx(2 ** a["elasticity"])
+    assert a["demand"] == pytest.approx(1000, rel=0.01) and found["B", 20.0]["revenue"] == pytest.approx(140)

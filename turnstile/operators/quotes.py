@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions import formats as fmt
 from turnstile.functions import pricing as pr
+from turnstile.functions.labels import price_band
 
 CURVE_POINTS = 100
 
@@ -33,6 +34,23 @@ def normalise_quotes(requests: DataFrame) -> DataFrame:
     )
 
 
+def acceptance_curve(priced: DataFrame, events: DataFrame) -> DataFrame:
+    """How recommended prices fared: per price band of ``priced`` quotes, the demand they
+    expected against the attendance that the quoted events later drew."""
+    quotes = priced.select("event_id", "requested_at", "optimal_price", "expected_demand")
+    drawn = events.where("attendance is not null").select("event_id", "event_date", "price_value", "attendance")
+    later = quotes.join(drawn, "event_id").where("event_date > requested_at")
+    later = later.withColumn("price_band", price_band(F.col("optimal_price"))).where("price_band is not null")
+    return later.groupBy("price_band").agg(
+        F.count("*").alias("quotes"),
+        F.avg("optimal_price").alias("optimal_price"),
+        F.avg("price_value").alias("charged_price"),
+        F.avg("expected_demand").alias("expected_demand"),
+        F.avg("attendance").alias("attendance"),
+        F.avg((F.col("attendance") >= F.col("expected_demand")).cast("double")).alias("acceptance_rate"),
+    )
+
+
 def quote_price(base: Column, objective: Column, lower=pr.DEFAULT_LOWER, upper=pr.DEFAULT_UPPER) -> Column:
     """Recommended price of a normalised request from ``base`` with ``objective``."""
     return pr.optimize_price(

@@ -202,6 +202,24 @@ def category_price_elasticity(events: DataFrame, group_col: str = "category") ->
     return per.withColumn("class", elasticity_class(F.col("elasticity")))
 
 
+def category_demand_curves(events: DataFrame, prices: Sequence[float]) -> DataFrame:
+    """Demand and revenue that each category's past events suggest at the given prices.
+
+    A category's demand line is fitted to the logarithms of price and attendance; with equal
+    prices throughout it is flat. Categories with too few pairs are left out.
+    """
+    price, demand = F.col("price_value"), F.col("attendance")
+    ok = price.isNotNull() & demand.isNotNull() & (price > 0) & (demand > 0)
+    lp, lq = F.when(ok, F.log(price.cast("double"))), F.when(ok, F.log(demand.cast("double")))
+    elasticity, _ = elasticity_agg(price, demand, None)
+    lines = events.groupBy("category").agg(elasticity.alias("elasticity"), F.avg(lp).alias("_p"), F.avg(lq).alias("_q"))
+    given = F.array_distinct(F.array(*[F.lit(float(p)) for p in prices]))
+    rows = lines.where("elasticity is not null").withColumn("price", F.explode(given))
+    # The fitted line passes through both means.
+    rows = rows.withColumn("demand", F.exp(F.col("_q") + F.col("elasticity") * (F.log("price") - F.col("_p"))))
+    return rows.select("category", "price", "elasticity", "demand", (F.col("price") * F.col("demand")).alias("revenue"))
+
+
 def correlation_agg(x: Column, y: Column) -> tuple[Column, Column]:
     """(Pearson correlation, pairs) over rows where both are non-null; null with fewer
     than two pairs or a constant column."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,6 +213,13 @@ def category_price_elasticity(spark: SparkSession, tables: str) -> DataFrame:
     return stats.category_price_elasticity(_events(spark, tables))
 
 
+def category_demand_curves(
+    spark: SparkSession, tables: str, prices: Sequence[float] = tuple(range(5, 201, 5))
+) -> DataFrame:
+    """What an event of each category would draw and earn at the same given prices."""
+    return stats.category_demand_curves(_events(spark, tables), prices)
+
+
 def impute_median(spark: SparkSession, tables: str) -> DataFrame:
     """Attendance with nulls filled by the exact median."""
     return feat.impute_median(_events(spark, tables).select("event_id", "attendance"), "attendance")

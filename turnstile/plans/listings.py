@@ -17,7 +17,7 @@ from turnstile.session import materialize, output_dir, run_dir
 from turnstile.sources import pages as pg
 from turnstile.sources.csv_files import read_csv_table, write_csv
 from turnstile.sources.reports import read_dated, store, write_dated
-from turnstile.sources.tables import read_table
+from turnstile.sources.tables import SCHEMAS, read_table
 
 AS_OF = "2025-07-01"
 
@@ -123,6 +123,17 @@ def process_listings(spark: SparkSession, tables: str, as_of: str = AS_OF, snaps
     return current.select(*ls.PROCESSED_COLUMNS)
 
 
+def process_landed_csv(spark: SparkSession, tickets: str, groups: str, as_of: str = AS_OF) -> DataFrame:
+    """Write the processed events table from the CSV files landed under two paths, one per
+    site; a site without files counts as empty."""
+    cards = [
+        read_csv_table(spark, path, SCHEMAS[name], optional=True)
+        for path, name in ((tickets, "ticket_cards"), (groups, "group_cards"))
+    ]
+    stored = store(ls.process_listings(*cards, as_of), f"{output_dir(spark)}/processed_events")
+    return stored.select(*ls.PROCESSED_COLUMNS)
+
+
 def as_date_text(value: str) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 

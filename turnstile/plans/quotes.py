@@ -193,6 +193,11 @@ def optimize_price(
     return df.select("request_id", q.quote_price(F.col("list_price"), F.col("objective"), lower, upper).alias("optimized_price"))
 
 
+def quote_acceptance_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Recommended prices checked against the attendance of the quoted events."""
+    return q.acceptance_curve(q.priced_quotes(_normalised(spark, tables)), read_table(spark, tables, "attended_events"))
+
+
 def elasticity_class(spark: SparkSession, tables: str) -> DataFrame:
     """Elastic / inelastic / unit elastic class of each request's elasticity."""
     df = _normalised(spark, tables)

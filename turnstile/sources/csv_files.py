@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 from turnstile.sources.tables import path_exists
 
 #: Cell texts read as missing values.
-MISSING_TOKENS = ("", "N/A", "NA", "n/a", "NaN", "nan", "None", "null", "NULL", "#N/A", "-NaN", "-nan", "<NA>")
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 # What the reader gives for a quoted empty cell, which would else read as a null.
 _QUOTED_EMPTY = "\0"
