@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import parse_price
 from turnstile.operators import quotes, stats, strategies, trends
@@ -27,7 +28,7 @@ def _strategies(spark):
         "strategy string, strategy_type string, objective string, early_discount double, late_premium double, "
         "low_demand_discount double, high_demand_premium double, display_order int"
     )
-    return strategies.load_catalogue(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, schema)
 
 
 def test_four_event_totals(spark):
@@ -58,6 +59,20 @@ def test_four_event_totals(spark):
     assert best["best_profit_strategy"] == "Demand Based"
 
 
+def test_catalogue_of_any_length_is_priced_without_a_join(spark):
+    events = spark.createDataFrame([(1, 10.0, D(2025, 12, 1), 50)], "event_id bigint, price_value double, event_date timestamp_ntz, attendance bigint")
+    discounts = spark.range(1500).select(
+        F.concat(F.lit("s"), "id").alias("strategy"), F.lit("time_based").alias("strategy_type"),
+        F.lit(None).cast("string").alias("objective"), (F.col("id") / 1500).alias("early_discount"),
+        *[F.lit(None).cast("double").alias(c) for c in ("late_premium", "low_demand_discount", "high_demand_premium")],
+    )
+    results = strategies.apply_strategies(events, discounts)
+    assert "Join" not in results._jdf.queryExecution().optimizedPlan().toString()
+    prices = {r["strategy"]: r["optimized_price"] for r in results.collect()}
+    assert len(prices) == 1500
+    assert prices["s750"] == pytest.approx(5.0)
+
+
 def test_outcomes_with_zero_and_missing_price(spark):
     events = spark.createDataFrame(
         [(1, 0.0, D(2025, 8, 1), 120), (2, None, D(2025, 8, 1), 80)],

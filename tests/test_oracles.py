@@ -84,6 +84,11 @@ CASES_3 = [
     ("trends_report", trends.trends_report, trends.TRENDS_REPORT_SQL),
     ("stream_quote_pricing", streams.stream_quote_pricing, quotes.STREAM_QUOTE_PRICING_SQL),
     ("stream_trend_scores", streams.stream_trend_scores, trends.TREND_SCORE_SQL),
+    ("score_quotes", quotes.score_quotes, quotes.SCORE_QUOTES_SQL),
+    ("stream_demand_repricing", streams.stream_demand_repricing, quotes.DEMAND_REPRICING_SQL),
+    ("listing_price_history", listings.listing_price_history, listings.LISTING_PRICE_HISTORY_SQL),
+    ("competitor_prices", listings.competitor_prices, listings.COMPETITOR_PRICES_SQL),
+    ("crawl_quality_report", listings.crawl_quality_report, listings.CRAWL_QUALITY_SQL),
     ("keyword_interest_trend", trends.keyword_interest_trend, trends.KEYWORD_INTEREST_TREND_SQL),
 ]
 

@@ -42,6 +42,14 @@ def parse_price(price: Column, thousands: bool = False) -> Column:
     return F.when(text.isin(*ZERO_PRICE_TEXTS), F.lit(0.0)).otherwise(number)
 
 
+def listed_price(price: Column) -> Column:
+    """Price that a card really lists: as ``parse_price``, but commas inside the number are
+    dropped (``$1,200.00`` is 1200) and a card that names no price has none (null)."""
+    run = F.replace(F.regexp_extract(price, r"\$([0-9.][0-9.,]*)", 1), F.lit(","), F.lit(""))
+    number = F.when(run != "", run).try_cast("double")
+    return F.when(price == "Free", F.lit(0.0)).when(price != "Price not specified", number)
+
+
 def parse_event_date(date: Column) -> Column:
     """Event timestamp (no zone) of a card's date text, or null when it cannot be read.
 

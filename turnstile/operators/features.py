@@ -20,6 +20,9 @@ DEMAND_FEATURES = ("price_value", "days_until_event", "month", "day_of_week", "i
 #: Price model inputs, in model order; label ``price_value``.
 PRICE_FEATURES = ("days_until_event", "month", "day_of_week", "is_weekend", "attendance", "trend_score")
 
+#: Price model inputs for events whose attendance is still to come.
+UPCOMING_PRICE_FEATURES = ("days_until_event", "month", "day_of_week", "is_weekend", "predicted_demand", "trend_score")
+
 
 def calendar_features(events: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF, date_col: str = "event_date") -> DataFrame:
     """Add ``day_name``, ``is_weekend`` and ``days_until_event`` (calendar days from the

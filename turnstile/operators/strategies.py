@@ -1,10 +1,9 @@
 """Pricing strategies: price every event under every catalogued strategy and compare.
 
-The strategy catalogue is configuration (a handful of rows). It is read once, checked
-against a size bound and compiled into one column expression per strategy, so pricing
-N events under S strategies is a single projection and ``inline`` with no join and no
-shuffle. Table-wide inputs (the mean demand, the price bounds, the baseline totals) are
-scalar subqueries: computed once and inlined as values.
+The strategy catalogue is configuration (a handful of rows, of any number). It is a scalar
+subquery returning an array that every event row flattens, so pricing N events under S
+strategies needs no join and no shuffle. Table-wide inputs (the mean demand, the price
+bounds, the baseline totals) are scalar subqueries too: computed once and inlined as values.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 from turnstile.functions import calendar as cal
 from turnstile.functions import pricing as pr
 
-#: Largest catalogue compiled into expressions; a larger one is not configuration.
-MAX_STRATEGIES = 1_000
-
 #: Parameter defaults of the strategy types.
 TYPE_DEFAULTS = {
     "early_discount": 0.2,
@@ -56,44 +52,16 @@ RESULT_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class Strategy:
-    name: str
-    type: str
-    objective: str | None = None
-    early_discount: float | None = None
-    late_premium: float | None = None
-    low_demand_discount: float | None = None
-    high_demand_premium: float | None = None
-    display_order: int = 0
-
-    def param(self, name: str) -> float:
-        value = getattr(self, name)
-        return TYPE_DEFAULTS[name] if value is None else value
-
-
-def load_catalogue(strategies: DataFrame, types: Sequence[str] | None = None) -> list[Strategy]:
-    """The catalogue rows as ``Strategy`` objects in display order (optionally only some
-    types). Raises if the catalogue exceeds ``MAX_STRATEGIES`` rows."""
-    df = strategies
-    if types is not None:
-        df = df.where(F.col("strategy_type").isin(list(types)))
-    rows = df.orderBy("display_order", "strategy").limit(MAX_STRATEGIES + 1).collect()
-    if len(rows) > MAX_STRATEGIES:
-        raise ValueError(f"strategy catalogue has more than {MAX_STRATEGIES} rows")
-    return [
-        Strategy(
-            name=r["strategy"],
-            type=r["strategy_type"],
-            objective=r["objective"],
-            early_discount=r["early_discount"],
-            late_premium=r["late_premium"],
-            low_demand_discount=r["low_demand_discount"],
-            high_demand_premium=r["high_demand_premium"],
-            display_order=r["display_order"],
-        )
-        for r in rows
-    ]
+def catalogue_array(strategies: DataFrame) -> Column:
+    """Scalar subquery: the catalogue as one array, with a struct per strategy that holds
+    its name, type, objective and parameters (defaults filled in)."""
+    row = F.struct(
+        F.col("strategy"),
+        F.col("strategy_type").alias("_type"),
+        F.coalesce("objective", F.lit(pr.DEFAULT_OBJECTIVE)).alias("_objective"),
+        *[F.coalesce(name, F.lit(default)).alias(f"_{name}") for name, default in TYPE_DEFAULTS.items()],
+    )
+    return strategies.select(F.collect_list(row)).scalar()
 
 
 @dataclass(frozen=True)
@@ -113,30 +81,28 @@ class PricingContext:
     weekend: Column | None = None
 
 
-def strategy_price(s: Strategy, ctx: PricingContext) -> Column:
-    """Price under one strategy, from ``p0`` (original price), ``q0`` (demand) and ``days``."""
-    p0, q0, days = F.col("p0"), F.col("q0"), F.col("days")
-    if s.type == "time_based":
-        return (
-            F.when(days > pr.FAR_DAYS, p0 * (F.lit(1.0) - F.lit(s.param("early_discount"))))
-            .when(days < pr.NEAR_DAYS, p0 * (F.lit(1.0) + F.lit(s.param("late_premium"))))
-            .otherwise(p0)
-        )
-    if s.type == "demand_based":
-        m = ctx.mean_demand
-        return (
-            F.when(q0 < F.lit(LOW_DEMAND_RATIO) * m, p0 * (F.lit(1.0) - F.lit(s.param("low_demand_discount"))))
-            .when(q0 > F.lit(HIGH_DEMAND_RATIO) * m, p0 * (F.lit(1.0) + F.lit(s.param("high_demand_premium"))))
-            .otherwise(p0)
-        )
-    if s.type == "optimize" and ctx.base_price is not None:
-        objective = F.lit(s.objective if s.objective is not None else pr.DEFAULT_OBJECTIVE)
+def strategy_price(ctx: PricingContext) -> Column:
+    """Price of a row under the strategy it carries, from ``p0`` (original price), ``q0``
+    (demand), ``days`` and the strategy's columns."""
+    p0, q0, days, kind = F.col("p0"), F.col("q0"), F.col("days"), F.col("_type")
+    time_based = (
+        F.when(days > pr.FAR_DAYS, p0 * (F.lit(1.0) - F.col("_early_discount")))
+        .when(days < pr.NEAR_DAYS, p0 * (F.lit(1.0) + F.col("_late_premium")))
+        .otherwise(p0)
+    )
+    demand_based = (
+        F.when(q0 < F.lit(LOW_DEMAND_RATIO) * ctx.mean_demand, p0 * (F.lit(1.0) - F.col("_low_demand_discount")))
+        .when(q0 > F.lit(HIGH_DEMAND_RATIO) * ctx.mean_demand, p0 * (F.lit(1.0) + F.col("_high_demand_premium")))
+        .otherwise(p0)
+    )
+    price = F.when(kind == "time_based", time_based).when(kind == "demand_based", demand_based)
+    if ctx.base_price is not None:
         optimised = pr.optimize_price(
-            ctx.base_price, ctx.elasticity, objective, ctx.days, ctx.weekend, ctx.lower, ctx.upper
+            ctx.base_price, ctx.elasticity, F.col("_objective"), ctx.days, ctx.weekend, ctx.lower, ctx.upper
         )
-        return F.coalesce(optimised, p0)
+        price = price.when(kind == "optimize", F.coalesce(optimised, p0))
     # fixed, optimize without a price model, and unknown types keep the original price
-    return p0
+    return price.otherwise(p0)
 
 
 def event_inputs(
@@ -163,16 +129,11 @@ def mean_demand(inputs: DataFrame) -> Column:
     return inputs.select(F.avg("q0")).scalar()
 
 
-def price_by_strategies(inputs: DataFrame, catalogue: Sequence[Strategy], ctx: PricingContext, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and strategy: ``strategy`` and ``price`` plus ``keep`` columns.
-
-    The strategies become an array of ``struct(strategy, price)`` per row, flattened by
-    ``inline``: a cross product with the catalogue that needs no join or shuffle.
-    """
-    options = F.array(
-        *[F.struct(F.lit(s.name).alias("strategy"), strategy_price(s, ctx).cast("double").alias("price")) for s in catalogue]
-    ).cast("array<struct<strategy:string,price:double>>")
-    return inputs.select(*keep, "p0", "q0", "days", F.inline(options))
+def price_by_strategies(inputs: DataFrame, catalogue: DataFrame, ctx: PricingContext, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and catalogue row: ``strategy`` and ``price`` plus ``keep``
+    columns. The catalogue's array is flattened per row, without a join or shuffle."""
+    options = inputs.select(*keep, "p0", "q0", "days", F.inline(catalogue_array(catalogue)))
+    return options.select(*keep, "p0", "q0", "days", "strategy", strategy_price(ctx).cast("double").alias("price"))
 
 
 def outcomes(priced: DataFrame, elasticity: Column) -> DataFrame:
@@ -203,7 +164,7 @@ def outcomes(priced: DataFrame, elasticity: Column) -> DataFrame:
 
 def apply_strategies(
     events: DataFrame,
-    catalogue: Sequence[Strategy],
+    catalogue: DataFrame,
     elasticity: Column | float = pr.DEFAULT_ELASTICITY,
     as_of: str | dt.date = "2025-07-01",
     base_price: Column | None = None,
@@ -237,7 +198,7 @@ def apply_strategies(
 
 def strategy_prices(
     events: DataFrame,
-    catalogue: Sequence[Strategy],
+    catalogue: DataFrame,
     as_of: str | dt.date = "2025-07-01",
     elasticity: float = pr.DEFAULT_ELASTICITY,
     base_price: Column | None = None,

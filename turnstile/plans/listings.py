@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.calendar import as_date
 from turnstile.functions.parsing import parse_event_date as parse_date
 from turnstile.functions.parsing import parse_price as parse_money
+from turnstile.operators import crawls
 from turnstile.operators import listings as ls
 from turnstile.operators.quantiles import exact_quantiles
 from turnstile.session import materialize, output_dir, run_dir
@@ -28,18 +29,16 @@ SELECT url, price,
 FROM ticket_cards
 """
 
-PARSE_EVENT_DATE_SQL = r"""
-WITH c AS (SELECT url, date FROM ticket_cards UNION ALL SELECT url, date FROM group_cards),
-b AS (SELECT url, date,
-             regexp_replace(regexp_replace(date, '^\s+|\s+$', '', 'g'), '^(?i)(mon|tue|wed|thu|fri|sat|sun),\s*', '')
-               AS body
-      FROM c)
-SELECT url, date,
-       CASE WHEN date IS NULL OR date = 'Date not specified' THEN NULL
-            ELSE coalesce(try_strptime(body, '%b %-d, %Y %-I:%M %p'), try_strptime(body, '%b %-d, %Y'),
-                          try_strptime(body, '%B %-d, %Y'), try_strptime(body, '%Y-%-m-%-d'),
-                          try_strptime(body, '%-m/%-d/%Y'), try_strptime(body, '%Y-%m-%dT%H:%M:%S')) END AS event_date
-FROM b
+#: Event date of a card, from its column ``date``.
+_EVENT_DATE = r"""
+CASE WHEN date <> 'Date not specified' THEN try_strptime(
+  regexp_replace(regexp_replace(date, '^\s+|\s+$', '', 'g'), '^(?i)(mon|tue|wed|thu|fri|sat|sun),\s*', ''),
+  ['%b %-d, %Y %-I:%M %p', '%b %-d, %Y', '%B %-d, %Y', '%Y-%-m-%-d', '%-m/%-d/%Y', '%Y-%m-%dT%H:%M:%S']) END
+"""
+
+PARSE_EVENT_DATE_SQL = f"""
+SELECT url, date, {_EVENT_DATE} AS event_date
+FROM (SELECT url, date FROM ticket_cards UNION ALL SELECT url, date FROM group_cards)
 """
 
 SOURCE_PRICE_PROFILE_SQL = r"""
@@ -63,6 +62,52 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, title) AS rn FROM {table}) WHERE rn = 1
 """
 
+#: Ticketing cards with the price that they list.
+LISTED_PRICES_SQL = r"""
+SELECT *, CASE WHEN price = 'Free' THEN 0e0 WHEN price <> 'Price not specified'
+          THEN TRY_CAST(nullif(replace(regexp_extract(price, '\$([0-9.][0-9.,]*)', 1), ',', ''), '') AS DOUBLE) END AS listed
+FROM ticket_cards
+"""
+
+LISTING_PRICE_HISTORY_SQL = f"""
+WITH c AS (SELECT url, crawled_at, min(listed) AS p FROM ({LISTED_PRICES_SQL}) WHERE listed IS NOT NULL GROUP BY ALL),
+f AS (SELECT *, lag(p) OVER (PARTITION BY url ORDER BY crawled_at) IS DISTINCT FROM p AS changed FROM c),
+n AS (SELECT *, sum(changed::INT) OVER (PARTITION BY url ORDER BY crawled_at) AS period FROM f),
+r AS (SELECT url, min(crawled_at) AS valid_from, min(p) AS price_value, count(*) AS sightings FROM n GROUP BY url, period)
+SELECT url, valid_from, lead(valid_from) OVER w AS valid_to, price_value, lag(price_value) OVER w AS previous_price, sightings
+FROM r WINDOW w AS (PARTITION BY url ORDER BY valid_from)
+"""
+
+COMPETITOR_PRICES_SQL = f"""
+WITH c AS (SELECT *, {_EVENT_DATE} AS dated FROM ({LISTED_PRICES_SQL})),
+u AS (SELECT url, first(dated ORDER BY crawled_at DESC, dated) FILTER (WHERE dated IS NOT NULL) AS event_date,
+             first(listed ORDER BY crawled_at DESC, listed) FILTER (WHERE listed IS NOT NULL) AS price_value
+      FROM c GROUP BY url),
+d AS (SELECT DISTINCT search_location, search_category, url, event_date, price_value
+      FROM ticket_cards JOIN u USING (url) WHERE event_date IS NOT NULL)
+SELECT a.*, count(b.url) AS competitors, avg(b.price_value) AS competitor_price
+FROM d a LEFT JOIN d b ON a.search_location = b.search_location AND a.search_category IS NOT DISTINCT FROM b.search_category
+  AND a.url <> b.url AND b.price_value IS NOT NULL AND abs(CAST(a.event_date AS DATE) - CAST(b.event_date AS DATE)) <= 7
+GROUP BY ALL
+"""
+
+CRAWL_QUALITY_SQL = f"""
+WITH t AS (SELECT 'Eventbrite' AS source, CAST(crawled_at AS DATE) AS crawl_date, count(*) AS cards, count(DISTINCT url) AS events,
+                  count(*) - count(DISTINCT c) AS repeated, count(*) - count(title) AS untitled,
+                  count(*) - count({_EVENT_DATE}) AS undated, count(*) - count(listed) AS unpriced
+           FROM ({LISTED_PRICES_SQL}) c GROUP BY ALL
+           UNION ALL
+           SELECT 'Meetup', CAST(crawled_at AS DATE), count(*), count(DISTINCT url), count(*) - count(DISTINCT c),
+                  count(*) - count(title), count(*) - count({_EVENT_DATE}), NULL
+           FROM group_cards c GROUP BY ALL),
+d AS (SELECT source, CAST(unnest(generate_series(min(crawl_date), max(crawl_date), INTERVAL 1 DAY)) AS DATE) AS crawl_date
+      FROM t GROUP BY source)
+SELECT source, crawl_date, coalesce(cards, 0) AS cards, coalesce(events, 0) AS events, coalesce(repeated, 0) AS repeated,
+       coalesce(untitled, 0) AS untitled, coalesce(undated, 0) AS undated,
+       CASE WHEN source = 'Eventbrite' THEN coalesce(unpriced, 0) END AS unpriced
+FROM d LEFT JOIN t USING (source, crawl_date)
+"""
+
 LAND_ENRICHED_LISTINGS_SQL = f"""
 SELECT 'Eventbrite' AS source, c.crawled_at, c.url, d.title, c.date, c.price, CAST(NULL AS VARCHAR) AS group_name,
        d.organizer, d.tickets, d.description, d.location, d.date_time, CAST(NULL AS VARCHAR) AS attendees
@@ -281,3 +326,19 @@ def source_price_profile(spark: SparkSession, tables: str, as_of: str = AS_OF) -
             "median_price",
         )
     )
+
+
+def listing_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """How each ticketed event's listed price changed over the crawls."""
+    return crawls.price_history(read_table(spark, tables, "ticket_cards"))
+
+
+def competitor_prices(spark: SparkSession, tables: str, days: int = 7) -> DataFrame:
+    """Mean price of the events that the same search shows around the same date."""
+    return crawls.competitor_prices(read_table(spark, tables, "ticket_cards"), days)
+
+
+def crawl_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily health of both sites' crawls, to notice outages and changed pages."""
+    tickets = crawls.crawl_quality(read_table(spark, tables, "ticket_cards"), ls.TICKET_SOURCE)
+    return tickets.unionByName(crawls.crawl_quality(read_table(spark, tables, "group_cards"), ls.GROUP_SOURCE))

@@ -4,11 +4,12 @@ end-to-end scenario simulation built on them."""
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions import calendar as cal
 from turnstile.functions import pricing as pr
+from turnstile.operators import crawls
 from turnstile.operators import features as feat
 from turnstile.operators import models as md
 from turnstile.operators import quotes as q
@@ -46,6 +47,18 @@ def price_table(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFra
     return _model_rows(df, feat.PRICE_FEATURES, "price_value")
 
 
+def demand_sources(as_of: str) -> dict[str, Column]:
+    """The demand model's inputs, computed from the columns of an event."""
+    return {"price_value": F.coalesce(F.col("price_value"), F.lit(0.0)), **feat.model_calendar(F.col("event_date"), as_of)}
+
+
+def upcoming_price_table(spark: SparkSession, tables: str, demand: md.FittedModel) -> DataFrame:
+    """The price table with the demand that ``demand`` predicts in place of the attendance."""
+    events = read_table(spark, tables, "attended_events")
+    df = sc.split_flag(feat.pricing_features(events, _scores(spark, tables), attendance_fill=0.0))
+    return _model_rows(demand.predict(df, "predicted_demand", demand_sources(AS_OF)), feat.UPCOMING_PRICE_FEATURES, "price_value")
+
+
 def _model_rows(df: DataFrame, features, label: str) -> DataFrame:
     """The columns that fits and metrics read, stored once; titles and texts stay behind."""
     columns = dict.fromkeys(["event_id", *features, label, "is_test"])
@@ -153,11 +166,13 @@ def train_demand(spark: SparkSession, tables: str) -> tuple[md.FittedModel, Data
     return _select(df, feat.DEMAND_FEATURES, "attendance", DEMAND_CANDIDATES)
 
 
-def train_price(spark: SparkSession, tables: str) -> tuple[md.FittedModel, DataFrame]:
+def train_price(spark: SparkSession, tables: str, demand: md.FittedModel | None = None) -> tuple[md.FittedModel, DataFrame]:
     """Best price model, carrying the price bounds, the elasticity (fallback -1) and
-    the attendance median used to fill missing attendance."""
-    df = price_table(spark, tables)
-    model, board = _select(df, feat.PRICE_FEATURES, "price_value", PRICE_CANDIDATES)
+    the attendance median used to fill missing attendance. With a ``demand`` model it
+    learns from predicted demand instead of attendance."""
+    df = price_table(spark, tables) if demand is None else upcoming_price_table(spark, tables, demand)
+    features = feat.PRICE_FEATURES if demand is None else feat.UPCOMING_PRICE_FEATURES
+    model, board = _select(df, features, "price_value", PRICE_CANDIDATES)
     events = read_table(spark, tables, "attended_events")
     bounds = stats.price_bounds(events).first()
     elasticity = stats.price_elasticity(events, fallback=-1.0).first()["elasticity"]
@@ -187,12 +202,23 @@ def train_price_model(spark: SparkSession, tables: str) -> DataFrame:
     return store(board, f"{path}_leaderboard")
 
 
+def train_upcoming_price_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the price candidates on predicted demand and save the winner."""
+    model, board = train_price(spark, tables, saved_model(spark, tables, "demand"))
+    path = model_dir(spark, tables, "upcoming_price")
+    model.save(spark, path)
+    return store(board, f"{path}_leaderboard")
+
+
+TRAINERS = {"demand": train_demand_model, "price": train_price_model, "upcoming_price": train_upcoming_price_model}
+
+
 def saved_model(spark: SparkSession, tables: str, name: str) -> md.FittedModel:
     """The stored model of a table folder, training and storing it first if absent. A
     model that exists but cannot be read stops the job."""
     path = model_dir(spark, tables, name)
     if not path_exists(spark, f"{path}/meta/_SUCCESS"):
-        (train_demand_model if name == "demand" else train_price_model)(spark, tables)
+        TRAINERS[name](spark, tables)
     return md.FittedModel.load(spark, path)
 
 
@@ -308,18 +334,13 @@ def simulate_strategies(spark: SparkSession, tables: str, n: int = 5, as_of: str
     # Score the scenarios in place: the demand model reads its own calendar features
     # (elapsed days, missing price as 0); the price model reads the scenario's calendar
     # columns and fills missing attendance with the training median.
-    date = F.col("event_date")
-    demand_sources = {
-        "price_value": F.coalesce(F.col("price_value"), F.lit(0.0)),
-        **feat.model_calendar(date, as_of),
-    }
     fill = price.extras.get("attendance_median")
     price_sources = {"attendance": F.coalesce(F.col("attendance"), F.lit(fill).cast("double"))}
-    scored = price.predict(demand.predict(scenarios, "predicted_demand", demand_sources), "base_price", price_sources)
+    scored = price.predict(demand.predict(scenarios, "predicted_demand", demand_sources(as_of)), "base_price", price_sources)
     scored = store(scored, f"{root}/scenarios")
 
     elasticity = price.extras.get("elasticity")
-    catalogue = st.load_catalogue(read_table(spark, tables, "pricing_strategies"))
+    catalogue = read_table(spark, tables, "pricing_strategies")
     results = st.apply_strategies(
         scored,
         catalogue,
@@ -337,6 +358,38 @@ def simulate_strategies(spark: SparkSession, tables: str, n: int = 5, as_of: str
     return stored
 
 
+def price_upcoming_events(
+    spark: SparkSession,
+    tables: str,
+    as_of: str = "2026-07-01",
+    objective: str = "revenue",
+    min_price: float | None = None,
+    max_price: float | None = None,
+) -> DataFrame:
+    """Price list of the ticketing site's events from ``as_of`` on, replacing the last list.
+
+    Each event's newest listing is scored with the stored demand model, then with the price
+    model that reads predicted demand. Limits default to the bounds saved with the model.
+    """
+    demand, price = saved_model(spark, tables, "demand"), saved_model(spark, tables, "upcoming_price")
+    listed = crawls.latest_listing(read_table(spark, tables, "ticket_cards"))
+    coming = listed.where(F.col("event_date") >= F.lit(as_of).cast("timestamp_ntz")).withColumn("price_value", F.col("listed_price"))
+    rows = feat.demand_features(coming, _scores(spark, tables, as_of), as_of)
+    scored = price.predict(demand.predict(rows, "predicted_demand"), "base_price")
+    recommended = pr.optimize_price(
+        F.col("base_price"),
+        F.lit(price.extras["elasticity"]),
+        F.lit(objective),
+        cal.calendar_days_until(F.col("event_date"), cal.as_timestamp(as_of)),
+        F.col("is_weekend"),
+        price.extras["lower"] if min_price is None else min_price,
+        price.extras["upper"] if max_price is None else max_price,
+    )
+    columns = ("url", "title", "event_date", "listed_price", "predicted_demand", "base_price")
+    prices = scored.select(*columns, recommended.alias("recommended_price"))
+    return store(prices, f"{output_dir(spark)}/upcoming_prices/{folder_key(tables)}")
+
+
 def model_quote_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Quote answers whose base price comes from the stored price model, as the quote
     form gives when a model is loaded.

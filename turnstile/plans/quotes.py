@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import pricing as pr
 from turnstile.functions.labels import elasticity_class as klass
 from turnstile.operators import quotes as q
+from turnstile.operators import sales
 from turnstile.session import output_dir
 from turnstile.sources.reports import store
 from turnstile.sources.tables import read_table
@@ -141,6 +142,35 @@ SELECT request_id, requested_at, optimal_price,
 FROM ({_PRICED_QUOTES}) p
 """
 
+#: Tickets, revenue and latest price of every request with usable sales reports.
+REQUEST_SALES_SQL = """
+SELECT request_id, CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold, sum(accepted_price * tickets_sold) AS revenue,
+       arg_max(accepted_price, sale_date) AS current_price
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id, sale_date ORDER BY reported_at DESC,
+                                   tickets_sold DESC NULLS LAST, accepted_price DESC NULLS LAST) AS place
+      FROM quote_outcomes)
+WHERE place = 1 AND tickets_sold IS NOT NULL AND accepted_price IS NOT NULL GROUP BY request_id
+"""
+
+SCORE_QUOTES_SQL = f"""
+WITH s AS (SELECT *, revenue / nullif(tickets_sold, 0) AS charged_price FROM ({REQUEST_SALES_SQL})),
+e AS (SELECT p.request_id, p.optimal_price, s.charged_price, s.tickets_sold, s.revenue,
+             CASE WHEN s.charged_price > 0 THEN attendance * pow(s.charged_price / list_price, elasticity) END AS expected_tickets,
+             optimal_price * (attendance * pow(optimal_price / list_price, elasticity)) AS projected_revenue
+      FROM ({_PRICED_QUOTES}) p JOIN s USING (request_id))
+SELECT request_id, optimal_price, charged_price, charged_price / nullif(optimal_price, 0) AS price_ratio, expected_tickets,
+       tickets_sold, tickets_sold / nullif(expected_tickets, 0) AS demand_ratio, projected_revenue, revenue,
+       revenue / nullif(projected_revenue, 0) AS revenue_ratio
+FROM e
+"""
+
+DEMAND_REPRICING_SQL = f"""
+WITH s AS ({REQUEST_SALES_SQL}), m AS (SELECT avg(tickets_sold) AS m FROM s)
+SELECT request_id, tickets_sold, current_price,
+       current_price * CASE WHEN tickets_sold < 7e-1 * m THEN 85e-2 WHEN tickets_sold > 13e-1 * m THEN 115e-2 ELSE 1e0 END AS new_price
+FROM s, m
+"""
+
 FORMAT_QUOTES_SQL = f"""
 WITH p AS ({_PRICED_QUOTES}),
 t AS (SELECT p.request_id,
@@ -198,6 +228,11 @@ def quote_acceptance_curve(spark: SparkSession, tables: str) -> DataFrame:
     return q.acceptance_curve(q.priced_quotes(_normalised(spark, tables)), read_table(spark, tables, "attended_events"))
 
 
+def score_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    """Recommended prices scored against what organisers charged and sold."""
+    return sales.score_quotes(q.priced_quotes(_normalised(spark, tables)), read_table(spark, tables, "quote_outcomes"))
+
+
 def elasticity_class(spark: SparkSession, tables: str) -> DataFrame:
     """Elastic / inelastic / unit elastic class of each request's elasticity."""
     df = _normalised(spark, tables)

@@ -12,7 +12,7 @@ from turnstile.operators import scenarios as sc
 from turnstile.operators import stats
 from turnstile.operators import strategies as st
 from turnstile.plans.events import EXPAND_SCENARIOS_SQL
-from turnstile.session import output_dir, run_dir
+from turnstile.session import materialize, run_dir
 from turnstile.sources.reports import store, write_report_json, write_table
 from turnstile.sources.results import load_results as load_stored
 from turnstile.sources.tables import read_table
@@ -198,8 +198,10 @@ GROUP BY q.strategy, q.measure, q1, median, q3
 """
 
 
-def _catalogue(spark: SparkSession, tables: str, types: Sequence[str] | None = None) -> list[st.Strategy]:
-    return st.load_catalogue(read_table(spark, tables, "pricing_strategies"), types)
+def _catalogue(spark: SparkSession, tables: str, kind: str | None = None) -> DataFrame:
+    """The strategy catalogue, or its strategies of one type."""
+    catalogue = read_table(spark, tables, "pricing_strategies")
+    return catalogue if kind is None else catalogue.where(F.col("strategy_type") == kind)
 
 
 def _events(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,12 +219,12 @@ def apply_strategies(spark: SparkSession, tables: str) -> DataFrame:
 
 def strategy_time_based(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """Price of each event under each time-based strategy."""
-    return st.strategy_prices(_events(spark, tables), _catalogue(spark, tables, ["time_based"]), as_of)
+    return st.strategy_prices(_events(spark, tables), _catalogue(spark, tables, "time_based"), as_of)
 
 
 def strategy_demand_based(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """Price of each event under each demand-based strategy."""
-    return st.strategy_prices(_events(spark, tables), _catalogue(spark, tables, ["demand_based"]), as_of)
+    return st.strategy_prices(_events(spark, tables), _catalogue(spark, tables, "demand_based"), as_of)
 
 
 def strategy_optimize(spark: SparkSession, tables: str, as_of: str = AS_OF, elasticity: float = pr.DEFAULT_ELASTICITY) -> DataFrame:
@@ -231,7 +233,7 @@ def strategy_optimize(spark: SparkSession, tables: str, as_of: str = AS_OF, elas
     bounds = stats.price_bounds(events)
     return st.strategy_prices(
         events,
-        _catalogue(spark, tables, ["optimize"]),
+        _catalogue(spark, tables, "optimize"),
         as_of,
         elasticity,
         base_price=F.col("p0"),
@@ -245,7 +247,9 @@ def strategy_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def summary_with_uplift(spark: SparkSession, tables: str) -> DataFrame:
-    return st.with_uplift(st.strategy_summary(priced_events(spark, tables)))
+    """The summary with uplifts. Its few rows are stored first, so that looking up the
+    baseline and the winners doesn't price all events again."""
+    return st.with_uplift(materialize(strategy_summary(spark, tables)))
 
 
 def strategy_uplift(spark: SparkSession, tables: str) -> DataFrame:
@@ -313,9 +317,9 @@ def strategy_comparison(
 ) -> DataFrame:
     """Totals of fixed, early-bird and demand-based pricing over all past events and
     their uplift over fixed prices."""
-    catalogue = [s for s in _catalogue(spark, tables) if s.name in set(names)]
+    catalogue = _catalogue(spark, tables).where(F.col("strategy").isin(list(names)))
     results = st.apply_strategies(_events(spark, tables), catalogue, pr.DEFAULT_ELASTICITY, AS_OF)
-    summary = st.with_uplift(st.strategy_summary(results), baseline)
+    summary = st.with_uplift(materialize(st.strategy_summary(results)), baseline)
     return summary.select("strategy", "rows", "revenue_sum", "profit_sum", "revenue_improvement_pct", "profit_improvement_pct")
 
 
@@ -323,7 +327,3 @@ def scenario_strategies(spark: SparkSession, tables: str, n: int = 5) -> DataFra
     """Every what-if scenario under every catalogued strategy."""
     scenarios = sc.expand_scenarios(_events(spark, tables), n=n, as_of=AS_OF)
     return st.apply_strategies(scenarios, _catalogue(spark, tables), pr.DEFAULT_ELASTICITY, AS_OF, days_col="days_until_event")
-
-
-def stored_results_dir(spark: SparkSession) -> str:
-    return f"{output_dir(spark)}/strategy_results"

@@ -40,6 +40,8 @@ SCHEMAS: dict[str, str] = {
     "quote_requests": "request_id bigint, requested_at timestamp_ntz, event_id bigint, title string, "
     "price_value double, attendance bigint, days_until_event int, is_weekend int, "
     "elasticity double, objective string",
+    "quote_outcomes": "request_id bigint, sale_date date, accepted_price double, tickets_sold bigint, "
+    "reported_at timestamp_ntz",
     "pricing_strategies": "strategy string, strategy_type string, objective string, "
     "early_discount double, late_premium double, low_demand_discount double, "
     "high_demand_premium double, display_order int",

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnstile.operators import listings as ls
 from turnstile.operators import quotes as q
+from turnstile.operators import sales
 from turnstile.operators import trends as tr
 from turnstile.session import run_dir
+from turnstile.sources.reports import write_table
 from turnstile.sources.tables import path_exists, read_stream
 
 AS_OF = "2025-07-01"
@@ -122,13 +124,7 @@ def start_trend_score_stream(spark: SparkSession, tables: str, sink: str, checkp
     replayed batch overwrites its own partition, so the change log is exactly once."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink)
-        )
+        write_table(batch, f"{sink}/batch_id={batch_id}")
 
     writer = observation_changes(spark, tables, as_of).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -146,3 +142,33 @@ def stream_trend_scores(spark: SparkSession, tables: str, as_of: str = AS_OF) ->
     root = run_dir(spark, "stream_trend_scores")
     start_trend_score_stream(spark, tables, f"{root}/observation_changes", f"{root}/checkpoint", as_of).awaitTermination()
     return current_scores(read_sink(spark, f"{root}/observation_changes", _CHANGE_SCHEMA), as_of)
+
+
+# ------------------------------------------------------------------ ticket sales
+
+_SALES_SCHEMA = "request_id bigint, sale_date date, reported_at timestamp_ntz, tickets_sold bigint, accepted_price double"
+
+
+def start_repricing_stream(spark: SparkSession, tables: str, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``sink/prices`` up to date while sales reports arrive.
+
+    A batch is reduced to its newest report per request and day and stored under its batch
+    id, where a replayed batch replaces itself. Prices follow from all stored reports, so
+    late reports, repeats and restarts neither lose nor double any.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_table(sales.counting_reports(batch), f"{sink}/reports/batch_id={batch_id}")
+        reports = batch.sparkSession.read.schema(_SALES_SCHEMA).parquet(f"{sink}/reports")
+        write_table(sales.reprice_by_sales(sales.request_sales(reports)), f"{sink}/prices")
+
+    writer = read_stream(spark, tables, "quote_outcomes").writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.foreachBatch(land).start()
+
+
+def stream_demand_repricing(spark: SparkSession, tables: str) -> DataFrame:
+    """Reprice events by the ticket sales reported so far, read as a stream."""
+    root = run_dir(spark, "stream_demand_repricing")
+    start_repricing_stream(spark, tables, root, f"{root}/checkpoint").awaitTermination()
+    return read_sink(spark, f"{root}/prices", "request_id bigint, tickets_sold bigint, current_price double, new_price double")
