@@ -79,8 +79,9 @@ def priced_quotes(normalised: DataFrame, base: Column | None = None, lower=pr.DE
     )
 
 
-def quote_answers(priced: DataFrame) -> DataFrame:
-    """Answer columns of priced quotes: price, demand, revenue and the three tier prices."""
+def quote_answers(priced: DataFrame, *also: str) -> DataFrame:
+    """Answer columns of priced quotes: price, demand, revenue and the three tier prices,
+    then the columns named in ``also``."""
     return priced.select(
         "request_id",
         "optimal_price",
@@ -89,6 +90,7 @@ def quote_answers(priced: DataFrame) -> DataFrame:
         F.col("tiers")[0]["price"].alias("basic_price"),
         F.col("tiers")[1]["price"].alias("standard_price"),
         F.col("tiers")[2]["price"].alias("premium_price"),
+        *also,
     )
 
 

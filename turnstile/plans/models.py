@@ -258,19 +258,13 @@ def model_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     price2 = md.FittedModel.load(spark, f"{root}/price")
     if price2.extras != price.extras:
         raise AssertionError("reloaded price bounds or elasticity differ from the saved ones")
-    events = read_table(spark, tables, "attended_events")
-    scores = _scores(spark, tables)
-    both_d = score_demand(demand, events, scores).select("event_id", "predicted_demand").join(
-        score_demand(demand2, events, scores).select("event_id", F.col("predicted_demand").alias("reloaded_demand")),
-        "event_id",
-    )
-    both_p = score_price(price, events, scores).select("event_id", "base_price").join(
-        score_price(price2, events, scores).select("event_id", F.col("base_price").alias("reloaded_price")),
-        "event_id",
-    )
-    return both_d.join(both_p, "event_id").select(
-        "event_id", "predicted_demand", "reloaded_demand", "base_price", "reloaded_price"
-    )
+    fill = F.lit(price.extras["attendance_median"]).cast("double")
+    scored = feat.pricing_features(read_table(spark, tables, "attended_events"), _scores(spark, tables), attendance_fill=fill)
+    for name, model in (("predicted_demand", demand), ("reloaded_demand", demand2)):
+        scored = model.predict(scored, name, demand_sources(AS_OF))
+    for name, model in (("base_price", price), ("reloaded_price", price2)):
+        scored = model.predict(scored, name)
+    return scored.select("event_id", "predicted_demand", "reloaded_demand", "base_price", "reloaded_price")
 
 
 def feature_importance_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -418,4 +412,4 @@ def model_quote_prices(spark: SparkSession, tables: str) -> DataFrame:
         lower=model.extras.get("lower", pr.DEFAULT_LOWER),
         upper=model.extras.get("upper", pr.DEFAULT_UPPER),
     )
-    return q.quote_answers(priced).join(priced.select("request_id", "base_price"), "request_id")
+    return q.quote_answers(priced, "base_price")
