@@ -1,4 +1,4 @@
-"""Streaming jobs: processed listings, quote answers and per-keyword trend scores."""
+"""Streaming jobs: processed listings, quote answers, trend scores and prices that follow sales."""
 
 from __future__ import annotations
 
