@@ -23,7 +23,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 ODD_TEXTS = [
     None, "", " ", "\n", " a", "a ", "a  b", "a\n  b\n\n c", "\t a  b\t\tc", "x\x1cy !\x1c?", "it's  \"ok\"",
     "</s><|endoftext|> a", "ＡＢＣ　x", "🙂 été́", "x" * 3000, "word " * 9000, "a\0b", "same", "same",
-]
+]
 
 
 @pytest.fixture(scope="module")
