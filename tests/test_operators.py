@@ -78,7 +78,7 @@ def test_outcomes_with_zero_and_missing_price(spark):
         [(1, 0.0, D(2025, 8, 1), 120), (2, None, D(2025, 8, 1), 80)],
         "event_id bigint, price_value double, event_date timestamp_ntz, attendance bigint",
     )
-    fixed = [s for s in _strategies(spark) if s.name == "Fixed Price"]
+    fixed = _strategies(spark).where("strategy_type = 'fixed'")
     rows = {r["event_id"]: r for r in strategies.apply_strategies(events, fixed).collect()}
     zero, missing = rows[1], rows[2]
     assert zero["expected_demand"] == 120.0
@@ -283,6 +283,14 @@ def test_curve_of_a_price_clamped_to_zero_has_no_demand(spark):
     assert len(best) == 1 and best[0]["revenue"] is None
 
 
+def test_demand_at_given_prices_and_elasticity(spark):
+    norm = spark.createDataFrame([(1, 20.0, 100, -1.2, 20, 0)], "request_id long, list_price double, attendance long, elasticity double, days_until_event int, is_weekend int")
+    rows = quotes.demand_curve(norm, prices=[10, 40], elasticity=-1.0).orderBy("point").collect()
+    assert [(r["point"], r["price"]) for r in rows] == [(0, 10.0), (1, 40.0)]
+    assert rows[0]["demand"] == pytest.approx(4 * rows[1]["demand"])
+    assert rows[0]["revenue"] == pytest.approx(rows[1]["revenue"])
+
+
 def test_hot_key_join_equals_a_plain_join(spark):
     from turnstile.operators.joins import join_on_unique_key
 
@@ -294,7 +302,8 @@ def test_hot_key_join_equals_a_plain_join(spark):
     unique = spark.createDataFrame([("hot", 1.5), ("k0", 2.0), ("k3", 3.0)], "ukey string, v double")
     for how in ("inner", "left"):
         plain = big.join(unique, big["key"] == unique["ukey"], how)
-        split = join_on_unique_key(big, unique, "key", "ukey", how, hot_rows=5, max_hot=2)
+        split = join_on_unique_key(big, unique, "key", "ukey", how, part_rows=1)
+        assert split.columns == plain.columns
         assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 

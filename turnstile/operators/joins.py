@@ -2,11 +2,10 @@
 share of the other side's rows.
 
 A plain shuffle join sends every row of a key to one task, so a key holding a third of
-a very large table makes one task as big as a third of the input. Here the keys with at
-least ``hot_rows`` rows (at most ``max_hot`` of them, so the broadcast is bounded) are
-joined map-side against a broadcast of their rows from the one-row-per-key side; only
-the remaining rows are shuffled. Counting the keys is one aggregation with map-side
-combine over the key column; the hot keys are checkpointed once and reused.
+a very large table makes one task as big as a third of the input. Here a key with more
+than ``part_rows`` rows is dealt over as many parts as it needs, and its one matching row
+is repeated for each part. Rows without a key are dealt out in the same way. Counting the
+keys is one aggregation with map-side combine over the key column.
 """
 
 from __future__ import annotations
@@ -16,10 +15,8 @@ from pyspark.sql import functions as F
 
 from turnstile.session import materialize
 
-#: Rows of one key from which the key is joined map-side.
-HOT_ROWS = 1_000_000
-#: Most keys joined map-side; bounds the broadcast table.
-MAX_HOT = 10_000
+#: Rows of one key that a single task joins; a key with more is dealt over several.
+PART_ROWS = 1_000_000
 
 
 def join_on_unique_key(
@@ -28,30 +25,31 @@ def join_on_unique_key(
     big_key: str,
     unique_key: str,
     how: str = "inner",
-    hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """``big`` joined (inner or left) to ``unique``, which has at most one row per key.
 
-    The result equals ``big.join(unique, big[big_key] == unique[unique_key], how)``.
+    The result equals ``big.join(unique, big[big_key] == unique[unique_key], how)``. Both
+    keys have the same type.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = (
-        big.where(F.col(big_key).isNotNull())
-        .groupBy(F.col(big_key).alias("_hot_key"))
+    parts = (
+        big.groupBy(F.xxhash64(big_key).alias("_hash"))
         .count()
-        .where(F.col("count") >= hot_rows)
-        .orderBy(F.col("count").desc())
-        .limit(max_hot)
-        .select("_hot_key")
-    )
-    # At most ``max_hot`` rows: written once, then broadcast to all three joins.
-    hot_b = F.broadcast(materialize(hot))
-    is_hot = F.col(big_key) == F.col("_hot_key")
-    big_hot = big.join(hot_b, is_hot, "left_semi")
-    big_rest = big.join(hot_b, is_hot, "left_anti")
-    unique_hot = F.broadcast(unique.join(hot_b, F.col(unique_key) == F.col("_hot_key"), "left_semi"))
-    return big_hot.join(unique_hot, big_hot[big_key] == unique_hot[unique_key], how).unionByName(
-        big_rest.join(unique, big_rest[big_key] == unique[unique_key], how)
+        .where(F.col("count") > part_rows)
+        .select("_hash", F.ceil(F.col("count") / part_rows).cast("int").alias("_parts"))
     )
+    # One row of 12 bytes for every part_rows rows at most: 12 MB for 10^12 rows.
+    parts = F.broadcast(materialize(parts))
+
+    def dealt(df: DataFrame, key: str) -> DataFrame:
+        return df.withColumn("_hash", F.xxhash64(key)).join(parts, "_hash", "left").drop("_hash")
+
+    # The row number within a split is the same again when a lost task is repeated.
+    part = F.coalesce((F.monotonically_increasing_id() % F.col("_parts")).cast("int"), F.lit(0))
+    left = dealt(big, big_key).withColumn("_part", part).drop("_parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1))
+    right = dealt(unique, unique_key).withColumn("_of", every_part).drop("_parts")
+    same = (F.col(big_key) == F.col(unique_key)) & (F.col("_part") == F.col("_of"))
+    return left.join(right, same, how).drop("_part", "_of")

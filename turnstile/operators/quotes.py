@@ -6,6 +6,8 @@ functions, so the maximum of a request's curve needs no shuffle or window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,7 @@ def acceptance_curve(priced: DataFrame, events: DataFrame) -> DataFrame:
     quotes = priced.select("event_id", "requested_at", "optimal_price", "expected_demand")
     drawn = events.where("attendance is not null").select("event_id", "event_date", "price_value", "attendance")
     later = quotes.join(drawn, "event_id").where("event_date > requested_at")
-    later = later.withColumn("price_band", price_band(F.col("optimal_price"))).where("price_band is not null")
-    return later.groupBy("price_band").agg(
+    curve = later.groupBy(price_band(F.col("optimal_price")).alias("price_band")).agg(
         F.count("*").alias("quotes"),
         F.avg("optimal_price").alias("optimal_price"),
         F.avg("price_value").alias("charged_price"),
@@ -49,6 +50,9 @@ def acceptance_curve(priced: DataFrame, events: DataFrame) -> DataFrame:
         F.avg("attendance").alias("attendance"),
         F.avg((F.col("attendance") >= F.col("expected_demand")).cast("double")).alias("acceptance_rate"),
     )
+    # Prices without a band are the missing and non-positive ones. A filter on the mean stays
+    # behind the aggregation; one on the band would repeat the whole price formula in the scan.
+    return curve.where("optimal_price > 0")
 
 
 def quote_price(base: Column, objective: Column, lower=pr.DEFAULT_LOWER, upper=pr.DEFAULT_UPPER) -> Column:
@@ -100,10 +104,10 @@ def price_tiers(normalised: DataFrame, count: int = 3) -> DataFrame:
     return normalised.select("request_id", F.inline(pr.tier_array(rev, count)))
 
 
-def _curve(anchor: Column, demand_anchor: Column, points: int) -> Column:
-    """Array of (point, price, demand, revenue) for a request."""
+def _curve(grid: Column, demand_anchor: Column) -> Column:
+    """Array of (point, price, demand) for a request at the prices of ``grid``."""
     return F.transform(
-        pr.curve_points(anchor, points),
+        grid,
         lambda p: F.struct(
             p["point"].alias("point"),
             p["price"].alias("price"),
@@ -125,16 +129,32 @@ def _with_revenue(curve: Column) -> Column:
     )
 
 
-def demand_curve_array(normalised: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
+def demand_curve_array(
+    normalised: DataFrame,
+    points: int = CURVE_POINTS,
+    prices: Sequence[float] | None = None,
+    elasticity: float | None = None,
+) -> DataFrame:
     """Per request, ``curve``: the revenue-objective price P's grid with
-    demand = attendance x (price / P)^e and revenue = price x demand."""
-    p = quote_price(F.col("list_price"), F.lit("revenue"))
-    df = normalised.withColumn("_p", p)
-    return df.withColumn("curve", _with_revenue(_curve(F.col("_p"), F.col("_p"), points))).drop("_p")
-
-
-def demand_curve(normalised: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
-    return demand_curve_array(normalised, points).select("request_id", F.inline("curve"))
+    demand = attendance x (price / P)^e and revenue = price x demand. ``prices`` replaces
+    the grid and ``elasticity`` the request's own e."""
+    df = normalised if elasticity is None else normalised.withColumn("elasticity", F.lit(float(elasticity)))
+    df = df.withColumn("_p", quote_price(F.col("list_price"), F.lit("revenue")))
+    if prices is None:
+        grid = pr.curve_points(F.col("_p"), points)
+    else:
+        grid = F.array(*[F.struct(F.lit(i).alias("point"), F.lit(float(p)).alias("price")) for i, p in enumerate(prices)])
+    return df.withColumn("curve", _with_revenue(_curve(grid, F.col("_p")))).drop("_p")
+
+
+def demand_curve(
+    normalised: DataFrame,
+    points: int = CURVE_POINTS,
+    prices: Sequence[float] | None = None,
+    elasticity: float | None = None,
+) -> DataFrame:
+    """One row per request and point of its demand curve (see ``demand_curve_array``)."""
+    return demand_curve_array(normalised, points, prices, elasticity).select("request_id", F.inline("curve"))
 
 
 def revenue_max_price(normalised: DataFrame, points: int = CURVE_POINTS, rel_tol: float = 1e-9) -> DataFrame:
@@ -159,7 +179,7 @@ def quote_curve(priced: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
     """Chart data per quote: the optimal price's grid with demand anchored at the list
     price, and revenue scaled by max demand / max revenue (x 0.01 when max revenue is
     not positive) so both fit one axis."""
-    curve = _with_revenue(_curve(F.col("optimal_price"), F.col("list_price"), points))
+    curve = _with_revenue(_curve(pr.curve_points(F.col("optimal_price"), points), F.col("list_price")))
     df = priced.withColumn("_c", curve).withColumns(
         {
             "_maxd": F.array_max(F.transform("_c", lambda c: c["demand"])),

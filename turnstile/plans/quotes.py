@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -244,9 +246,11 @@ def price_tiers(spark: SparkSession, tables: str, count: int = 3) -> DataFrame:
     return q.price_tiers(_normalised(spark, tables), count)
 
 
-def demand_curve(spark: SparkSession, tables: str) -> DataFrame:
-    """100-point price-demand-revenue curve per request."""
-    return q.demand_curve(_normalised(spark, tables))
+def demand_curve(
+    spark: SparkSession, tables: str, prices: Sequence[float] | None = None, elasticity: float | None = None
+) -> DataFrame:
+    """Price-demand-revenue curve per request: at 100 prices around its own, or at ``prices``."""
+    return q.demand_curve(_normalised(spark, tables), prices=prices, elasticity=elasticity)
 
 
 def revenue_max_price(spark: SparkSession, tables: str) -> DataFrame:

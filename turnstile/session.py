@@ -15,19 +15,28 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def _warehouse(spark: SparkSession) -> str:
+    """The warehouse folder, if every executor can reach it."""
+    folder, master = spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master
+    if folder.startswith(("file:", "/")) and not (master == "local" or master.startswith("local[")):
+        raise ValueError(f"{folder} may be local to one machine: set spark.checkpoint.dir to a folder that the cluster shares")
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
     When the session names none (as in a local test) a folder under the warehouse
     directory is registered, so ``DataFrame.checkpoint()`` always writes to shared
-    storage and never to a machine-local temporary folder.
+    storage and never to a machine-local temporary folder. On a cluster whose warehouse
+    is a local path, the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    target = configured or _join(_warehouse(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 
@@ -44,7 +53,7 @@ def output_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return _join(configured, "turnstile")
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "turnstile")
+    return _join(_warehouse(spark), "turnstile")
 
 
 def folder_key(tables: str) -> str:
