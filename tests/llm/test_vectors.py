@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from turnstile.llm.inner_product import largest_products, to_integers
+from turnstile.llm import posting_lists
 from turnstile.llm.posting_lists import CentroidGraph, nearest_neighbours
 
 ODD = [(9001, None), (9002, [0.0] * 8), (9003, [float("nan")] + [1.0] * 7), (9004, [None] + [1.0] * 7), (9005, [1.0]), (9006, [])]
@@ -54,6 +55,25 @@ def test_graph_search_finds_the_nearest_centroids():
     assert (found[:, 0] == exact).mean() > 0.95
 
 
+def _directions(n):
+    """Nearly random unit vectors: no list is much nearer to one than the others."""
+    points = np.random.default_rng(5).normal(size=(n, 64)).astype(np.float32)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_recall_holds_with_several_hundred_lists(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_LENGTH", 20)
+    points = _directions(8000)
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(frame, frame.where("vec_id % 40 = 0").withColumnRenamed("vec_id", "query_id")).toPandas()
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        product = points @ points[query]
+        product[query] = -np.inf
+        hits += len(set(np.argsort(-product)[:10]) & set(rows["vec_id"]))
+    assert hits >= 0.9 * 10 * 200
+
+
 def test_largest_products_are_exact(spark):
     frame, points = _vectors(spark, 5000)
     whole = frame.select("vec_id", to_integers().alias("embedding"))

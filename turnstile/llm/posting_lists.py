@@ -2,8 +2,9 @@
 
 Centroids, fitted on a bounded sample, each own a posting list. A vector near a boundary
 is stored in several lists. A small graph over the centroids, held in memory by every
-task, finds the lists near a vector, and a query reads those whose centroid is not much
-farther away than its nearest one. Distances are exact on the original vectors.
+task, finds the lists near a vector. How many of them a query reads is set from the exact
+neighbours of a bounded sample of queries, so it grows with the number of lists where the
+data needs it. Distances are exact on the original vectors.
 """
 
 from __future__ import annotations
@@ -24,14 +25,17 @@ SAMPLE = 40_000
 #: Vectors per posting list aimed at, and posting lists at most.
 LIST_LENGTH = 400
 MOST_LISTS = 4096
-#: Neighbours of a centroid in the graph, and candidates kept while searching it.
+#: Neighbours of a centroid in the graph, and candidates kept while searching it at least.
+#: A query reads at least as many lists.
 DEGREE = 16
 BREADTH = 48
 #: A vector joins further lists up to this distance, relative to its nearest centroid.
 BOUNDARY_RATIO = 1.15
 COPIES = 4
-#: A query reads lists up to this distance, relative to its nearest centroid.
-QUERY_RATIO = 1.5
+#: Queries answered exactly to set the number of lists read, and the share of their
+#: neighbours that those lists must hold.
+SAMPLE_QUERIES = 256
+RECALL = 0.95
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -131,22 +135,80 @@ def _spread_lists(graph: CentroidGraph, points: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate(rows), np.concatenate(lists)
 
 
+def _points(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return matrix(table, "embedding").astype(float)
+
+
+def _exact_lists(stored: DataFrame, sample: pa.Table, k: int) -> pa.Table:
+    """The lists that hold the true ``k`` nearest vectors of the sampled queries, by
+    comparing these with every vector: ``query_id``, ``vec_id`` and ``part``."""
+    asked, names = _points(sample), sample.column("query_id").to_numpy()
+
+    def scan(batches):
+        ids, far = np.zeros((len(names), 0), np.int64), np.zeros((len(names), 0))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                new = part.column("vec_id").to_numpy()
+                gap = _squares(asked, _points(part))
+                gap[names[:, None] == new[None, :]] = np.inf
+                ids, far = np.c_[ids, np.broadcast_to(new, gap.shape)], np.c_[far, gap]
+                if far.shape[1] > k:
+                    best = np.argpartition(far, k - 1, axis=1)[:, :k]
+                    ids, far = np.take_along_axis(ids, best, 1), np.take_along_axis(far, best, 1)
+        rows, cols = np.nonzero(np.isfinite(far))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names[rows]), pa.array(ids[rows, cols]), pa.array(far[rows, cols])], ["query_id", "vec_id", "score"]
+        )
+
+    found = stored.where("nearest").select("vec_id", "embedding").mapInArrow(scan, "query_id long, vec_id long, score double")
+    exact = best_ranked(found, F.col("score").asc(), k).select("query_id", "vec_id")
+    return stored.select("vec_id", "part").join(F.broadcast(exact), "vec_id").select("query_id", "vec_id", "part").toArrow()
+
+
+def _reading_depth(graph: CentroidGraph, sample: pa.Table, exact: pa.Table) -> tuple[int, int]:
+    """How broadly to search the graph, and how many of the lists found to read, so that
+    they hold the wanted share of the exact neighbours."""
+    lists, breadth = len(graph.centroids), BREADTH
+    if not exact.num_rows:
+        return breadth, breadth
+    at = {name: i for i, name in enumerate(sample.column("query_id").to_pylist())}
+    query = np.array([at[name] for name in exact.column("query_id").to_pylist()])
+    pairs, pair = np.unique(np.c_[query, exact.column("vec_id").to_numpy()], axis=0, return_inverse=True)
+    while True:
+        found, far = graph.search(_points(sample), breadth)
+        place = np.full((sample.num_rows, lists), lists)
+        rows, cols = np.nonzero(np.isfinite(far))
+        place[rows, found[rows, cols]] = cols
+        first = np.full(len(pairs), lists)
+        np.minimum.at(first, pair.ravel(), place[query, exact.column("part").to_numpy()])
+        needed = int(np.sort(first)[int(np.ceil(RECALL * len(first))) - 1]) + 1
+        if needed <= lists or breadth >= lists:
+            return breadth, max(BREADTH, needed)
+        breadth *= 2
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors found for every query by Euclidean distance.
 
     ``vectors`` has ``vec_id`` and ``embedding``, ``queries`` has ``query_id`` and
     ``embedding``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     distance in double precision; equal distances go to the smaller id. A query is not
-    its own neighbour. Every valid vector is stored, and a query reads lists until they
-    hold more than ``k`` vectors, so it gets ``k`` rows wherever there are as many.
+    its own neighbour. Every valid vector is stored, and a query reads as many lists as
+    hold ``RECALL`` of the exact neighbours of sampled queries, and more until they hold
+    more than ``k`` vectors, so it gets ``k`` rows wherever there are as many.
 
     Vectors that are null or zero, hold a null or non-finite component, or differ in length
     from most others take no part. Rows that repeat an id count once.
     """
     valid = finite("embedding") & F.exists("embedding", lambda x: x != 0)
-    as_double = F.col("embedding").cast("array<double>").alias("embedding")
-    vectors = vectors.where(valid).select(F.col("vec_id").cast("long").alias("vec_id"), as_double)
-    queries = queries.where(valid).select(F.col("query_id").cast("long").alias("query_id"), as_double)
+
+    def numbers(rows: DataFrame, name: str) -> DataFrame:
+        # Single precision is stored as it is, in half the space, and compared as double.
+        kind = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
+        return rows.where(valid).select(F.col(name).cast("long").alias(name), F.col("embedding").cast(kind).alias("embedding"))
+
+    vectors, queries = numbers(vectors, "vec_id"), numbers(queries, "query_id")
     usual = vectors.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if usual is None:
@@ -156,13 +218,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
     lists = max(1, min(MOST_LISTS, usual["count"] // LIST_LENGTH))
     sc = vectors.sparkSession.sparkContext
-    graph = sc.broadcast(CentroidGraph.build(_fit_centroids(matrix(sample, "embedding"), lists)))
+    graph = sc.broadcast(CentroidGraph.build(_fit_centroids(_points(sample), lists)))
 
     def store(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):
                 part = batch.slice(at, 2048)
-                rows, found = _spread_lists(graph.value, matrix(part, "embedding"))
+                rows, found = _spread_lists(graph.value, _points(part))
                 first = np.arange(len(rows)) < part.num_rows
                 kept = part.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
@@ -173,14 +235,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     held = np.zeros(len(graph.value.centroids), np.int64)
     for row in stored.where("nearest").groupBy("part").count().collect():  # one row per list
         held[row["part"]] = row["count"]
+    # Queries with equal vectors count once, so that a common one does not hide the others.
+    asked = queries.dropDuplicates(["embedding"]).dropDuplicates(["query_id"])
+    asked = asked.orderBy(F.xxhash64("query_id"), "query_id").limit(SAMPLE_QUERIES).toArrow()
+    breadth, depth = _reading_depth(graph.value, asked, _exact_lists(stored, asked, k)) if asked.num_rows else (BREADTH, BREADTH)
 
     def route(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                found, far = graph.value.search(matrix(part, "embedding"))
+                found, far = graph.value.search(_points(part), breadth)
                 before = np.cumsum(held[found], axis=1) - held[found]
-                read = (far <= QUERY_RATIO**2 * far[:, :1]) | (before <= k)
+                read = np.isfinite(far) & ((np.arange(found.shape[1]) < depth) | (before <= k))
                 short = held[found].sum(1) <= k
                 rows, cols = np.nonzero(read & ~short[:, None])
                 lone = np.flatnonzero(short)  # too few vectors in reach: read every list
@@ -192,8 +258,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     def compare(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple] = []
         if rows.num_rows and asked.num_rows:
-            points, ids = matrix(rows, "embedding"), rows.column("vec_id").to_numpy()
-            wanted, names = matrix(asked, "embedding"), asked.column("query_id").to_numpy()
+            points, ids = _points(rows), rows.column("vec_id").to_numpy()
+            wanted, names = _points(asked), asked.column("query_id").to_numpy()
             rough = _squares(wanted, points)
             rough[names[:, None] == ids[None, :]] = np.inf
             edge = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
