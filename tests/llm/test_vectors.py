@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.inner_product import largest_products, to_integers
 from turnstile.llm import posting_lists
-from turnstile.llm.posting_lists import CentroidGraph, nearest_neighbours
+from turnstile.llm.posting_lists import COPIES, CentroidGraph, nearest_neighbours
 
 ODD = [(9001, None), (9002, [0.0] * 8), (9003, [float("nan")] + [1.0] * 7), (9004, [None] + [1.0] * 7), (9005, [1.0]), (9006, [])]
 
@@ -74,6 +74,15 @@ def test_recall_holds_with_several_hundred_lists(spark, monkeypatch):
     assert hits >= 0.9 * 10 * 200
 
 
+def test_vectors_near_a_boundary_are_stored_in_several_lists():
+    points = _directions(4000).astype(float)
+    graph = CentroidGraph.build(posting_lists._fit_centroids(points, 10))
+    rows, lists = posting_lists._spread_lists(graph, points)
+    assert (rows[:4000] == np.arange(4000)).all() and len(set(zip(rows, lists))) == len(rows)
+    copies = np.bincount(rows)
+    assert copies.max() == COPIES and copies.mean() > 2
+
+
 def test_largest_products_are_exact(spark):
     frame, points = _vectors(spark, 5000)
     whole = frame.select("vec_id", to_integers().alias("embedding"))

@@ -115,24 +115,12 @@ def _fit_centroids(sample: np.ndarray, lists: int, rounds: int = 6) -> np.ndarra
 
 
 def _spread_lists(graph: CentroidGraph, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and list of every stored copy: the nearest list first, then lists within the
-    boundary ratio that no chosen centroid is nearer to than the vector itself."""
+    """Row and list of every stored copy: the nearest list of every row first, then the
+    next nearest lists within the boundary ratio."""
     found, far = graph.search(points, 16)
-    rows, lists = [np.arange(len(points))], [found[:, 0]]
-    kept = np.zeros(found.shape, bool)
-    kept[:, 0] = True
-    for i in range(1, found.shape[1]):
-        near = (far[:, i] <= BOUNDARY_RATIO**2 * far[:, 0]) & (kept.sum(1) < COPIES)
-        at = np.flatnonzero(near)
-        if not len(at):
-            continue
-        gap = graph.centroids[found[at, :i]] - graph.centroids[found[at, i]][:, None, :]
-        hidden = (((gap**2).sum(2) < far[at, i][:, None]) & kept[at, :i]).any(1)
-        at = at[~hidden]
-        kept[at, i] = True
-        rows.append(at)
-        lists.append(found[at, i])
-    return np.concatenate(rows), np.concatenate(lists)
+    near = far[:, 1:COPIES] <= BOUNDARY_RATIO**2 * far[:, :1]
+    rows, cols = np.nonzero(near)
+    return np.r_[np.arange(len(points)), rows], np.r_[found[:, 0], found[rows, cols + 1]]
 
 
 def _points(table: pa.Table | pa.RecordBatch) -> np.ndarray:
