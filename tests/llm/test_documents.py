@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnstile.llm.language import identify_languages, learn_languages
-from turnstile.llm.page_text import extract_main_text
+from turnstile.llm.page_text import extract_main_text, page_blocks
 from turnstile.llm.quality import fit_quality, grade_documents
 from turnstile.llm.similarity_join import similar_documents
 from turnstile.llm.words import WINDOW, word_hashes
@@ -151,3 +151,19 @@ def test_page_text_keeps_the_article_only(spark):
     }
     assert all(r["n_chars"] == len(r["text"]) for r in found)
     assert extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='page has-sidebar'><p>Top</p>{}<div class='sidebar'>Links</div></div>",
+        "<form id='all'><input name='q'>{}</form>",
+        "<main><h2>Blog</h2><div class='with-comments'>{}</div></main>",
+        "{}<div class='related'><article>Another</article></div>",
+    ],
+)
+@pytest.mark.parametrize("mark", ["", " class='post no-comments'"])
+def test_the_surroundings_of_an_article_never_hide_it(page, mark):
+    article = f"<article{mark}><p>A long text that stays<p>Its end<form>Sign up</form><div class='share'>Share</div></article>"
+    found = page_blocks(f"<body><nav>Menu</nav>{page.format(article)}</body>")
+    assert [b for b in found if b != "Blog"] == ["A long text that stays", "Its end"]
