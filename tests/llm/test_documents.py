@@ -167,3 +167,12 @@ def test_the_surroundings_of_an_article_never_hide_it(page, mark):
     article = f"<article{mark}><p>A long text that stays<p>Its end<form>Sign up</form><div class='share'>Share</div></article>"
     found = page_blocks(f"<body><nav>Menu</nav>{page.format(article)}</body>")
     assert [b for b in found if b != "Blog"] == ["A long text that stays", "Its end"]
+
+
+def test_near_copies_of_an_article_on_one_host_both_keep_it(spark):
+    menu = "every page of this site begins with these same words"
+    article = "a story that was printed twice on this site with another last word"
+    texts = [f"{article} here", f"{article} there", *(f"page {n} says something else" for n in ("one", "two", "three"))]
+    rows = [(i, f"http://d.x/{i}", f"<body><div>{menu}</div><p>{t}</p></body>") for i, t in enumerate(texts)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(texts))
