@@ -15,7 +15,7 @@ from turnstile.llm.packing import pack_pieces, token_pieces
 from turnstile.llm.quality import fit_quality, grade_documents
 from turnstile.llm.queries import vocabulary, quality_grades
 from turnstile.llm.similarity_join import similar_documents
-from turnstile.session import run_dir
+from turnstile.session import materialize, run_dir
 from turnstile.sources.tables import table_path
 
 
@@ -32,9 +32,17 @@ def select_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Ids only choose within a group: documents without an id, or with the id of another
+    text, stay unless their text is a near copy. A document without an id is kept only
+    where none of its group has one."""
+    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    ids = keyed.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = ids.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
