@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.language import UNDETERMINED, identify_languages, learn_languages
-from turnstile.llm.packing import pack_pieces, token_pieces
+from turnstile.llm.packing import Capacity, pack_pieces, token_pieces
 from turnstile.llm.quality import fit_quality, grade_documents
 from turnstile.llm.queries import vocabulary, quality_grades
 from turnstile.llm.similarity_join import similar_documents
 from turnstile.session import materialize, run_dir
 from turnstile.sources.tables import table_path
 
+#: A training sequence. The limit on documents keeps very short ones from filling whole
+#: sequences. A document may fill a sequence alone, so attention has no lower limit.
+SEQUENCE = Capacity(tokens=2048, documents=32)
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are more likely junk or abusive than good."""
@@ -46,9 +50,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place every token of the remaining documents in sequences of 2048."""
-    pieces = token_pieces(docs, vocabulary("byte_bpe_50k.json"), 0, 2048)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ["doc_id", "piece", "start", "ids_crc32"])
+    """Place every token of the remaining documents in sequences of 2048, with pieces of at
+    most 32 documents in each."""
+    pieces = token_pieces(docs, vocabulary("byte_bpe_50k.json"), 0, SEQUENCE.tokens)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ["doc_id", "piece", "start", "ids_crc32"], SEQUENCE)
 
 
 STAGES = [
