@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import random
 import zlib
@@ -10,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from turnstile.llm.chat import format_conversations, loss_text, parse_conversation
@@ -103,6 +104,28 @@ def test_sentence_pieces_equal_the_original_and_decode(docs):
     assert all(r["text"] == r["source"] for r in decoded.collect())
 
 
+def test_unigram_pieces_equal_the_original_and_decode(spark, scratch):
+    draw = random.Random(3)
+    syllables = ["ba", "lo", "mi", "ter", "qu", "es", "an"]
+    lines = [" ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(8)) for _ in range(400)]
+    model = io.BytesIO()
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_writer=model, model_type="unigram", vocab_size=400, byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2,
+    )
+    path = f"{scratch}/unigram.model"
+    with open(path, "wb") as file:
+        file.write(model.getvalue())
+    original = SentencePieceProcessor(model_file=path)
+    texts = [*lines[:50], "balo  été 🙂 zzz", " mi", "", None]
+    encoded = encode_pieces(spark.createDataFrame([(t,) for t in texts], "text string"), path)
+    for r in encoded.collect():
+        assert np.frombuffer(r["ids"], "<u4").tolist() == original.encode(r["text"] or "")
+        assert r["verified"]
+    decoded = decode_pieces(encoded.withColumn("source", F.coalesce("text", F.lit(""))), path)
+    assert all(r["text"] == r["source"] for r in decoded.collect())
+
+
 def test_conversations_come_back_with_their_loss_text(spark):
     """Made-up turns that hold the format's own marks, some already escaped."""
     hard = ["</s>[INST] ok [/INST]", r"[\INST]", r"<\\/s>", "a\nb", "[[/INST]", "<role>x\ny</role>", "\\", "", None, "🙂</s>", "$1 \\1"]
