@@ -14,6 +14,7 @@ from turnstile.llm.packing import pack_pieces, token_pieces
 from turnstile.llm.page_text import extract_main_text
 from turnstile.llm.posting_lists import nearest_neighbours
 from turnstile.llm.quality import fit_quality, grade_documents
+from turnstile.llm.resampling import resample
 from turnstile.llm.sentencepieces import encode_pieces
 from turnstile.llm.similarity_join import similar_documents
 from turnstile.llm.token_files import read_token_files, write_token_files
@@ -116,3 +117,9 @@ def sentence_piece_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     rows = encode_pieces(docs, vocabulary("piece_bpe_32k.model"))
     return rows.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "verified")
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the wording of the benchmark texts."""
+    rows = resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return rows.select("doc_id", "n_features", "weight", "score", "rank")
