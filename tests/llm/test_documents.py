@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.language import identify_languages, learn_languages
 from turnstile.llm.page_text import extract_main_text, page_blocks
+from turnstile.llm.personal_data import find_personal_data
 from turnstile.llm.quality import fit_quality, grade_documents
 from turnstile.llm.similarity_join import similar_documents
 from turnstile.llm.words import WINDOW, word_hashes
@@ -176,3 +177,74 @@ def test_near_copies_of_an_article_on_one_host_both_keep_it(spark):
     rows = [(i, f"http://d.x/{i}", f"<body><div>{menu}</div><p>{t}</p></body>") for i, t in enumerate(texts)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(texts))
+
+
+def _base_spans(text):
+    """Personal data in its usual forms, by the plain patterns."""
+    def luhn(digits):
+        doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    def digits(found):
+        return re.sub("[^0-9]", "", found)
+
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda f: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: all(int(p) <= 255 for p in f.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda f: 16 <= len(digits(f)) <= 19 and luhn(digits(f))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda f: 8 <= len(digits(f)) <= 15),
+    }
+    return [f"{kind}:{m.start()}:{m.end()}" for kind, (form, ok) in forms.items() for m in re.finditer(form, text or "") if ok(m[0])]
+
+
+def test_usual_forms_equal_plain_patterns(spark):
+    """Made-up strings that nearly are addresses or numbers, next to each other."""
+    draw = random.Random(4)
+    parts = ["a@b.c", "@", ".", "a", "é", "🙂", " ", "-", "+", "1", "12", "255", "256.", "0.0.0.0", "1.2.3.4.5.6.7.8.9", "\n"]
+    parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 555-0100", "a_b%c@d-e.f-g.", "00000000001.2.3.4", "( ", "5" * 19]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1500)]
+    texts += [None, "", "x" * 3000, "a@b.c " * 3000, "1 " * 3000, "a@b" + ".c" * 3000, texts[3], texts[3]]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, row int").repartition(8)
+    got = {r["doc_id"]: r for r in find_personal_data(docs).collect()}
+    for i, text in enumerate(texts):
+        want = _base_spans(text)
+        assert got[i]["base"] == ",".join(want), repr(text)[:300]
+        assert [got[i][f"n_{k}"] for k in ("email", "ip", "card", "phone")] == [sum(w.startswith(k) for w in want) for k in ("email", "ip", "card", "phone")]
+        assert set(want) <= set(got[i]["spans"].split(",")) | {""}
+
+
+def test_very_long_runs_take_no_longer_than_their_length(spark):
+    """Made-up runs that could begin an address at every place."""
+    texts = ["x" * 3_000_000, "1" * 3_000_000, "1 " * 1_000_000, "a." * 1_000_000, "a@b.c " * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: r for r in find_personal_data(docs).collect()}
+    assert [got[i]["base"] for i in range(4)] == [""] * 4
+    assert got[4]["n_email"] == 100_000 and got[4]["base"].endswith("email:599994:599999")
+
+
+def test_surroundings_reveal_other_forms(spark):
+    """Made-up contact lines: the usual forms teach the words before them, these words find
+    other forms, and a form found there teaches further words. Numbers elsewhere stay."""
+    draw = random.Random(6)
+    rest = ["the parcel weighs", "a long day in", "order", "we met at the", "room", "nothing else"]
+    texts = []
+    for i in range(12):
+        texts.append(f"{draw.choice(rest)} you can call me on +1 (555) 555-01{i:02} {draw.choice(rest)}")
+        texts.append(f"{draw.choice(rest)} write to our mailbox user{i}@mail.example.com {draw.choice(rest)}")
+    start = len(texts)
+    texts += [f"ask and call me on 555 01{i:02} now" for i in range(6)]  # found through the usual form
+    texts += [f"my landline 555 01{i:02} rings" for i in range(5)] + ["my landline 0555 777 123 rings"]  # found in the second round
+    texts += ["write to our mailbox user at host dot example today"]
+    clean = len(texts)
+    texts += ["order 2024 0501 77 from the shop", "the parcel weighs 1234567 grams", "call me on Monday", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in find_personal_data(docs).collect()}
+    for i in range(start, clean):
+        kind, form = ("email", r"user at host dot example") if "mailbox" in texts[i] else ("phone", r"[0-9][0-9 ]+[0-9]")
+        m = re.search(form, texts[i])
+        assert got[i] == f"{kind}:{m.start()}:{m.end()}", texts[i]
+    assert all(got[i] == "" for i in range(clean, len(texts)))
+
+
+def test_personal_data_of_an_empty_table(spark):
+    assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -13,6 +13,7 @@ from turnstile.llm.language import identify_languages, learn_languages
 from turnstile.llm.packing import pack_pieces, token_pieces
 from turnstile.llm.page_text import extract_main_text
 from turnstile.llm.posting_lists import nearest_neighbours
+from turnstile.llm.personal_data import find_personal_data
 from turnstile.llm.quality import fit_quality, grade_documents
 from turnstile.llm.resampling import resample
 from turnstile.llm.sentencepieces import encode_pieces
@@ -123,3 +124,11 @@ def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     """A tenth of the documents, drawn towards the wording of the benchmark texts."""
     rows = resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
     return rows.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds addresses, card and phone numbers, with a digest of those
+    in their usual forms."""
+    rows = find_personal_data(_table(spark, tables, "documents"))
+    digest = F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256")
+    return rows.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans")
