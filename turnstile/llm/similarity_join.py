@@ -18,6 +18,7 @@ The size that separates the two ways is the one with the lower estimated row cou
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 from itertools import combinations
@@ -43,6 +44,16 @@ SKETCH = 128
 BROADCAST_IDS = 1_000_000
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df``, written once. The shuffle files behind earlier steps are of no more use, but
+    Spark keeps them until the driver lets go of their plans, in Python and in the JVM."""
+    spark, stored = df.sparkSession, materialize(df)
+    del df
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return stored
+
+
 def _batches(batches: Iterator[pa.RecordBatch], width: int):
     """Slices of the batches with their shingle sets."""
     for part, texts in slices(batches, "text", WINDOW):
@@ -230,7 +241,7 @@ def _elements(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             )
 
     found = texts.mapInArrow(sets, "node long, elements array<long>")
-    return materialize(found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    return _stored(found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]))
 
 
 def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width: int, num: int, den: int) -> DataFrame:
@@ -248,8 +259,8 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
 
     gap = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
 
-    lists = materialize(_shared_lists(index))
-    sets = materialize(
+    lists = _stored(_shared_lists(index))
+    sets = _stored(
         signatures.join(lists.select("node").distinct(), "node", "left_semi")
         .select("node", "doc_id", "sketch")
         .dropDuplicates(["node"])
@@ -262,9 +273,13 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
         .agg(F.min(F.struct("odd", "node", "n")).alias("pivot"), F.count("*").alias("length"))
         .select("key", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"), "length")
     )
-    listed = materialize(lists.join(pivots, "key"))
-    star = between(listed.where("node != pivot").select("node", "n", "pivot", "pivot_n").distinct(), "node", "pivot", sets, "sketch")
-    star = materialize(star.select("node", "n", "pivot", "pivot_n", similar(gap / 2, F.col("n") + F.col("pivot_n")).alias("close")))
+    listed = _stored(lists.join(pivots, "key"))
+    star = listed.where("node != pivot").groupBy("node", "n", "pivot", "pivot_n").agg(F.max("length").alias("longest"))
+    star = between(star, "node", "pivot", sets, "sketch")
+    # In long lists, sets that may be similar to each other without being so to the pivot
+    # are near it too.
+    reach = F.when(F.col("longest") > SHORT_LIST, gap / 2).otherwise(gap)
+    star = _stored(star.select("node", "n", "pivot", "pivot_n", similar(reach, F.col("n") + F.col("pivot_n")).alias("close")))
 
     # A set far from the pivot is compared with the rest of its lists by sketches.
     far = listed.join(star.where("not close").select("node", "pivot"), ["node", "pivot"]).select("key", "node", "n")
@@ -276,32 +291,35 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
         .select(F.least("node", "other").alias("u"), F.greatest("node", "other").alias("v"), total.alias("total"))
         .distinct()
     )
-    apart = materialize(between(apart, "u", "v", sets, "sketch").where(similar(gap, F.col("total"))).select("u", "v", "total"))
+    apart = _stored(between(apart, "u", "v", sets, "sketch").where(similar(gap, F.col("total"))).select("u", "v", "total"))
 
     named = [star.where("close").select(c) for c in ("node", "pivot")] + [apart.select("u"), apart.select("v")]
     read = named[0].union(named[1]).union(named[2]).union(named[3]).distinct()
-    elements = _elements(docs, materialize(sets.drop("sketch").join(read, "node", "left_semi")), width)
-    near = materialize(
-        between(star.where("close"), "node", "pivot", elements, "elements")
-        .select(
-            "pivot",
-            "node",
-            "n",
-            "pivot_n",
-            F.array_except("a_elements", "b_elements").alias("added"),
-            F.array_except("b_elements", "a_elements").alias("gone"),
-        )
-        .withColumn("d", F.size("added") + F.size("gone"))
+    elements = _elements(docs, _stored(sets.drop("sketch").join(read, "node", "left_semi")), width)
+
+    def compared(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """``pairs`` with the shingles that only ``a`` has (``added``) and only ``b`` has
+        (``gone``), and their number ``d``."""
+        # Sent to the sets, the pairs leave one of the two joins without a shuffle of sets.
+        pairs = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
+        left = elements.select(F.col("node").alias(a), F.col("elements").alias("of_a")).join(pairs, a)
+        both = left.join(elements.select(F.col("node").alias(b), F.col("elements").alias("of_b")), b)
+        both = both.withColumn("added", F.array_except("of_a", "of_b")).withColumn("gone", F.array_except("of_b", "of_a"))
+        return both.drop("of_a", "of_b").withColumn("d", F.size("added") + F.size("gone"))
+
+    close = star.where("close").select("node", "pivot", "n", "pivot_n")
+    measured = _stored(
+        compared(close, "node", "pivot")
         .withColumn("linked", similar(F.col("d"), F.col("n") + F.col("pivot_n")))
+        .select("pivot", "node", "n", "pivot_n", "d", "linked")
     )
-    apart_size = F.size(F.array_except("a_elements", "b_elements")) + F.size(F.array_except("b_elements", "a_elements"))
-    found = near.where("linked").select(F.col("node").alias("u"), F.col("pivot").alias("v"))
-    found = found.unionByName(
-        between(apart, "u", "v", elements, "elements").where(similar(apart_size, F.col("total"))).select("u", "v")
-    )
-
-    open_pivots = near.where("not linked").select("pivot").distinct()
-    slim = near.join(open_pivots, "pivot", "left_semi").select("pivot", "node", "n", "d", "linked")
+    found = measured.where("linked").select(F.col("node").alias("u"), F.col("pivot").alias("v"))
+    far_links = compared(apart, "u", "v").where(similar(F.col("d"), F.col("total"))).select("u", "v")
+    found = _stored(found.unionByName(far_links))
+    # Two sets near one pivot may be similar unless both are linked to it.
+    open_pivots = measured.groupBy("pivot").agg(F.count("*").alias("sets"), F.min("linked").alias("all_linked"))
+    open_pivots = _stored(open_pivots.where("sets > 1 and not all_linked").select("pivot"))
+    slim = measured.join(open_pivots, "pivot", "left_semi").select("pivot", "node", "n", "d", "linked")
     most = F.floor(F.col("n") * (den - num) / num)  # the largest difference that a similar set can have
 
     def couples(rows: DataFrame, on: list[str]) -> DataFrame:
@@ -329,7 +347,8 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
     # steps. Differences that few sets have come first, so edits of the pivot itself, which
     # all sets show, come last.
     long_lists = listed.where(F.col("length") > SHORT_LIST).select("pivot", "node").distinct()
-    crowded = near.join(long_lists, ["pivot", "node"]).join(open_pivots, "pivot", "left_semi")
+    crowded = measured.join(long_lists, ["pivot", "node"]).join(open_pivots, "pivot", "left_semi")
+    crowded = _stored(compared(_stored(crowded.drop("d")), "node", "pivot"))
     parts = crowded.select("pivot", "node", F.explode(F.concat("added", "gone")).alias("part"))
     often = parts.groupBy("pivot", "part").agg(F.count("*").alias("often"))
     ranked = (
@@ -362,16 +381,9 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
     open_parts = wide.groupBy("pivot", "part", "low", "high").agg(F.count("*").alias("c"), F.min("linked").alias("all_linked")).where("c > 1 and not all_linked")
     long = couples(wide.join(open_parts.drop("c", "all_linked"), ["pivot", "part", "low", "high"]), ["pivot", "part", "low", "high"])
 
-    differences = near.select("pivot", "node", F.concat("added", "gone").alias("parts"))
-    rest = (
-        short.unionByName(long)
-        .distinct()
-        .join(differences.select("pivot", F.col("node").alias("a_node"), F.col("parts").alias("a")), ["pivot", "a_node"])
-        .join(differences.select("pivot", F.col("node").alias("b_node"), F.col("parts").alias("b")), ["pivot", "b_node"])
-        .where(similar(F.size("a") + F.size("b") - 2 * F.size(F.array_intersect("a", "b")), F.col("total")))
-        .select(F.col("a_node").alias("u"), F.col("b_node").alias("v"))
-    )
-    return found.unionByName(rest)
+    couple = [F.col("a_node").alias("u"), F.col("b_node").alias("v"), "total"]
+    pairs = _stored(short.unionByName(long).select(*couple).distinct())
+    return found.unionByName(compared(pairs, "u", "v").where(similar(F.col("d"), F.col("total"))).select("u", "v"))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
@@ -390,7 +402,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     num, den = (x // math.gcd(*similarity) for x in similarity)
     keep = math.ceil(3 * den / (den - num)) if num < den else 1
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signatures = materialize(_signatures(docs, width, num, den, keep))
+    signatures = _stored(_signatures(docs, width, num, den, keep))
     if num < den:
         small = signatures.where((F.col("n") > 0) & (F.col("n") < keep)).dropDuplicates(["node"])
         size = _boundary(small, num, den)
