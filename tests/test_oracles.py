@@ -89,6 +89,9 @@ CASES_3 = [
     ("listing_price_history", listings.listing_price_history, listings.LISTING_PRICE_HISTORY_SQL),
     ("competitor_prices", listings.competitor_prices, listings.COMPETITOR_PRICES_SQL),
     ("crawl_quality_report", listings.crawl_quality_report, listings.CRAWL_QUALITY_SQL),
+    ("trend_score_at_request", trends.trend_score_at_request, trends.TREND_SCORE_AT_REQUEST_SQL),
+    ("pooled_organizer_elasticity", events.pooled_organizer_elasticity, events.POOLED_ORGANIZER_ELASTICITY_SQL),
+    ("strategy_frontier", strategies.strategy_frontier, strategies.STRATEGY_FRONTIER_SQL),
     ("keyword_interest_trend", trends.keyword_interest_trend, trends.KEYWORD_INTEREST_TREND_SQL),
 ]
 

@@ -50,16 +50,15 @@ def price_history(cards: DataFrame) -> DataFrame:
 
 
 def latest_listing(cards: DataFrame) -> DataFrame:
-    """Per event url, the newest known ``title``, ``event_date`` and ``listed_price``: each
-    from its latest crawl that has one, the smallest value on ties."""
+    """Per event url, the newest known ``title``, ``event_date`` and, if cards have prices,
+    ``listed_price``: each from its latest crawl that has one, the smallest value on ties."""
 
     def newest(value: Column) -> Column:
         return F.min(F.when(value.isNotNull(), F.struct(newest_first(F.col("crawled_at")).alias("age"), value.alias("value"))))["value"]
 
+    price = [newest(listed_price(F.col("price"))).alias("listed_price")] if "price" in cards.columns else []
     return cards.groupBy("url").agg(
-        newest(F.col("title")).alias("title"),
-        newest(parse_event_date(F.col("date"))).alias("event_date"),
-        newest(listed_price(F.col("price"))).alias("listed_price"),
+        newest(F.col("title")).alias("title"), newest(parse_event_date(F.col("date"))).alias("event_date"), *price
     )
 
 

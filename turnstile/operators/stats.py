@@ -202,6 +202,26 @@ def category_price_elasticity(events: DataFrame, group_col: str = "category") ->
     return per.withColumn("class", elasticity_class(F.col("elasticity")))
 
 
+def pooled_elasticity(events: DataFrame, group_col: str = "organizer", weight: float = 20.0) -> DataFrame:
+    """Elasticity per group, drawn towards that of all events as if the group had ``weight``
+    further events that follow it; ``own_elasticity`` is that of its events alone (null if
+    their prices are equal). Groups without a priced and attended event are left out."""
+    positive = events.where("price_value > 0 and attendance > 0")
+    pairs = positive.select(group_col, F.log(F.col("price_value").cast("double")).alias("x"), F.log(F.col("attendance").cast("double")).alias("y"))
+    varied = F.min("x") < F.max("x")
+    spread = F.when(varied, F.var_pop("x")).otherwise(0.0)
+    prior = pairs.select(F.struct(spread.alias("v"), F.when(varied, F.regr_slope("y", "x")).otherwise(0.0).alias("e"))).scalar()
+    sxx, sxy = (F.when(varied, f("y", "x")).otherwise(0.0) for f in (F.regr_sxx, F.regr_sxy))
+    groups = pairs.groupBy(group_col).agg(F.count("*").alias("pairs"), sxx.alias("_sxx"), sxy.alias("_sxy"))
+    pull = F.lit(weight) * prior["v"]
+    return groups.select(
+        group_col,
+        "pairs",
+        F.try_divide("_sxy", "_sxx").alias("own_elasticity"),
+        F.coalesce(F.try_divide(F.col("_sxy") + pull * prior["e"], F.col("_sxx") + pull), F.lit(0.0)).alias("elasticity"),
+    )
+
+
 def category_demand_curves(events: DataFrame, prices: Sequence[float]) -> DataFrame:
     """Demand and revenue that each category's past events suggest at the given prices.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -341,3 +342,24 @@ def explore_results(
 
 def filter_strategies(summary: DataFrame, selected: Sequence[str] = (BASELINE, "Demand Based")) -> DataFrame:
     return summary.where(F.col("strategy").isin(list(selected))).select("strategy", "revenue_sum", "profit_sum")
+
+
+def frontier(results: DataFrame, measures: Sequence[str] = ("revenue", "profit", "expected_demand")) -> DataFrame:
+    """The rows of ``results`` that no other row of their event beats: one that is at least as
+    high in all ``measures`` and higher in one. Rows that lack a measure are left out.
+
+    Rows are compared within their event only, which has one for each strategy. Values
+    within a relative 1e-9 are equal."""
+    whole = results.where(" and ".join(f"{m} is not null" for m in measures))
+
+    def above(a: Column, b: Column, m: str) -> Column:
+        return a[m] - b[m] > F.lit(1e-9) * F.greatest(F.abs(a[m]), F.abs(b[m]))
+
+    def beats(a: Column, b: Column) -> Column:
+        lower, higher = (reduce(Column.__or__, [above(x, y, m) for m in measures]) for x, y in ((b, a), (a, b)))
+        return higher & ~lower
+
+    rows = whole.groupBy("event_id").agg(F.collect_list(F.struct(*[c for c in whole.columns if c != "event_id"])).alias("rows"))
+    # Bound to a name of their own, the rows are gathered once for both sides.
+    kept = F.flatten(F.transform(F.array("rows"), lambda all_rows: F.filter(all_rows, lambda r: ~F.exists(all_rows, lambda o: beats(o, r)))))
+    return rows.select("event_id", F.inline(kept)).select(*results.columns)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -224,3 +226,111 @@ def interest_trend(
         F.avg(y).alias("mean_interest"),
         F.regr_slope(y, F.when(y.isNotNull(), day)).alias("slope_per_day"),
     )
+
+
+def scores_at_request(requests: DataFrame, series: DataFrame, geo: str = "") -> DataFrame:
+    """``requests`` with the ``trend_score`` of their title as it was known when they came in,
+    and the number of ``observations`` it rests on.
+
+    Known are the rows fetched up to ``requested_at``, for the three months up to its date.
+    What is known only changes with a fetch or a new day, so requests are first reduced to
+    such moments. A moment then meets the observations of its months, each in the version
+    valid at that time. A title with very many requests is split by month throughout, and its
+    requests never meet its series row by row.
+    """
+    rows = series.where(F.col("geo") == geo).select("keyword", "date", "interest", "fetched_at")
+    month = F.trunc
+    asked = requests.where("title is not null and requested_at is not null").select(F.col("title").alias("keyword"), F.col("requested_at").alias("at"))
+    asked = asked.distinct()
+
+    # The latest fetch before each request. A fetch also stands at the start of each later
+    # month that begins before the next one, so months can be searched on their own.
+    fetches = rows.select("keyword", F.col("fetched_at").alias("fetch")).distinct()
+    last = F.lead("fetch").over(Window.partitionBy("keyword").orderBy("fetch"))
+    fetches = fetches.withColumn("end", F.greatest(F.coalesce(last, asked.select(F.max("at")).scalar()), F.col("fetch")))
+    months = F.sequence(month("fetch", "month"), month("end", "month"), F.expr("interval 1 month"))
+    fetches = fetches.select("keyword", "fetch", F.explode(months).alias("month"))
+    fetches = fetches.withColumn("at", F.greatest("fetch", F.col("month").cast("timestamp_ntz")))
+    both = asked.withColumns({"month": month("at", "month"), "fetch": F.lit(None).cast("timestamp_ntz")}).unionByName(fetches)
+    before = Window.partitionBy("keyword", "month").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("known", F.max("fetch").over(before)).where("fetch is null and known is not null")
+    found = found.select("keyword", "at", "known", F.to_date("at").alias("day"))
+
+    # Versions of an observation, each valid until the next fetch of its date.
+    best = F.max(_preference(F.lit(0), F.col("interest")))["v"].alias("interest")
+    versions = rows.groupBy("keyword", "date", "fetched_at").agg(best)
+    until = F.lead("fetched_at").over(Window.partitionBy("keyword", "date").orderBy("fetched_at"))
+    versions = versions.withColumns({"until": until, "month": month("date", "month")})
+
+    moments = found.select("keyword", "known", "day").distinct().withColumn("since", F.add_months("day", -3))
+    spans = moments.withColumn("month", F.explode(F.sequence(month("since", "month"), month("day", "month"), F.expr("interval 1 month"))))
+    valid = (F.col("fetched_at") <= F.col("known")) & (F.col("until").isNull() | (F.col("until") > F.col("known")))
+    seen = spans.join(versions, ["keyword", "month"]).where(valid & (F.col("date") > F.col("since")) & (F.col("date") <= F.col("day")))
+    # At most one row for each day of three months.
+    recent = F.slice(F.sort_array(F.collect_list(F.struct("date", "interest")), False), 1, TREND_WINDOW)
+    scored = seen.groupBy("keyword", "known", "day").agg(recent.alias("recent")).select(
+        "keyword", "known", "day",
+        F.size("recent").cast("bigint").alias("observations"),
+        F.try_divide(
+            F.aggregate("recent", F.lit(0.0), lambda total, o: total + F.coalesce(o["interest"], F.lit(0))),
+            F.size(F.filter("recent", lambda o: o["interest"].isNotNull())),
+        ).alias("trend_score"),
+    )
+    answers = found.join(scored, ["keyword", "known", "day"]).select(
+        F.col("keyword").alias("_keyword"), F.col("at").alias("_at"), "observations", "trend_score"
+    )
+    kept = requests.drop("observations", "trend_score")
+    joined = kept.join(answers, (F.col("title") == F.col("_keyword")) & (F.col("requested_at") == F.col("_at")), "left")
+    return joined.drop("_keyword", "_at").withColumns(
+        {"trend_score": F.coalesce("trend_score", F.lit(0.0)), "observations": F.coalesce("observations", F.lit(0).cast("bigint"))}
+    )
+
+
+def cut_series(values: np.ndarray, penalty: float) -> list[int]:
+    """Where the segments begin that minimise the squared distances from their means plus
+    ``penalty`` each; ties go to fewer segments, then to the earlier cut."""
+    n = len(values)
+    sums, squares = np.r_[0.0, np.cumsum(values)], np.r_[0.0, np.cumsum(values * values)]
+    cost, parts, cut = np.zeros(n + 1), np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
+    for i in range(n - 1, -1, -1):
+        ends = np.arange(i + 1, n + 1)
+        spread = squares[ends] - squares[i] - (sums[ends] - sums[i]) ** 2 / (ends - i)
+        total = np.maximum(spread, 0) + penalty + cost[ends]
+        tied = ends[total <= total.min() + 1e-9 * max(1.0, abs(total.min()))]
+        cut[i] = tied[np.argmin(parts[tied])]
+        cost[i], parts[i] = total[cut[i] - i - 1], parts[cut[i]] + 1
+    starts, at = [], 0
+    while at < n:
+        starts.append(at)
+        at = int(cut[at])
+    return starts
+
+
+def interest_breaks(series: DataFrame, penalty: float = 1000.0, geo: str = "") -> DataFrame:
+    """Each keyword's interest cut into periods of a steady level: ``start_date``,
+    ``end_date``, ``observations``, ``mean_interest`` and the ``change`` from the period
+    before. A higher ``penalty`` gives fewer periods.
+
+    A keyword holds at most one observation a day here, so one task holds a few years of one
+    series, however often it was fetched."""
+    daily = latest_observations(series.where(F.col("geo") == geo)).where("interest is not null").select("keyword", "date", "interest")
+
+    def periods(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date")
+        values, dates = rows["interest"].to_numpy(np.float64), rows["date"].to_numpy()
+        starts = cut_series(values, penalty)
+        ends = [*starts[1:], len(values)]
+        means = [values[a:b].mean() for a, b in zip(starts, ends)]
+        return pd.DataFrame(
+            {
+                "keyword": rows["keyword"].iloc[0],
+                "start_date": dates[starts],
+                "end_date": dates[[b - 1 for b in ends]],
+                "observations": np.subtract(ends, starts),
+                "mean_interest": means,
+                "change": [None, *np.diff(means)],
+            }
+        )
+
+    schema = "keyword string, start_date date, end_date date, observations bigint, mean_interest double, change double"
+    return daily.groupBy("keyword").applyInPandas(periods, schema)

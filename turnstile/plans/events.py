@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.labels import price_band as band
 from turnstile.functions.labels import price_category as category
+from turnstile.functions.pricing import DEFAULT_ELASTICITY
 from turnstile.operators import features as feat
 from turnstile.operators import scenarios as sc
 from turnstile.operators import stats
+from turnstile.operators.joins import join_on_unique_key
+from turnstile.operators.price_plan import plan_prices
 from turnstile.plans.oracle_parts import EVENT_VALUES_SQL, uniform_sql
 from turnstile.sources.tables import read_table
 
@@ -117,6 +120,17 @@ FROM (SELECT category,
       FROM ({_PAIRS}) p GROUP BY category)
 """
 
+POOLED_ORGANIZER_ELASTICITY_SQL = f"""
+WITH p AS (SELECT organizer, lp AS x, lq AS y FROM ({_PAIRS}) WHERE lp IS NOT NULL),
+g AS (SELECT CASE WHEN min(x) < max(x) THEN regr_slope(y, x) ELSE 0e0 END AS e,
+             CASE WHEN min(x) < max(x) THEN var_pop(x) ELSE 0e0 END AS v FROM p),
+o AS (SELECT organizer, count(*) AS pairs, CASE WHEN min(x) < max(x) THEN regr_sxx(y, x) ELSE 0e0 END AS sxx,
+             CASE WHEN min(x) < max(x) THEN regr_sxy(y, x) ELSE 0e0 END AS sxy FROM p GROUP BY organizer)
+SELECT organizer, pairs, CASE WHEN sxx > 0 THEN sxy / sxx END AS own_elasticity,
+       CASE WHEN v > 0 THEN (sxy + 20 * v * e) / (sxx + 20 * v) ELSE 0e0 END AS elasticity
+FROM o, g
+"""
+
 IMPUTE_MEDIAN_SQL = """
 SELECT event_id, coalesce(CAST(attendance AS DOUBLE),
                           (SELECT median(CAST(attendance AS DOUBLE)) FROM attended_events)) AS attendance
@@ -213,6 +227,20 @@ def category_price_elasticity(spark: SparkSession, tables: str) -> DataFrame:
     return stats.category_price_elasticity(_events(spark, tables))
 
 
+def pooled_organizer_elasticity(spark: SparkSession, tables: str, weight: float = 20.0) -> DataFrame:
+    """Elasticity per organiser; few events count little against all events together."""
+    return stats.pooled_elasticity(_events(spark, tables), "organizer", weight)
+
+
+def price_plan_for_attendance(spark: SparkSession, tables: str, target: float | None = None) -> DataFrame:
+    """Prices at which all events together earn the most without losing visitors, or while
+    drawing ``target`` of them. Categories with too few events count as usually elastic."""
+    events = _events(spark, tables)
+    per = stats.category_price_elasticity(events).select(F.col("category").alias("_category"), F.coalesce("elasticity", F.lit(DEFAULT_ELASTICITY)).alias("e"))
+    priced = join_on_unique_key(events.where("price_value > 0 and attendance > 0"), per, "category", "_category", "left")
+    return plan_prices(priced.withColumn("e", F.coalesce("e", F.lit(DEFAULT_ELASTICITY))), target)
+
+
 def category_demand_curves(
     spark: SparkSession, tables: str, prices: Sequence[float] = tuple(range(5, 201, 5))
 ) -> DataFrame:

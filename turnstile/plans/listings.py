@@ -13,6 +13,7 @@ from turnstile.functions.parsing import parse_event_date as parse_date
 from turnstile.functions.parsing import parse_price as parse_money
 from turnstile.operators import crawls
 from turnstile.operators import listings as ls
+from turnstile.operators import matching
 from turnstile.operators.quantiles import exact_quantiles
 from turnstile.session import materialize, output_dir, run_dir
 from turnstile.sources import pages as pg
@@ -342,3 +343,16 @@ def crawl_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Daily health of both sites' crawls, to notice outages and changed pages."""
     tickets = crawls.crawl_quality(read_table(spark, tables, "ticket_cards"), ls.TICKET_SOURCE)
     return tickets.unionByName(crawls.crawl_quality(read_table(spark, tables, "group_cards"), ls.GROUP_SOURCE))
+
+
+def same_event_across_sites(spark: SparkSession, tables: str, least: float = 0.8) -> DataFrame:
+    """Every listing of both sites with a key that the listings of one event share."""
+    sites = [(ls.TICKET_SOURCE, "ticket_cards"), (ls.GROUP_SOURCE, "group_cards")]
+    listings = [crawls.latest_listing(read_table(spark, tables, name)).select("url", "title", "event_date") for _, name in sites]
+    found = matching.match_listings(*listings, least)
+    keys = [found.select(F.col(c).alias("url"), F.col("left_url").alias("_key"), "similarity") for c in ("left_url", "right_url")]
+    rows = [
+        each.select(F.lit(source).alias("source"), "url").join(key, "url", "left").select("source", "url", F.coalesce("_key", "url").alias("event_key"), "similarity")
+        for (source, _), each, key in zip(sites, listings, keys)
+    ]
+    return rows[0].unionByName(rows[1])

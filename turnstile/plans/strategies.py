@@ -198,6 +198,18 @@ GROUP BY q.strategy, q.measure, q1, median, q3
 """
 
 
+_ABOVE = "{a}.{m} - {b}.{m} > 1e-9 * greatest(abs({a}.{m}), abs({b}.{m}))"
+_MEASURES = ("revenue", "profit", "expected_demand")
+
+STRATEGY_FRONTIER_SQL = f"""
+WITH r AS (SELECT event_id, strategy, optimized_price, expected_demand, revenue, profit FROM ({_RESULTS}) x
+           WHERE revenue IS NOT NULL AND profit IS NOT NULL AND expected_demand IS NOT NULL)
+SELECT * FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM r o WHERE o.event_id = r.event_id AND ({" OR ".join(_ABOVE.format(a="o", b="r", m=m) for m in _MEASURES)})
+                      AND NOT ({" OR ".join(_ABOVE.format(a="r", b="o", m=m) for m in _MEASURES)}))
+"""
+
+
 def _catalogue(spark: SparkSession, tables: str, kind: str | None = None) -> DataFrame:
     """The strategy catalogue, or its strategies of one type."""
     catalogue = read_table(spark, tables, "pricing_strategies")
@@ -281,6 +293,12 @@ def change_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     return stats.box_stats(long, ["strategy", "measure"])
 
 
+def strategy_frontier(spark: SparkSession, tables: str) -> DataFrame:
+    """Per event, the strategies that none beats in revenue, profit and demand at once."""
+    results = priced_events(spark, tables)
+    return st.frontier(results.select("event_id", "strategy", "optimized_price", "expected_demand", "revenue", "profit"))
+
+
 def distinct_strategies(spark: SparkSession, tables: str) -> DataFrame:
     return priced_events(spark, tables).select("strategy").distinct()
 

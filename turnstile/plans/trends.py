@@ -110,6 +110,19 @@ FROM s LEFT JOIN q ON q.keyword = s.category LEFT JOIN t ON t.keyword = s.catego
 """
 
 
+#: The mean of the 7 latest dates known to a request, each in its version of that time.
+TREND_SCORE_AT_REQUEST_SQL = """
+WITH a AS (SELECT DISTINCT title, requested_at AS t, CAST(requested_at AS DATE) AS d FROM quote_requests),
+k AS (SELECT a.*, i.date, i.interest, row_number() OVER (PARTITION BY title, t, date ORDER BY fetched_at DESC, interest DESC NULLS LAST) AS v
+      FROM a JOIN interest_series i ON i.keyword = a.title AND i.geo = '' AND i.fetched_at <= a.t
+                                   AND i.date > a.d - INTERVAL 3 MONTH AND i.date <= a.d),
+r AS (SELECT *, row_number() OVER (PARTITION BY title, t ORDER BY date DESC) AS place FROM k WHERE v = 1),
+s AS (SELECT title, t, avg(interest) AS score, count(*) AS n FROM r WHERE place <= 7 GROUP BY ALL)
+SELECT q.request_id, q.requested_at, q.title, coalesce(s.score, 0e0) AS trend_score, coalesce(s.n, 0) AS observations
+FROM quote_requests q LEFT JOIN s ON s.title = q.title AND s.t = q.requested_at
+"""
+
+
 def _series(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "interest_series")
 
@@ -198,3 +211,14 @@ def trend_correlation(spark: SparkSession, tables: str, as_of: str = "2025-07-01
 def keyword_interest_trend(spark: SparkSession, tables: str, as_of: str = "2025-07-01") -> DataFrame:
     """Which keywords' search interest is rising: slope of the latest 28 observations."""
     return tr.interest_trend(_series(spark, tables), as_of)
+
+
+def trend_score_at_request(spark: SparkSession, tables: str) -> DataFrame:
+    """Every quote request with its event's trend score as it was known at that time."""
+    rows = tr.scores_at_request(read_table(spark, tables, "quote_requests"), _series(spark, tables))
+    return rows.select("request_id", "requested_at", "title", "trend_score", "observations")
+
+
+def interest_breaks(spark: SparkSession, tables: str, penalty: float = 1000.0) -> DataFrame:
+    """When search interest in a keyword moved to a new level."""
+    return tr.interest_breaks(_series(spark, tables), penalty)
