@@ -74,3 +74,37 @@ def test_each_quote_is_answered_once_from_the_stored_model(spark, small_tables):
     rows = models.model_quote_prices(spark, small_tables).collect()
     assert len({r["request_id"] for r in rows}) == len(rows) == read_table(spark, small_tables, "quote_requests").count()
     assert any(r["base_price"] is not None for r in rows)
+
+
+def test_an_unfinished_model_leaves_the_stored_one_in_use(spark, small_tables):
+    path = models.model_dir(spark, small_tables, "demand")
+    before = models.saved_model(spark, small_tables, "demand")
+    # What a save leaves behind that stops before its last step.
+    spark.range(1).write.parquet(f"{path}/99999999999999999999-unfinished/pipeline")
+    after = models.saved_model(spark, small_tables, "demand")
+    assert (after.kind, after.coefficients, after.extras) == (before.kind, before.coefficients, before.extras)
+
+
+def test_price_intervals_hold_the_stated_share_of_unseen_prices(spark, tables):
+    rows = models.price_intervals(spark, tables).collect()
+    parts = {part: [r for r in rows if r["part"] == part] for part in ("fit", "calibration", "test")}
+    errors = sorted(abs(r["price_value"] - r["base_price"]) for r in parts["calibration"])
+    width = errors[-(-9 * (len(errors) + 1) // 10) - 1]
+    for r in rows:
+        assert r["lower_price"] == pytest.approx(max(0.0, r["base_price"] - width))
+        assert r["upper_price"] == pytest.approx(r["base_price"] + width)
+    held = sum(r["lower_price"] <= r["price_value"] <= r["upper_price"] for r in parts["test"]) / len(parts["test"])
+    assert 0.8 < held < 0.98
+    stored = md.FittedModel.load(spark, models.model_dir(spark, tables, "price_interval"))
+    assert stored.extras["interval_width"] == pytest.approx(width)
+    none = models.with_interval(spark.createDataFrame([(5.0,)], "base_price double"), None).first()
+    assert none["lower_price"] is None and none["upper_price"] is None
+
+
+def test_the_demand_factor_report_equals_its_parts(spark, small_tables):
+    events = read_table(spark, small_tables, "attended_events")
+    report = models.demand_factor_report(spark, small_tables).first()
+    assert _close(report["price_elasticity"], stats.price_elasticity(events).first()["elasticity"])
+    assert report["weekday_effect"] == {r["day_of_week"]: pytest.approx(r["mean_attendance"]) for r in stats.weekday_effect(events).collect()}
+    ranked = [(r["feature"], r["importance"]) for r in models.feature_importance(spark, small_tables).orderBy("rank").collect()]
+    assert [(f["feature"], f["importance"]) for f in report["feature_importance"]] == ranked

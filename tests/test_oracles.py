@@ -89,6 +89,9 @@ CASES_3 = [
     ("listing_price_history", listings.listing_price_history, listings.LISTING_PRICE_HISTORY_SQL),
     ("competitor_prices", listings.competitor_prices, listings.COMPETITOR_PRICES_SQL),
     ("crawl_quality_report", listings.crawl_quality_report, listings.CRAWL_QUALITY_SQL),
+    ("label_listings", listings.label_listings, listings.LABEL_LISTINGS_SQL),
+    ("realised_elasticity", quotes.realised_elasticity, quotes.REALISED_ELASTICITY_SQL),
+    ("crawl_outage_alerts", streams.crawl_outage_alerts, listings.CRAWL_OUTAGES_SQL),
     ("trend_score_at_request", trends.trend_score_at_request, trends.TREND_SCORE_AT_REQUEST_SQL),
     ("pooled_organizer_elasticity", events.pooled_organizer_elasticity, events.POOLED_ORGANIZER_ELASTICITY_SQL),
     ("strategy_frontier", strategies.strategy_frontier, strategies.STRATEGY_FRONTIER_SQL),
@@ -101,6 +104,10 @@ def test_strategy_and_listing_jobs_match_sql(spark, tables, name, job, sql):
     compare(job(spark, tables), tables, sql)
 
 
+def test_market_reach_is_within_a_twentieth(spark, tables):
+    compare(listings.market_reach(spark, tables), tables, listings.MARKET_REACH_SQL, tol=0.05)
+
+
 ALL_CASES = CASES + CASES_2 + CASES_3
 
 

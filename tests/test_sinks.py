@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
+from turnstile.operators import crawls
 from turnstile.plans import listings, trends
-from turnstile.sources.csv_files import read_csv_table, write_csv
+from turnstile.sources.csv_files import MISSING_TOKENS, read_csv_table, write_csv
 from turnstile.sources.tables import SCHEMAS
 
 D = dt.datetime
@@ -87,3 +89,53 @@ def test_csv_keeps_every_value(spark, scratch):
     write_csv(table, path)
     back = read_csv_table(spark, path, table.schema, missing=())
     assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
+
+
+def test_csv_columns_follow_the_header_of_each_file(spark, scratch):
+    """Made-up files that order their columns differently, have others, or only a header."""
+    folder = Path(_folder(scratch, "csv"))
+    folder.mkdir()
+    files = {
+        "a.csv": 'title,url,price\nA,u1,$5\n"two\nlines, one cell",u2,NULL\n',
+        "b.csv": "\ufeffprice,title,extra,url\n$7,B,x,u3\n,,,\n",
+        "c.csv": "url\nu4\n",
+        "d.csv": "title,price,url\n",
+        "e.csv": "",
+    }
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    got = read_csv_table(spark, str(folder), "url string, title string, price string").collect()
+    want = [("u1", "A", "$5"), ("u2", "two\nlines, one cell", None), ("u3", "B", "$7"), (None, None, None), ("u4", None, None)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_landed_csv_is_processed_with_all_missing_texts(spark, scratch):
+    root = Path(_folder(scratch, "landed"))
+    (root / "tickets").mkdir(parents=True)
+    lines = [f"2025-07-02,u{i},{token}" for i, token in enumerate(MISSING_TOKENS)]
+    (root / "tickets" / "1.csv").write_text("\n".join(["date,url,title", *lines]))
+    (root / "tickets" / "2.csv").write_text("title,price,date,url\nReal,$12.50,2025-07-04,u99\n")
+    rows = {r["url"]: r for r in listings.process_landed_csv(spark, str(root / "tickets"), str(root / "groups")).collect()}
+    assert len(rows) == len(MISSING_TOKENS) + 1
+    assert all(rows[f"u{i}"]["title"] == "Unknown Event" for i in range(len(MISSING_TOKENS)))
+    assert (rows["u99"]["title"], rows["u99"]["price_value"], rows["u99"]["event_date"]) == ("Real", 12.5, D(2025, 7, 4))
+
+
+def test_reach_answers_any_range_and_takes_later_cards(spark, scratch):
+    """Made-up cards of two cities; one event shows in both, and some cards land late."""
+    path, days = f"{_folder(scratch, 'reach')}/summaries", [D(2025, 6, 1), D(2025, 6, 2), D(2025, 6, 5)]
+    for landed in (days[:2], days[1:]):
+        root = _folder(scratch, "reach-tables")
+        cards = [(day, city, None, 1, None, f"{city if i else 'both'}-{i}-{day.day % 2}", None, None) for day in landed for city in "AB" for i in range(30)]
+        for name in ("ticket_cards", "group_cards"):
+            _land(spark, root, name, cards)
+        listings.add_reach(spark, root, path)
+    stored = spark.read.parquet(path)
+
+    def exact(first, last, cities):
+        shown = [d.day % 2 for d in days if first <= d.day <= last]
+        return len({(city if i else "both", i, odd) for odd in shown for city in cities for i in range(30)})
+
+    for first, last, cities in ((1, 5, "A"), (1, 5, "AB"), (2, 2, "AB"), (3, 4, "A")):
+        got = crawls.reach_between(stored, f"2025-06-0{first}", f"2025-06-0{last}", list(cities)).first()["reach"]
+        assert abs(got - exact(first, last, cities)) <= 0.05 * got

@@ -87,3 +87,40 @@ def test_listing_stream_keeps_every_card_once(spark, scratch):
     want = listings.process_listings(tickets, groups).drop("processed_at")
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert got.where(F.col("title") == "Unknown Event").count() == 1
+
+
+def test_outage_alerts_are_corrected_by_late_cards_and_survive_a_restart(spark, scratch):
+    """Made-up crawls: an alert rises while its search is silent, and a late card splits it."""
+    root, day = _fresh(scratch, "outages"), dt.timedelta(days=1)
+    start = D(2025, 6, 1)
+
+    def cards(*times):
+        return [(start + t * day, "Hanoi", None, 1, None, "u", None, None) for t in times]
+
+    _land(spark, root, "ticket_cards", cards(0, 0, 1))
+    _land(spark, root, "group_cards", cards(4))
+
+    def alerts():
+        jobs.start_outage_stream(spark, root, root, f"{root}/ckpt").awaitTermination()
+        rows = jobs.current_outages(spark, root).orderBy("source", "silent_from").collect()
+        return [(r["source"], (r["silent_from"] - start) / day, (r["alert_at"] - start) / day, r["resumed_at"] and (r["resumed_at"] - start) / day) for r in rows]
+
+    assert alerts() == [("Eventbrite", 1, 2, None)]
+    _land(spark, root, "ticket_cards", cards(7))
+    assert alerts() == [("Eventbrite", 1, 2, 7), ("Meetup", 4, 5, None)]
+    _land(spark, root, "ticket_cards", cards(3, 3.5, 1))
+    _land(spark, root, "group_cards", cards(6.5))
+    assert alerts() == [("Eventbrite", 1, 2, 3), ("Eventbrite", 3.5, 4.5, 7), ("Meetup", 4, 5, 6.5)]
+
+
+def test_repricing_survives_a_restart(spark, scratch):
+    """Made-up sales; the second round corrects a day, repeats one and adds a request."""
+    root = _fresh(scratch, "repricing")
+    first = [(1, dt.date(2025, 6, 1), 10.0, 5, D(2025, 6, 2)), (2, dt.date(2025, 6, 1), 20.0, 50, D(2025, 6, 2))]
+    second = [(1, dt.date(2025, 6, 1), 12.0, 6, D(2025, 6, 3)), first[1], (3, dt.date(2025, 6, 4), 8.0, 30, D(2025, 6, 5))]
+    for rows in (first, second):
+        _land(spark, root, "quote_outcomes", rows)
+        jobs.start_repricing_stream(spark, root, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = {r["request_id"]: (r["tickets_sold"], r["current_price"], r["new_price"]) for r in spark.read.parquet(f"{root}/out/prices").collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1][:2] == (6, 12.0) and got[1][2] < 12.0 and got[2][2] > 20.0 and got[3] == (30, 8.0, 8.0)

@@ -12,6 +12,8 @@ DataFrame, saves to and loads from shared storage.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -24,6 +26,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.sources.tables import folder_names, path_exists
 
 SEED = 42
 
@@ -221,6 +224,9 @@ class FittedModel:
     # storage --------------------------------------------------------------
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the newest version under ``path``. Earlier versions stay, and
+        the newest stays in use until this one is complete."""
+        version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         meta = {
             "kind": self.kind,
             "features": self.features,
@@ -231,15 +237,24 @@ class FittedModel:
             "extras": self.extras,
         }
         if self.pipeline is not None:
-            self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        # Written last: a model with metadata is complete.
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+            self.pipeline.write().save(f"{version}/pipeline")
+        # Written last: a version with metadata is complete.
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{version}/meta")
+
+    @staticmethod
+    def newest(spark: SparkSession, path: str) -> str | None:
+        """The folder of the newest complete version under ``path``."""
+        versions = (f"{path}/{name}" for name in reversed(folder_names(spark, path)))
+        return next((v for v in versions if path_exists(spark, f"{v}/meta/_SUCCESS")), None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        version = cls.newest(spark, path)
+        if version is None:
+            raise FileNotFoundError(f"no complete model under {path}")
+        meta = json.loads(spark.read.text(f"{version}/meta").first()[0])
         scaler = Scaler(**meta["scaler"]) if meta["scaler"] else None
-        pipeline = PipelineModel.load(f"{path}/pipeline") if meta["kind"] in TREE_KINDS else None
+        pipeline = PipelineModel.load(f"{version}/pipeline") if meta["kind"] in TREE_KINDS else None
         return cls(
             kind=meta["kind"],
             features=meta["features"],

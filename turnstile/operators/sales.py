@@ -59,3 +59,22 @@ def reprice_by_sales(sales: DataFrame) -> DataFrame:
         .otherwise(1.0)
     )
     return sales.select("request_id", "tickets_sold", "current_price", (F.col("current_price") * factor).alias("new_price"))
+
+
+def realised_elasticity(reports: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per category, how sales reacted to price changes within each request, and the mean
+    elasticity that the quotes assumed. ``quotes`` has ``request_id``, ``category`` and
+    ``elasticity``. Only requests sold at two different prices or more take part."""
+    days = counting_reports(reports).where("tickets_sold > 0 and accepted_price > 0")
+    x, y = F.log("accepted_price"), F.log(F.col("tickets_sold").cast("double"))
+    # Sums around the request's own means, so only its changes count.
+    changes = days.groupBy("request_id").agg(
+        F.regr_sxx(y, x).alias("_sxx"), F.regr_sxy(y, x).alias("_sxy"), F.count("*").alias("_days"),
+        (F.min("accepted_price") < F.max("accepted_price")).alias("_changed"),
+    )
+    return changes.where("_changed").join(quotes, "request_id").groupBy("category").agg(
+        (F.sum("_sxy") / F.sum("_sxx")).alias("realised_elasticity"),
+        F.avg("elasticity").alias("assumed_elasticity"),
+        F.count("*").alias("requests"),
+        F.sum("_days").alias("sales_days"),
+    )

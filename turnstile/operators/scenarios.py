@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions import calendar as cal
@@ -23,10 +23,14 @@ PRICE_LOW, PRICE_SPAN = 0.8, 0.4
 DEMAND_LOW, DEMAND_SPAN = 0.7, 0.6
 
 
+def split_draw(seed: int = SEED, id_col: str = "event_id") -> Column:
+    """The event's draw in [0, 1) that decides its part of a split."""
+    return uniform(keyed(str(seed), F.col(id_col), "split"))
+
+
 def split_flag(events: DataFrame, seed: int = SEED, test_size: float = TEST_SIZE, id_col: str = "event_id") -> DataFrame:
     """Add ``is_test``: true when the event's draw ``u(seed:id:split)`` is below ``test_size``."""
-    u = uniform(keyed(str(seed), F.col(id_col), "split"))
-    return events.withColumn("is_test", u < F.lit(test_size))
+    return events.withColumn("is_test", split_draw(seed, id_col) < F.lit(test_size))
 
 
 def expand_scenarios(

@@ -18,7 +18,7 @@ from turnstile.operators.quantiles import exact_quantiles
 from turnstile.session import materialize, output_dir, run_dir
 from turnstile.sources import pages as pg
 from turnstile.sources.csv_files import read_csv_table, write_csv
-from turnstile.sources.reports import read_dated, store, write_dated
+from turnstile.sources.reports import read_dated, store, write_dated, write_table
 from turnstile.sources.tables import SCHEMAS, read_table
 
 AS_OF = "2025-07-01"
@@ -109,6 +109,39 @@ SELECT source, crawl_date, coalesce(cards, 0) AS cards, coalesce(events, 0) AS e
 FROM d LEFT JOIN t USING (source, crawl_date)
 """
 
+_PLAIN = r"regexp_replace(regexp_replace(lower(title), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')"
+
+LABEL_LISTINGS_SQL = f"""
+WITH c AS (SELECT *, {_EVENT_DATE} AS dated, {_PLAIN} AS name FROM ({LISTED_PRICES_SQL})),
+u AS (SELECT url, first(dated ORDER BY crawled_at DESC, dated) FILTER (WHERE dated IS NOT NULL) AS shown FROM c GROUP BY url),
+m AS (SELECT DISTINCT c.url, e.event_id, e.title, e.category, e.event_date, e.attendance
+      FROM c JOIN u USING (url) JOIN (SELECT *, {_PLAIN} AS name FROM attended_events WHERE source = 'Eventbrite') e
+        ON e.name = c.name AND CAST(e.event_date AS DATE) = CAST(u.shown AS DATE)),
+o AS (SELECT *, count(*) OVER (PARTITION BY url) AS events, count(*) OVER (PARTITION BY event_id) AS urls FROM m)
+SELECT o.url, event_id, o.title, category, event_date,
+       (SELECT first(listed ORDER BY crawled_at DESC, listed) FROM c
+        WHERE c.url = o.url AND crawled_at < o.event_date AND listed IS NOT NULL) AS price_value,
+       attendance
+FROM o WHERE events = 1 AND urls = 1 AND attendance IS NOT NULL
+"""
+
+#: Days and locations with the exact number of distinct events of the 28 days up to them.
+MARKET_REACH_SQL = """
+WITH c AS (SELECT DISTINCT search_location, CAST(crawled_at AS DATE) AS day, url FROM
+           (SELECT search_location, crawled_at, url FROM ticket_cards UNION ALL SELECT search_location, crawled_at, url FROM group_cards)),
+d AS (SELECT search_location, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM c GROUP BY search_location)
+SELECT d.search_location, d.day, CAST(count(DISTINCT c.url) AS DOUBLE) AS reach
+FROM d LEFT JOIN c ON c.search_location = d.search_location AND c.day > d.day - INTERVAL 28 DAY AND c.day <= d.day GROUP BY ALL
+"""
+
+CRAWL_OUTAGES_SQL = """
+WITH c AS (SELECT DISTINCT 'Eventbrite' AS source, search_location, crawled_at AS t FROM ticket_cards
+           UNION SELECT DISTINCT 'Meetup', search_location, crawled_at FROM group_cards),
+n AS (SELECT *, lead(t) OVER (PARTITION BY source, search_location ORDER BY t) AS later, max(t) OVER () AS latest FROM c)
+SELECT source, search_location, t AS silent_from, t + INTERVAL 24 HOUR AS alert_at, later AS resumed_at
+FROM n WHERE coalesce(later, latest) > t + INTERVAL 24 HOUR
+"""
+
 LAND_ENRICHED_LISTINGS_SQL = f"""
 SELECT 'Eventbrite' AS source, c.crawled_at, c.url, d.title, c.date, c.price, CAST(NULL AS VARCHAR) AS group_name,
        d.organizer, d.tickets, d.description, d.location, d.date_time, CAST(NULL AS VARCHAR) AS attendees
@@ -356,3 +389,27 @@ def same_event_across_sites(spark: SparkSession, tables: str, least: float = 0.8
         for (source, _), each, key in zip(sites, listings, keys)
     ]
     return rows[0].unionByName(rows[1])
+
+
+def label_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the ticketed listings with a known attendance as training events, and all other
+    urls with the reason to a quarantine table; return the training events."""
+    cards = read_table(spark, tables, "ticket_cards")
+    events = read_table(spark, tables, "attended_events").where(F.col("source") == ls.TICKET_SOURCE)
+    root = run_dir(spark, "label_listings")
+    matches = store(crawls.match_attendance(cards, events), f"{root}/matches")
+    write_table(matches.where("reason is not null").select("url", "reason"), f"{root}/quarantine")
+    return store(crawls.label_listings(cards, matches), f"{root}/labelled_events")
+
+
+def add_reach(spark: SparkSession, tables: str, path: str) -> None:
+    """Add the cards landed in a folder to the stored daily summaries, which aren't read."""
+    for name in ("ticket_cards", "group_cards"):
+        crawls.reach_summaries(read_table(spark, tables, name)).write.mode("append").parquet(path)
+
+
+def market_reach(spark: SparkSession, tables: str, days: int = 28) -> DataFrame:
+    """The distinct events that each city's searches showed over the days up to each day."""
+    path = f"{run_dir(spark, 'market_reach')}/summaries"
+    add_reach(spark, tables, path)
+    return crawls.moving_reach(spark.read.parquet(path), days)

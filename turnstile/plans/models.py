@@ -3,6 +3,8 @@ end-to-end scenario simulation built on them."""
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ from turnstile.operators import scenarios as sc
 from turnstile.operators import stats
 from turnstile.operators import strategies as st
 from turnstile.operators import trends as tr
+from turnstile.operators.quantiles import exact_quantiles
 from turnstile.session import folder_key, materialize, output_dir, run_dir
 from turnstile.sources.reports import store, write_report_json, write_table
-from turnstile.sources.tables import path_exists, read_table
+from turnstile.sources.tables import read_table
 
 AS_OF = feat.DEFAULT_AS_OF
 DEMAND_CANDIDATES = ("linear", "random_forest", "gradient_boosting")
@@ -59,9 +62,9 @@ def upcoming_price_table(spark: SparkSession, tables: str, demand: md.FittedMode
     return _model_rows(demand.predict(df, "predicted_demand", demand_sources(AS_OF)), feat.UPCOMING_PRICE_FEATURES, "price_value")
 
 
-def _model_rows(df: DataFrame, features, label: str) -> DataFrame:
+def _model_rows(df: DataFrame, features, label: str, *more: str) -> DataFrame:
     """The columns that fits and metrics read, stored once; titles and texts stay behind."""
-    columns = dict.fromkeys(["event_id", *features, label, "is_test"])
+    columns = dict.fromkeys(["event_id", *features, label, "is_test", *more])
     return materialize(df.select(*columns, md.complete(features, label).alias("usable")))
 
 
@@ -202,6 +205,39 @@ def train_price_model(spark: SparkSession, tables: str) -> DataFrame:
     return store(board, f"{path}_leaderboard")
 
 
+def price_intervals(spark: SparkSession, tables: str, level: float = 0.9) -> DataFrame:
+    """Every event's predicted price with limits that hold the real price in a ``level`` share
+    of new events. The model is saved with the width, so they get limits too.
+
+    The model is fitted and chosen on three fifths of the events. The errors on a further
+    fifth, which it has never seen, give the width; the last fifth is left to check it.
+    """
+    events = read_table(spark, tables, "attended_events")
+    df = feat.pricing_features(events, _scores(spark, tables))
+    draw = sc.split_draw()
+    part = F.when(draw < 0.2, "test").when(draw < 0.4, "calibration").otherwise("fit")
+    # A fifth of the fitting rows chooses between the candidates.
+    df = _model_rows(df.withColumns({"part": part, "is_test": draw < 0.52}), feat.PRICE_FEATURES, "price_value", "part").where("usable")
+    model, _ = _select(df.where("part = 'fit'"), feat.PRICE_FEATURES, "price_value", md.LINEAR_KINDS)
+    priced = materialize(model.predict(df, "base_price").select("event_id", "part", "price_value", "base_price"))
+    errors = priced.where("part = 'calibration'").select(F.lit(0).alias("all"), F.abs(F.col("price_value") - F.col("base_price")).alias("value"))
+    n = errors.count()
+    place = math.ceil(Fraction(str(level)) * (n + 1))
+    width = None
+    if place <= n:
+        width = exact_quantiles(errors, ["all"], [(place - 1) / max(1, n - 1)], ["width"]).first()["width"]
+    model.extras = {"interval_level": level, "interval_width": width}
+    model.save(spark, model_dir(spark, tables, "price_interval"))
+    return with_interval(priced, width)
+
+
+def with_interval(priced: DataFrame, width: float | None) -> DataFrame:
+    """``priced`` with ``lower_price`` and ``upper_price`` around its ``base_price``."""
+    w = F.lit(width).cast("double")
+    lower = F.when(w.isNotNull(), F.greatest(F.col("base_price") - w, F.lit(0.0)))
+    return priced.withColumns({"lower_price": lower, "upper_price": F.col("base_price") + w})
+
+
 def train_upcoming_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train the price candidates on predicted demand and save the winner."""
     model, board = train_price(spark, tables, saved_model(spark, tables, "demand"))
@@ -217,7 +253,7 @@ def saved_model(spark: SparkSession, tables: str, name: str) -> md.FittedModel:
     """The stored model of a table folder, training and storing it first if absent. A
     model that exists but cannot be read stops the job."""
     path = model_dir(spark, tables, name)
-    if not path_exists(spark, f"{path}/meta/_SUCCESS"):
+    if md.FittedModel.newest(spark, path) is None:
         TRAINERS[name](spark, tables)
     return md.FittedModel.load(spark, path)
 
@@ -303,8 +339,8 @@ def demand_factor_report(spark: SparkSession, tables: str) -> DataFrame:
         corr.alias("trend_correlation"),
         ranked.alias("feature_importance"),
     )
-    path = f"{run_dir(spark, 'demand_factor_report')}/report"
-    write_table(report, path, "json")
+    report = materialize(report)
+    write_table(report, f"{run_dir(spark, 'demand_factor_report')}/report", "json")
     return report
 
 

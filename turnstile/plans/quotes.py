@@ -11,6 +11,7 @@ from turnstile.functions import pricing as pr
 from turnstile.functions.labels import elasticity_class as klass
 from turnstile.operators import quotes as q
 from turnstile.operators import sales
+from turnstile.operators.joins import join_on_unique_key
 from turnstile.session import output_dir
 from turnstile.sources.reports import store
 from turnstile.sources.tables import read_table
@@ -166,6 +167,19 @@ SELECT request_id, optimal_price, charged_price, charged_price / nullif(optimal_
 FROM e
 """
 
+REALISED_ELASTICITY_SQL = f"""
+WITH d AS (SELECT request_id, ln(accepted_price) AS x, ln(tickets_sold) AS y
+           FROM (SELECT *, row_number() OVER (PARTITION BY request_id, sale_date ORDER BY reported_at DESC,
+                                              tickets_sold DESC NULLS LAST, accepted_price DESC NULLS LAST) AS place
+                 FROM quote_outcomes) WHERE place = 1 AND tickets_sold > 0 AND accepted_price > 0),
+r AS (SELECT request_id, regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy, count(*) AS days FROM d GROUP BY request_id HAVING min(x) < max(x)),
+q AS (SELECT n.request_id, n.elasticity, e.category FROM ({QUOTE_DEFAULTS_SQL}) n JOIN quote_requests USING (request_id)
+      LEFT JOIN attended_events e USING (event_id))
+SELECT category, sum(sxy) / sum(sxx) AS realised_elasticity, avg(elasticity) AS assumed_elasticity, count(*) AS requests,
+       CAST(sum(days) AS BIGINT) AS sales_days
+FROM r JOIN q USING (request_id) GROUP BY category
+"""
+
 DEMAND_REPRICING_SQL = f"""
 WITH s AS ({REQUEST_SALES_SQL}), m AS (SELECT avg(tickets_sold) AS m FROM s)
 SELECT request_id, tickets_sold, current_price,
@@ -272,3 +286,10 @@ def quote_curve(spark: SparkSession, tables: str) -> DataFrame:
 def format_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Display strings of each quote."""
     return q.format_quotes(q.priced_quotes(_normalised(spark, tables)))
+
+
+def realised_elasticity(spark: SparkSession, tables: str) -> DataFrame:
+    """How sales really react to price changes, per category, against what quotes assumed."""
+    events = read_table(spark, tables, "attended_events").select(F.col("event_id").alias("_event"), "category")
+    quotes = join_on_unique_key(_normalised(spark, tables), events, "event_id", "_event", "left")
+    return sales.realised_elasticity(read_table(spark, tables, "quote_outcomes"), quotes.select("request_id", "category", "elasticity"))

@@ -6,8 +6,9 @@ multi-line CSV file cannot be split across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,9 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+#: Columns that a file may have at most.
+MOST_COLUMNS = 256
+
 # What the reader gives for a quoted empty cell, which would else read as a null.
 _QUOTED_EMPTY = "\0"
 
@@ -31,7 +35,8 @@ def read_csv_table(
     optional: bool = False,
     missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read CSV files with a header, binding columns by header name (not position).
+    """Read CSV files with a header, binding columns by the names in each file's own header,
+    so files may order their columns differently and have others of their own.
 
     Every cell is read as text; cells that equal one of the ``missing`` texts become null,
     as cells without quotes or text always are, and the columns are then cast to
@@ -41,24 +46,43 @@ def read_csv_table(
     wanted = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     if optional and not path_exists(spark, path):
         return spark.createDataFrame([], wanted)
+    cells = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MOST_COLUMNS)])
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(cells)
+        .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("inferSchema", False)
         .option("emptyValue", _QUOTED_EMPTY)
         .csv(path)
+        .select("_metadata.file_path", "*")
     )
-    present = set(raw.columns)
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in wanted.fields])
+    named = raw.mapInArrow(lambda batches: _by_header(batches, texts.fieldNames()), texts)
     cols = []
     for f in wanted.fields:
-        if f.name in present:
-            text = F.replace(F.col(f"`{f.name}`"), F.lit(_QUOTED_EMPTY), F.lit(""))
-            cell = F.when(~text.isin(*missing), text) if missing else text
-            cols.append(_typed(cell, f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+        text = F.replace(F.col(f"`{f.name}`"), F.lit(_QUOTED_EMPTY), F.lit(""))
+        cell = F.when(~text.isin(*missing), text) if missing else text
+        cols.append(_typed(cell, f.dataType).alias(f.name))
+    return named.select(*cols)
+
+
+def _by_header(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The named columns of each file, whose first row says where they are. A file with
+    multi-line cells is never split, so its rows arrive together and in order."""
+    path, places = None, {}
+    for batch in batches:
+        files, at = batch.column("file_path").to_pylist(), 0
+        while at < len(files):
+            first = at
+            if files[at] != path:
+                path, first = files[at], at + 1
+                header = [batch.column(i + 1)[at].as_py() for i in range(MOST_COLUMNS)]
+                places = {name.lstrip("\ufeff"): i + 1 for i, name in reversed(list(enumerate(header))) if name}
+            end = next((i for i in range(at, len(files)) if files[i] != path), len(files))
+            rows = batch.slice(first, end - first)
+            columns = [rows.column(places[n]) if n in places else pa.nulls(rows.num_rows, pa.string()) for n in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
+            at = end
 
 
 def _typed(text, dtype: T.DataType):

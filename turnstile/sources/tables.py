@@ -59,6 +59,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder, sorted; none if it doesn't exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
 def read_table(spark: SparkSession, base: str, name: str, optional: bool = False) -> DataFrame:
     """Read a landed table by name and select its declared columns by name.
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from turnstile.operators import crawls
 from turnstile.operators import listings as ls
 from turnstile.operators import quotes as q
 from turnstile.operators import sales
 from turnstile.operators import trends as tr
 from turnstile.session import run_dir
 from turnstile.sources.reports import write_table
-from turnstile.sources.tables import path_exists, read_stream
+from turnstile.sources.tables import folder_names, path_exists, read_stream
 
 AS_OF = "2025-07-01"
 
@@ -172,3 +173,63 @@ def stream_demand_repricing(spark: SparkSession, tables: str) -> DataFrame:
     root = run_dir(spark, "stream_demand_repricing")
     start_repricing_stream(spark, tables, root, f"{root}/checkpoint").awaitTermination()
     return read_sink(spark, f"{root}/prices", "request_id bigint, tickets_sold bigint, current_price double, new_price double")
+
+
+# ------------------------------------------------------------------ crawl outages
+
+_RUNS_SCHEMA = "source string, search_location string, since timestamp_ntz, until timestamp_ntz"
+
+
+def _version(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def _newest_version(spark: SparkSession, folder: str, before: str = "~") -> str | None:
+    """The last complete version in ``folder`` that is older than ``before``."""
+    names = (name for name in reversed(folder_names(spark, folder)) if name < before)
+    return next((f"{folder}/{name}" for name in names if path_exists(spark, f"{folder}/{name}/_SUCCESS")), None)
+
+
+def start_outage_stream(
+    spark: SparkSession, tables: str, sink: str, checkpoint: str, hours: int = 24, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Watch both sites' cards for searches that have gone silent; ``current_outages`` reads
+    the alerts.
+
+    Each batch joins its crawls with the runs of crawls known so far, which are few, and
+    writes runs and alerts as a new version. A late card thereby splits, shortens or ends a
+    silence. A repeated batch starts from the version before it and replaces its own.
+    """
+    sites = [(ls.TICKET_SOURCE, "ticket_cards"), (ls.GROUP_SOURCE, "group_cards")]
+    cards = [
+        read_stream(spark, tables, name, max_files_per_trigger).select(F.lit(source).alias("source"), "search_location", "crawled_at")
+        for source, name in sites
+    ]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        session, version = batch.sparkSession, _version(batch_id)
+        crawled = batch.distinct().select("source", "search_location", F.col("crawled_at").alias("since"), F.col("crawled_at").alias("until"))
+        known = _newest_version(session, f"{sink}/runs", version)
+        runs = crawled if known is None else crawled.unionByName(session.read.schema(_RUNS_SCHEMA).parquet(known))
+        write_table(crawls.active_runs(runs, hours), f"{sink}/runs/{version}")
+        stored = session.read.schema(_RUNS_SCHEMA).parquet(f"{sink}/runs/{version}")
+        write_table(crawls.outages(stored, hours), f"{sink}/alerts/{version}")
+
+    writer = cards[0].unionByName(cards[1]).writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.foreachBatch(land).start()
+
+
+def current_outages(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts as of the last complete batch."""
+    schema = "source string, search_location string, silent_from timestamp_ntz, alert_at timestamp_ntz, resumed_at timestamp_ntz"
+    newest = _newest_version(spark, f"{sink}/alerts")
+    return spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(newest)
+
+
+def crawl_outage_alerts(spark: SparkSession, tables: str, hours: int = 24) -> DataFrame:
+    """Searches that delivered nothing for longer than ``hours``, from the cards as a stream."""
+    root = run_dir(spark, "crawl_outage_alerts")
+    start_outage_stream(spark, tables, root, f"{root}/checkpoint", hours).awaitTermination()
+    return current_outages(spark, root)
