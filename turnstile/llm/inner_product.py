@@ -66,7 +66,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     same = F.size("embedding") == usual["d"]
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    vectors = vectors.where(same).withColumn("norm", norm)
+    # Written once, so that the buckets below read each length instead of working it out again.
+    vectors = materialize(vectors.where(same).withColumn("norm", norm))
     queries = queries.where(same).dropDuplicates(["query_id"])
 
     top = vectors.orderBy(F.desc("norm"), "vec_id").limit(LONGEST).toArrow()
