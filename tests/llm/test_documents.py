@@ -170,6 +170,25 @@ def test_the_surroundings_of_an_article_never_hide_it(page, mark):
     assert [b for b in found if b != "Blog"] == ["A long text that stays", "Its end"]
 
 
+@pytest.mark.parametrize(
+    "mark,stays",
+    [
+        ("div class='ad-free content'", True),
+        ("section class='search-results-story'", True),
+        ("div class='share-price-table'", True),
+        ("section id='discussion'", True),
+        ("section class='discussion'", False),
+        ("div class='comment-list'", False),
+        ("div id='ad_box_300x250'", False),
+        ("div class='wide social-bar'", False),
+    ],
+)
+def test_a_name_sets_text_aside_only_as_a_whole(mark, stays):
+    tag = mark.split()[0]
+    found = page_blocks(f"<article><p>Before<{mark}><p>Inside</p></{tag}><p>After</article>")
+    assert found == (["Before", "Inside", "After"] if stays else ["Before", "After"])
+
+
 def test_near_copies_of_an_article_on_one_host_both_keep_it(spark):
     menu = "every page of this site begins with these same words"
     article = "a story that was printed twice on this site with another last word"

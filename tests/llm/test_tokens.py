@@ -44,6 +44,14 @@ def test_words_encode_as_the_whole_text(name):
     assert [x.tolist() for x in found] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_pieces_keep_their_columns_and_nulls_have_no_place(spark):
+    rows = [(1, 3, "a"), (2, None, "b"), (3, 5, None), (3, 5, None)]
+    packed = pack_pieces(spark.createDataFrame(rows, "id long, length long, offset string"), ["id"], Capacity(tokens=8))
+    assert packed.columns == ["id", "length", "sequence_id", "offset"]
+    got = sorted((r["id"], r["length"], r["offset"] is None, r["sequence_id"] is None) for r in packed.collect())
+    assert got == [(1, 3, False, False), (2, None, True, True), (3, 5, False, False), (3, 5, False, False)]
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_packing_is_gapless_within_every_capacity(spark, rule):
     draw = random.Random(8)

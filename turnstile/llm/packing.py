@@ -103,9 +103,11 @@ def pack_pieces(pieces: DataFrame, key: list[str], capacity: Capacity = Capacity
 
     Needs a positive ``length`` no larger than the capacity; ``key`` orders pieces of equal
     length. Every piece is packed once, sequences have no gaps, and no capacity is
-    exceeded. An empty table gives an empty result.
+    exceeded. Pieces of a null length have no place: both new columns are null. Columns of the
+    same names are replaced. An empty table gives an empty result.
     """
-    pieces = materialize(pieces)
+    every = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = every.where("length is not null")
     spark = pieces.sparkSession
     parts = max(16, pieces.count() // RANKED_TOGETHER)
     pieces = pieces.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(parts)))
@@ -132,7 +134,8 @@ def pack_pieces(pieces: DataFrame, key: list[str], capacity: Capacity = Capacity
         .withColumn("sequence_id", F.expr("_base + _slot div _each"))
         .withColumn("offset", F.expr("_first + (_slot % _each) * length"))
     )
-    return placed.select(*[c for c in pieces.columns if c != "_part"], "sequence_id", "offset")
+    nowhere = every.where("length is null").withColumns({c: F.lit(None).cast("long") for c in ("sequence_id", "offset")})
+    return placed.select(*every.columns, "sequence_id", "offset").unionByName(nowhere)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, longest: int) -> DataFrame:

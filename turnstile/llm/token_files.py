@@ -34,7 +34,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     (without ending), ``width`` in bytes, ``n_docs``, ``n_ids`` and ``base``, the ids in
     all files before it.
 
-    A null text is an empty one. Repeated document ids stay separate documents. Names are
+    A null text is an empty one. Repeated document ids stay separate documents, in
+    order of their texts. Names are
     unique to an attempt, so a task that runs again never meets its earlier files.
     """
 
@@ -63,7 +64,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     files = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .repartitionByRange(F.col("doc_id").asc_nulls_first())
-        .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
+        .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
         .mapInArrow(write, "part long, path string, width long, n_docs long, n_ids long")
         .collect()
     )
