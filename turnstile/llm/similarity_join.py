@@ -251,11 +251,16 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
     def similar(d, total):
         return d * (den + num) <= total * (den - num)
 
-    def between(pairs: DataFrame, a: str, b: str, values: DataFrame, name: str) -> DataFrame:
-        """``pairs`` with the values of both nodes as ``a_<name>`` and ``b_<name>``."""
-        left = values.select(F.col("node").alias(a), F.col(name).alias(f"a_{name}"))
-        right = values.select(F.col("node").alias(b), F.col(name).alias(f"b_{name}"))
-        return pairs.join(left, a).join(right, b)
+    def sent(rows: DataFrame) -> DataFrame:
+        """Stored ``rows``, sent to every executor if they are few: the other side of a join
+        then stays where it is."""
+        return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
+
+    def sketched(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """``pairs`` with the sketches of both nodes."""
+        left = sets.select(F.col("node").alias(a), F.col("sketch").alias("a_sketch"))
+        right = sets.select(F.col("node").alias(b), F.col("sketch").alias("b_sketch"))
+        return left.join(sent(_stored(pairs)), a).join(right, b)
 
     gap = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
 
@@ -268,22 +273,23 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
     # A set whose indexed shingles are mostly shared lies near the middle of its group.
     central = lists.groupBy("node").agg((F.first("n") * (den - num) - F.count("*") * den).alias("odd"))
     pivots = (
-        lists.join(central, "node")
+        lists.join(sent(_stored(central)), "node")
         .groupBy("key")
         .agg(F.min(F.struct("odd", "node", "n")).alias("pivot"), F.count("*").alias("length"))
         .select("key", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"), "length")
     )
     listed = _stored(lists.join(pivots, "key"))
     star = listed.where("node != pivot").groupBy("node", "n", "pivot", "pivot_n").agg(F.max("length").alias("longest"))
-    star = between(star, "node", "pivot", sets, "sketch")
     # In long lists, sets that may be similar to each other without being so to the pivot
-    # are near it too.
-    reach = F.when(F.col("longest") > SHORT_LIST, gap / 2).otherwise(gap)
-    star = _stored(star.select("node", "n", "pivot", "pivot_n", similar(reach, F.col("n") + F.col("pivot_n")).alias("close")))
+    # are near it too. Most sets differ too much in size alone.
+    slack, total = F.when(F.col("longest") > SHORT_LIST, 2).otherwise(1), F.col("n") + F.col("pivot_n")
+    star = star.where(similar(F.abs(F.col("n") - F.col("pivot_n")) / slack, total))
+    close = _stored(sketched(star, "node", "pivot").where(similar(gap / slack, total)).select("node", "pivot", "n", "pivot_n"))
 
     # A set far from the pivot is compared with the rest of its lists by sketches.
-    far = listed.join(star.where("not close").select("node", "pivot"), ["node", "pivot"]).select("key", "node", "n")
-    others = listed.where("node != pivot").select("key", F.col("node").alias("other"), F.col("n").alias("other_n"))
+    members = listed.where("node != pivot")
+    far = members.join(sent(close.select("node", "pivot")), ["node", "pivot"], "left_anti").select("key", "node", "n")
+    others = members.select("key", F.col("node").alias("other"), F.col("n").alias("other_n"))
     total = F.col("n") + F.col("other_n")
     apart = (
         far.join(others, "key")
@@ -291,23 +297,20 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
         .select(F.least("node", "other").alias("u"), F.greatest("node", "other").alias("v"), total.alias("total"))
         .distinct()
     )
-    apart = _stored(between(apart, "u", "v", sets, "sketch").where(similar(gap, F.col("total"))).select("u", "v", "total"))
+    apart = _stored(sketched(apart, "u", "v").where(similar(gap, F.col("total"))).select("u", "v", "total"))
 
-    named = [star.where("close").select(c) for c in ("node", "pivot")] + [apart.select("u"), apart.select("v")]
+    named = [close.select(c) for c in ("node", "pivot")] + [apart.select("u"), apart.select("v")]
     read = named[0].union(named[1]).union(named[2]).union(named[3]).distinct()
     elements = _elements(docs, _stored(sets.drop("sketch").join(read, "node", "left_semi")), width)
 
     def compared(pairs: DataFrame, a: str, b: str) -> DataFrame:
         """``pairs`` with the shingles that only ``a`` has (``added``) and only ``b`` has
         (``gone``), and their number ``d``."""
-        # Sent to the sets, the pairs leave one of the two joins without a shuffle of sets.
-        pairs = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
-        left = elements.select(F.col("node").alias(a), F.col("elements").alias("of_a")).join(pairs, a)
+        left = elements.select(F.col("node").alias(a), F.col("elements").alias("of_a")).join(sent(pairs), a)
         both = left.join(elements.select(F.col("node").alias(b), F.col("elements").alias("of_b")), b)
         both = both.withColumn("added", F.array_except("of_a", "of_b")).withColumn("gone", F.array_except("of_b", "of_a"))
         return both.drop("of_a", "of_b").withColumn("d", F.size("added") + F.size("gone"))
 
-    close = star.where("close").select("node", "pivot", "n", "pivot_n")
     measured = _stored(
         compared(close, "node", "pivot")
         .withColumn("linked", similar(F.col("d"), F.col("n") + F.col("pivot_n")))
@@ -316,10 +319,13 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
     found = measured.where("linked").select(F.col("node").alias("u"), F.col("pivot").alias("v"))
     far_links = compared(apart, "u", "v").where(similar(F.col("d"), F.col("total"))).select("u", "v")
     found = _stored(found.unionByName(far_links))
-    # Two sets near one pivot may be similar unless both are linked to it.
-    open_pivots = measured.groupBy("pivot").agg(F.count("*").alias("sets"), F.min("linked").alias("all_linked"))
-    open_pivots = _stored(open_pivots.where("sets > 1 and not all_linked").select("pivot"))
-    slim = measured.join(open_pivots, "pivot", "left_semi").select("pivot", "node", "n", "d", "linked")
+    # Two sets near one pivot may be similar unless both are linked to it. Few of them are
+    # compared in pairs; of many, only those that share a difference from the pivot, which
+    # takes about as many rows a set as its size allows differences.
+    open_pivots = measured.groupBy("pivot").agg(F.count("*").alias("sets"), F.min("linked").alias("all_linked"), F.first("pivot_n").alias("pivot_n"))
+    many = F.col("sets") > F.greatest(F.lit(SHORT_LIST), 4 * F.col("pivot_n") * (den - num) / num)
+    open_pivots = _stored(open_pivots.where("sets > 1 and not all_linked").select("pivot", many.alias("many")))
+    slim = measured.join(sent(open_pivots), "pivot").select("pivot", "node", "n", "d", "linked", "many")
     most = F.floor(F.col("n") * (den - num) / num)  # the largest difference that a similar set can have
 
     def couples(rows: DataFrame, on: list[str]) -> DataFrame:
@@ -338,16 +344,15 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
             .select("pivot", "a_node", "b_node", total.alias("total"))
         )
 
-    short = couples(
-        listed.where(F.col("length") <= SHORT_LIST).select("key", "pivot", "node").join(slim, ["pivot", "node"]).withColumn("at", F.lit(-1)),
-        ["pivot", "key"],
-    )
+    few = couples(slim.where("not many").withColumn("at", F.lit(-1)), ["pivot"])
+    short_lists = listed.where(F.col("length") <= SHORT_LIST).select("key", "pivot", "node")
+    short = couples(short_lists.join(slim.where("many"), ["pivot", "node"]).withColumn("at", F.lit(-1)), ["pivot", "key"])
     # In long lists, a similar pair that is not linked through the pivot shares part of its
     # differences from it. How much follows from the sizes of both differences, taken in
     # steps. Differences that few sets have come first, so edits of the pivot itself, which
     # all sets show, come last.
     long_lists = listed.where(F.col("length") > SHORT_LIST).select("pivot", "node").distinct()
-    crowded = measured.join(long_lists, ["pivot", "node"]).join(open_pivots, "pivot", "left_semi")
+    crowded = measured.join(sent(open_pivots.where("many")), "pivot", "left_semi").join(long_lists, ["pivot", "node"])
     crowded = _stored(compared(_stored(crowded.drop("d")), "node", "pivot"))
     parts = crowded.select("pivot", "node", F.explode(F.concat("added", "gone")).alias("part"))
     often = parts.groupBy("pivot", "part").agg(F.count("*").alias("often"))
@@ -382,7 +387,7 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
     long = couples(wide.join(open_parts.drop("c", "all_linked"), ["pivot", "part", "low", "high"]), ["pivot", "part", "low", "high"])
 
     couple = [F.col("a_node").alias("u"), F.col("b_node").alias("v"), "total"]
-    pairs = _stored(short.unionByName(long).select(*couple).distinct())
+    pairs = _stored(few.unionByName(short).unionByName(long).select(*couple).distinct())
     return found.unionByName(compared(pairs, "u", "v").where(similar(F.col("d"), F.col("total"))).select("u", "v"))
 
 
