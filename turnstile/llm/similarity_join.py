@@ -229,8 +229,9 @@ def _boundary(small: DataFrame, num: int, den: int) -> int:
 
 def _elements(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``(node, elements)`` of the ``wanted`` sets, each read again from one text."""
-    ids = wanted.select(F.col("doc_id").alias("id")).distinct()
-    ids = F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids
+    ids, nodes = wanted.select(F.col("doc_id").alias("id")).distinct(), wanted.select("node")
+    if wanted.count() <= BROADCAST_IDS:
+        ids, nodes = F.broadcast(ids), F.broadcast(nodes)
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
 
     def sets(batches):
@@ -241,7 +242,9 @@ def _elements(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             )
 
     found = texts.mapInArrow(sets, "node long, elements array<long>")
-    return _stored(found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    found = _stored(found.join(nodes, "node", "left_semi"))
+    # Only documents that share an id can give a set twice.
+    return found if found.count() == wanted.count() else _stored(found.dropDuplicates(["node"]))
 
 
 def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width: int, num: int, den: int) -> DataFrame:
