@@ -195,8 +195,9 @@ def _subset_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _shared_lists(index: DataFrame) -> DataFrame:
-    """``(key, node, n)`` of the inverted lists that hold two or more nodes."""
-    rows = index.select(F.explode("keys").alias("key"), "node", "n")
+    """``(key, node, n, at)`` of the inverted lists that hold two or more nodes, with the
+    key's place among the node's shingles."""
+    rows = index.select(F.posexplode("keys").alias("at", "key"), "node", "n")
     shared = rows.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
     return rows.join(shared.select("key"), "key").distinct()
 
@@ -291,12 +292,14 @@ def _list_links(docs: DataFrame, signatures: DataFrame, index: DataFrame, width:
 
     # A set far from the pivot is compared with the rest of its lists by sketches.
     members = listed.where("node != pivot")
-    far = members.join(sent(close.select("node", "pivot")), ["node", "pivot"], "left_anti").select("key", "node", "n")
-    others = members.select("key", F.col("node").alias("other"), F.col("n").alias("other_n"))
+    far = members.join(sent(close.select("node", "pivot")), ["node", "pivot"], "left_anti").select("key", "node", "n", "at")
+    others = members.select("key", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("at").alias("other_at"))
     total = F.col("n") + F.col("other_n")
+    # From the first shingle that two similar sets share on, both still have enough for all.
+    enough = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) * (den + num) >= total * num
     apart = (
         far.join(others, "key")
-        .where((F.col("node") != F.col("other")) & similar(F.abs(F.col("n") - F.col("other_n")), total))
+        .where((F.col("node") != F.col("other")) & enough & similar(F.abs(F.col("n") - F.col("other_n")), total))
         .select(F.least("node", "other").alias("u"), F.greatest("node", "other").alias("v"), total.alias("total"))
         .distinct()
     )
