@@ -41,12 +41,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     Ids only choose within a group: documents without an id, or with the id of another
     text, stay unless their text is a near copy. A document without an id is kept only
     where none of its group has one."""
-    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    ids = keyed.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = ids.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    groups = similar_documents(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    ids = docs.groupBy(key.alias("_key"), "doc_id").agg(F.count("*").alias("_rows")).join(groups.distinct(), "_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = materialize(ids.groupBy("component_id").agg(F.min(F.struct(order.alias("order"), "_rows")).alias("first")))
+    kept = kept.select(F.col("first.order._key").alias("_key"), F.col("first._rows").alias("_rows"))
+    rows = docs.withColumn("_key", key).join(kept, "_key")
+    # Only rows that repeat both id and text are left to thin out.
+    once = rows.where("_rows = 1").unionByName(rows.where("_rows > 1").dropDuplicates(["_key"]))
+    return once.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
