@@ -76,7 +76,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
         for _, sets in _batches(batches, width):
             held += sets
             n += sum(map(len, sets))
-            if n > 4_000_000:
+            if n > 2_000_000:
                 yield flush()
                 held, n = [], 0
         if held:

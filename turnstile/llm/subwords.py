@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 
 #: Words a worker remembers. Later ones are encoded again whenever they appear.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 800_000
 _WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: White space other than the space and the line feed, by Python's or Unicode's rules.
 #: Texts with any of it are encoded at once, because libraries differ in what they count.
