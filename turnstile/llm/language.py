@@ -26,7 +26,7 @@ SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
 UNDETERMINED = "und"
 #: Characters scored at a time.
-WINDOW = 1_500_000
+WINDOW = 500_000
 
 # First code point of each script's ranges, in order; letters between two starts belong to
 # the earlier one. Ranges that share a name are one script.

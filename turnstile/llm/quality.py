@@ -25,7 +25,7 @@ RATED_DOCUMENTS = 12_000
 #: Penalty on the size of each weight; most words end with a weight of zero.
 SPARSITY = 1e-4
 #: Characters scored at a time.
-WINDOW = 1_000_000
+WINDOW = 500_000
 # Byte classes for the shape features: lower case, upper case, digit, letters beyond ASCII;
 # other bytes stand for themselves.
 _SHAPE = np.arange(256, dtype=np.uint8)
