@@ -139,3 +139,19 @@ def test_reach_answers_any_range_and_takes_later_cards(spark, scratch):
     for first, last, cities in ((1, 5, "A"), (1, 5, "AB"), (2, 2, "AB"), (3, 4, "A")):
         got = crawls.reach_between(stored, f"2025-06-0{first}", f"2025-06-0{last}", list(cities)).first()["reach"]
         assert abs(got - exact(first, last, cities)) <= 0.05 * got
+
+
+def test_csv_files_may_have_any_number_of_columns(spark, scratch):
+    folder = Path(_folder(scratch, "csv"))
+    folder.mkdir()
+    names = [f"c{i}" for i in range(300)]
+    (folder / "a.csv").write_text("\n".join([",".join(names), ",".join(n.upper() for n in names)]))
+    assert [tuple(r) for r in read_csv_table(spark, str(folder), "c299 string, c0 string").collect()] == [("C299", "C0")]
+
+
+def test_large_tables_are_written_as_several_csv_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr("turnstile.sources.csv_files.ROWS_PER_FILE", 10)
+    path = _folder(scratch, "csv")
+    write_csv(spark.range(25).coalesce(1), path)
+    assert len(list(Path(path).glob("*.csv"))) == 3
+    assert sorted(r.id for r in read_csv_table(spark, path, "id long").collect()) == list(range(25))

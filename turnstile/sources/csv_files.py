@@ -6,9 +6,10 @@ multi-line CSV file cannot be split across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import csv
+from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +22,8 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-#: Columns that a file may have at most.
-MOST_COLUMNS = 256
+#: Rows of a written file at most, so that a large table is read back by many tasks.
+ROWS_PER_FILE = 250_000
 
 # What the reader gives for a quoted empty cell, which would else read as a null.
 _QUOTED_EMPTY = "\0"
@@ -40,49 +41,59 @@ def read_csv_table(
 
     Every cell is read as text; cells that equal one of the ``missing`` texts become null,
     as cells without quotes or text always are, and the columns are then cast to
-    ``schema``. Files of ``write_csv`` come back unchanged with no ``missing`` texts. Columns absent from the file are null. With ``optional``
-    an absent path reads as an empty table.
+    ``schema``. Files of ``write_csv`` come back unchanged with no ``missing`` texts. Columns
+    absent from the file are null. With ``optional`` an absent path reads as an empty table.
     """
     wanted = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     if optional and not path_exists(spark, path):
         return spark.createDataFrame([], wanted)
-    cells = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MOST_COLUMNS)])
-    raw = (
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect():  # reads no contents
+        alike.setdefault(_header(spark, row.file_path), []).append(row.file_path)
+    alike.pop((), None)  # files without any row
+    tables = []
+    for header, files in alike.items():
+        rows = _read_alike(spark, path, header, wanted.fieldNames(), files if len(alike) > 1 else None)
+        tables.append(rows.select(*[_typed(_cell(f.name, missing), f.dataType).alias(f.name) for f in wanted.fields]))
+    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], wanted)
+
+
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The first row of a CSV file, of which no more is read; empty if it has none."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = iter(jvm.java.io.BufferedReader(text).readLine, None)
+        row = next((r for r in csv.reader(f"{line}\n" for line in lines) if r), [])
+    finally:
+        stream.close()
+    return tuple(name.removeprefix("\ufeff") for name in row)
+
+
+def _read_alike(spark: SparkSession, path: str, header: tuple[str, ...], names: list[str], files: list[str] | None) -> DataFrame:
+    """The columns ``names`` as text from the ``files`` under ``path`` (all unless given)
+    that share a header. Of equal names in a header the first counts."""
+    places = {name: i for i, name in reversed(list(enumerate(header)))}
+    cells = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+    rows = (
         spark.read.schema(cells)
-        .option("header", False)
+        .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("emptyValue", _QUOTED_EMPTY)
         .csv(path)
-        .select("_metadata.file_path", "*")
     )
-    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in wanted.fields])
-    named = raw.mapInArrow(lambda batches: _by_header(batches, texts.fieldNames()), texts)
-    cols = []
-    for f in wanted.fields:
-        text = F.replace(F.col(f"`{f.name}`"), F.lit(_QUOTED_EMPTY), F.lit(""))
-        cell = F.when(~text.isin(*missing), text) if missing else text
-        cols.append(_typed(cell, f.dataType).alias(f.name))
-    return named.select(*cols)
-
-
-def _by_header(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """The named columns of each file, whose first row says where they are. A file with
-    multi-line cells is never split, so its rows arrive together and in order."""
-    path, places = None, {}
-    for batch in batches:
-        files, at = batch.column("file_path").to_pylist(), 0
-        while at < len(files):
-            first = at
-            if files[at] != path:
-                path, first = files[at], at + 1
-                header = [batch.column(i + 1)[at].as_py() for i in range(MOST_COLUMNS)]
-                places = {name.lstrip("\ufeff"): i + 1 for i, name in reversed(list(enumerate(header))) if name}
-            end = next((i for i in range(at, len(files)) if files[i] != path), len(files))
-            rows = batch.slice(first, end - first)
-            columns = [rows.column(places[n]) if n in places else pa.nulls(rows.num_rows, pa.string()) for n in names]
-            yield pa.RecordBatch.from_arrays(columns, names)
-            at = end
+    if files is not None:
+        rows = rows.where(F.col("_metadata.file_path").isin(files))
+    return rows.select(*[(F.col(f"_c{places[n]}") if n in places else F.lit(None).cast("string")).alias(n) for n in names])
+
+
+def _cell(name: str, missing: Sequence[str]):
+    text = F.replace(F.col(f"`{name}`"), F.lit(_QUOTED_EMPTY), F.lit(""))
+    return F.when(~text.isin(*missing), text) if missing else text
 
 
 def _typed(text, dtype: T.DataType):
@@ -107,6 +118,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
     exact = {
         "header": True,
         "escape": '"',
+        "maxRecordsPerFile": ROWS_PER_FILE,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
