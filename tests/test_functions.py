@@ -118,3 +118,10 @@ def test_parsed_dates_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.datetime(2025, 3, 9, 2, 30)] * 2
+
+
+def test_date_texts_are_cleaned_once_for_all_layouts(spark):
+    rows = spark.createDataFrame([("Tue, Jul 15, 2025 7:00 PM",)], "date string").select(parsing.parse_event_date(F.col("date")).alias("at"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 2
+    assert str(rows.first()["at"]) == "2025-07-15 19:00:00"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +53,13 @@ def listed_price(price: Column) -> Column:
     return F.when(price == "Free", F.lit(0.0)).when(price != "Price not specified", number)
 
 
+def _has_marks_of(text: Column, fmt: str) -> Column:
+    """Whether a text may match a date layout, by the separators that it has. A failed try costs
+    much more than this look at the text."""
+    has = [text.contains(mark) for mark in "-/," if mark in fmt]
+    return reduce(and_, has, text.contains(":") if ":" in fmt else ~text.contains(":"))
+
+
 def parse_event_date(date: Column) -> Column:
     """Event timestamp (no zone) of a card's date text, or null when it cannot be read.
 
@@ -60,8 +70,13 @@ def parse_event_date(date: Column) -> Column:
     """
     trimmed = F.regexp_replace(date, r"^\s+|\s+$", "")
     body = F.concat(F.regexp_replace(trimmed, _LEADING_WEEKDAY, ""), F.lit(" +0000"))
+
+    def first_match(text: Column) -> Column:
+        return F.coalesce(*[F.when(_has_marks_of(text, fmt), F.try_to_timestamp(text, F.lit(f"{fmt} Z"))) for fmt in EVENT_DATE_FORMATS])
+
     # Parsed as UTC wall-clock time and moved onto a zone-less clock, so the result does
-    # not depend on the session time zone (no daylight-saving gaps).
-    parsed = F.coalesce(*[F.try_to_timestamp(body, F.lit(f"{fmt} Z")) for fmt in EVENT_DATE_FORMATS])
+    # not depend on the session time zone (no daylight-saving gaps). As the variable of a
+    # transform the text is cleaned once, not again for every layout.
+    parsed = F.transform(F.array(body), first_match)[0]
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(parsed), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.when(date.isNull() | (date == NO_DATE_TEXT), F.lit(None)).otherwise(wall_clock)
