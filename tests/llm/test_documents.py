@@ -198,6 +198,30 @@ def test_near_copies_of_an_article_on_one_host_both_keep_it(spark):
     assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(texts))
 
 
+def test_articles_lose_what_their_site_repeats_in_them(spark):
+    """Made-up pages: one line stands in every marked article, another in few of them. Near copies
+    of an article fill most of a second site and stay whole, and so do articles of a small site."""
+    note = "read all of our stories first by joining the readers club today"
+    quote = "a line that a few of the articles on this site quote in full"
+    draw = random.Random(8)
+    own = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(40)) for _ in range(90)]
+    rows, want = [], {}
+    for i in range(40):
+        rest = f"<p>{quote}</p>" if i % 5 == 0 else ""
+        rows.append((i, f"http://e.x/{i}", f"<nav>Menu</nav><article><p>{own[i]}</p><p>{note}</p>{rest}</article>"))
+        want[i] = own[i] + (f"\n\n{quote}" if rest else "")
+    for i in range(40, 80):
+        want[i] = f"{own[40]} copy {i}" if i < 70 else own[i]
+        rows.append((i, f"http://f.x/{i}", f"<article><p>{want[i]}</p></article>"))
+    for i in range(80, 84):
+        want[i] = f"{own[i]}\n\n{note}"
+        rows.append((i, f"http://g.x/{i}", f"<article><p>{own[i]}</p><p>{note}</p></article>"))
+    pages = spark.createDataFrame(rows + rows[:1] * 50, "page_id long, url string, html string").repartition(7)
+    found = extract_main_text(pages).collect()
+    assert len(found) == len(rows) + 50
+    assert {r["page_id"]: r["text"] for r in found} == want
+
+
 def _base_spans(text):
     """Personal data in its usual forms, by the plain patterns."""
     def luhn(digits):

@@ -1,12 +1,15 @@
 """The main text of web pages.
 
-A page that marks its article gives the text inside that mark, without the menus, notices,
-adverts, forms and comments nested in it. What surrounds the article never hides it, whatever
-its class says. On other pages the site itself tells: word runs
-that return on half of a host's distinct pages are boilerplate, and the unique runs between
-them are the text. Such runs are the neighbours with a long common start in a suffix array
-of the host's pages. Only starts of ``RUN`` words matter, so the suffixes are grouped by
-them and no host is ever sorted, or held, in one place.
+The site itself tells what is text: word runs that return on half of a host's distinct pages
+are boilerplate, and the unique runs between them are the text. Such runs are neighbours with a
+long common start in a suffix array. Each part of the pages has an array of its own, sorted by
+the first ``RUN`` words, and the counts of equal starts are added up, so no host is ever
+sorted, or held, in one place.
+
+Marks on the page are heeded as well. A page that marks its article gives the text inside
+that mark, without the menus, notices, adverts, forms and comments nested in it. What surrounds
+the article never hides it, whatever its class says. Articles are compared with the host's
+other articles only, because they may quote lines that its menus and adverts use.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.words import mix, word_hashes
 from turnstile.operators.joins import join_on_unique_key
-from turnstile.session import materialize
+from turnstile.session import materialize, run_dir
 
 #: Words that a repeated run has at least. A shorter block counts as a whole.
 RUN = 8
@@ -29,6 +32,12 @@ RUN = 8
 #: pages, or all pages of a host with fewer. Copies of one article are on few of them.
 REPEATED_SHARE = 0.5
 REPEATED_PAGES = 3
+#: Distinct pages of a site from which on repeated runs are also cut from marked articles.
+ARTICLE_PAGES = 20
+#: Characters of pages whose suffixes are sorted together.
+SORTED_TOGETHER = 4_000_000
+#: Rows of a table that is sent to every task instead of moving the texts.
+SENT_ROWS = 1_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose start or end ends a block of text.
@@ -161,59 +170,128 @@ def page_blocks(html: str | None) -> list[str]:
     return [text for text in (_SPACE.sub(" ", b).strip() for b in blocks) if text]
 
 
-def _without_repeats(pages: DataFrame) -> DataFrame:
-    """Remove the word runs that return on many distinct pages of a host from ``blocks``."""
-    pages = materialize(pages.withColumn("row", F.monotonically_increasing_id()))
+def _starts(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every place in the pages' blocks where a run can start: the page's index, a hash of the
+    run's words, their number, and the place among the page's words. A run stays in its block."""
+    sizes = np.array([len(p) for p in pages], np.int64)
+    block, words = word_hashes([b for p in pages for b in p])
+    page = np.repeat(np.arange(len(pages)), sizes)[block]
+    ends = np.searchsorted(block, block, side="right")
+    first = np.searchsorted(block, block)
+    run = np.minimum(RUN, ends - first)
+    places = np.arange(len(words))
+    padded = np.r_[words, np.zeros(RUN, np.uint64)]
+    joined = run.astype(np.uint64)
+    for i in range(RUN):
+        joined += np.where(places + i < ends, padded[i : i + len(words)], np.uint64(0)) * np.uint64(2 * i + 1)
+    whole = places + run <= ends
+    return page[whole], mix(joined[whole]).view(np.int64), run[whole], (places - np.searchsorted(page, page))[whole]
+
+
+def _run_counts(share: float):
+    """For ``mapInArrow``: the runs of a part of the pages with the number of distinct pages
+    that hold them, if these are at least ``share`` of their site's pages in that part.
+
+    A part's suffixes are sorted by site and first words, so equal runs are neighbours.
+    """
 
-    def starts(batches):
+    def count(sites: list[int], pages: list[list[str]]) -> pa.RecordBatch:
+        keys, site = np.unique(np.array(sites, np.int64), return_inverse=True)
+        page, head, _, _ = _starts(pages)
+        order = np.lexsort((page, head, site[page]))
+        page, head = page[order], head[order]
+        owner = site[page]
+        new_run = np.r_[True, (head[1:] != head[:-1]) | (owner[1:] != owner[:-1])][: len(page)]
+        new_page = new_run | np.r_[True, page[1:] != page[:-1]][: len(page)]
+        at = np.flatnonzero(new_run)
+        on = np.add.reduceat(new_page.astype(np.int64), at) if len(at) else at
+        often = on >= share * np.bincount(site)[owner[at]]
+        at, on = at[often], on[often]
+        return pa.RecordBatch.from_arrays([pa.array(keys[owner[at]]), pa.array(head[at]), pa.array(on)], ["site", "head", "on"])
+
+    def run(batches):
+        sites, pages, size = [], [], 0
         for batch in batches:
-            for row, host, page, blocks in zip(*(batch.column(c).to_pylist() for c in ("row", "host", "page", "blocks"))):
-                owner, words = word_hashes(blocks)
-                sizes = np.bincount(owner, minlength=len(blocks))
-                first = np.cumsum(sizes) - sizes
-                heads, places = [], []
-                for at, n in zip(first, sizes):
-                    run = min(RUN, int(n))
-                    for i in range(int(n) - run + 1 if n else 0):
-                        part = words[at + i : at + i + run] * np.arange(1, 2 * run, 2, dtype=np.uint64)
-                        heads.append(int(mix(part.sum(keepdims=True) + np.uint64(run)).view(np.int64)[0]))
-                        places.append(int(at) + i)
-                n = len(heads)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row] * n, pa.int64()), pa.array([host] * n, pa.string()), pa.array([page] * n, pa.int64()), pa.array(heads, pa.int64()), pa.array(places, pa.int64())],
-                    ["row", "host", "page", "head", "at"],
-                )
-
-    suffixes = pages.select("row", "host", F.xxhash64("blocks").alias("page"), "blocks").mapInArrow(
-        starts, "row long, host string, page long, head long, at long"
-    )
-    shared = suffixes.groupBy("host", "head").agg(F.countDistinct("page").alias("on")).where("on > 1")
-    hosts = pages.groupBy(F.col("host").alias("site")).agg(F.countDistinct(F.xxhash64("blocks")).alias("of"))
+            for site, blocks in zip(batch.column("site").to_pylist(), batch.column("blocks")):
+                sites.append(site)
+                pages.append(blocks.as_py())
+                size += sum(map(len, pages[-1]))
+                if size > SORTED_TOGETHER:
+                    yield count(sites, pages)
+                    sites, pages, size = [], [], 0
+        if pages:
+            yield count(sites, pages)
+
+    return run
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, sent to every task if it is small, so that the texts it is joined to stay in place."""
+    return F.broadcast(df) if df.count() <= SENT_ROWS else df
+
+
+def _without_repeats(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``text``: the ``blocks`` without the word runs that return on many
+    distinct pages of a site.
+
+    A run on half of a site's pages is on half of them in at least one part of the table, however
+    it is divided. Only runs that pass this test in some part are counted over all pages.
+    """
+    spark = pages.sparkSession
+    site = F.xxhash64("host", "marked")
+    pages = pages.withColumns({"site": site, "page": F.xxhash64("blocks"), "row": F.monotonically_increasing_id()}).drop("host")
+    path = f"{run_dir(spark, 'page_text')}/blocks"
+    pages.write.option("compression", "zstd").parquet(path)
+    pages = spark.read.schema(pages.schema).parquet(path)
+
+    distinct = materialize(pages.groupBy("site", "page").agg(F.min("row").alias("first"), F.count("*").alias("copies")))
+    copies = distinct.where("copies > 1").select("site", "page", "first")
+    once = pages.join(_small(copies), ["site", "page"], "left").where("first is null or first = row").select("site", "blocks")
+    found = materialize(once.mapInArrow(_run_counts(REPEATED_SHARE), "site long, head long, on long").select("site", "head").distinct())
+    counts = once.mapInArrow(_run_counts(0), "site long, head long, on long").join(_small(found), ["site", "head"])
+    of = distinct.groupBy("site").agg(F.count("*").alias("of"))
     least = F.greatest(F.col("of") * REPEATED_SHARE, F.least(F.col("of"), F.lit(REPEATED_PAGES)))
-    repeated = join_on_unique_key(materialize(shared), hosts, "host", "site").where(F.col("on") >= least).select("host", "head")
-    covered = suffixes.join(repeated, ["host", "head"]).groupBy("row").agg(F.collect_set("at").alias("covered"))
+    repeated = counts.groupBy("site", "head").agg(F.sum("on").alias("on")).where("on > 1").join(of, "site").where(F.col("on") >= least)
+    # Runs on half of a site's pages are at most twice as many as the words of its mean page.
+    runs = materialize(repeated.groupBy("site").agg(F.collect_list("head").alias("heads"), F.first("of").alias("of")))
 
     def cut(batches):
         for batch in batches:
-            out = []
-            for blocks, places in zip(batch.column("blocks").to_pylist(), batch.column("covered").to_pylist()):
-                places, at, kept = set(places or ()), 0, []
-                for block in blocks:
-                    words = re.findall(r"[^\x20\x09-\x0D]+", block)
-                    run = min(RUN, len(words))
-                    gone = {i + j for i in range(len(words)) if at + i in places for j in range(run)}
-                    at += len(words)
-                    rest = " ".join(w for i, w in enumerate(words) if i not in gone) if gone else block
-                    if rest:
-                        kept.append(rest)
-                out.append("\n\n".join(kept))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(out, pa.string())], ["page_id", "url", "text"])
-
-    return (
-        pages.join(covered, "row", "left")
-        .select("page_id", "url", "blocks", "covered")
-        .mapInArrow(cut, "page_id long, url string, text string")
-    )
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                texts = [
+                    "\n\n".join(_unique_blocks(blocks, heads, marked, of) if heads else blocks)
+                    for blocks, heads, marked, of in zip(*(part.column(c).to_pylist() for c in ("blocks", "heads", "marked", "of")))
+                ]
+                yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    if runs.select(F.coalesce(F.sum(F.size("heads")), F.lit(0))).first()[0] <= SENT_ROWS:
+        pages = pages.join(F.broadcast(runs), "site", "left")
+    else:
+        pages = join_on_unique_key(pages, runs.withColumnRenamed("site", "_site"), "site", "_site", "left")
+    return pages.select("page_id", "url", "blocks", "heads", "marked", "of").mapInArrow(cut, "page_id long, url string, text string")
+
+
+def _unique_blocks(blocks: list[str], heads: list[int], marked: bool, of: int) -> list[str]:
+    """The blocks without the runs in ``heads``, found on a site of ``of`` distinct pages.
+
+    The marks of an article are the stronger sign: it only loses runs on a site with enough
+    pages to tell, and stays whole if it would lose most of its words, as copies of an article do."""
+    if marked and of < ARTICLE_PAGES:
+        return blocks
+    _, found, run, place = _starts([blocks])
+    hit = np.isin(found, np.array(heads, np.int64))
+    gone = {int(p) + i for p, n in zip(place[hit], run[hit]) for i in range(n)}
+    words = [re.findall(r"[^\x20\x09-\x0D]+", block) for block in blocks]
+    if not gone or (marked and 2 * len(gone) > sum(map(len, words))):
+        return blocks
+    kept, at = [], 0
+    for block, own in zip(blocks, words):
+        rest = [w for i, w in enumerate(own, at) if i not in gone]
+        at += len(own)
+        if rest:
+            kept.append(block if len(rest) == len(own) else " ".join(rest))
+    return kept
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -221,8 +299,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks are joined by an empty line. A null or empty page, or one without main text, has
-    an empty text. Pages that mark no article lose what at least half of their host's
-    distinct pages repeat (see ``REPEATED_SHARE``); exact copies of a page count as one. Repeated
+    an empty text. Pages lose what at least half of their host's distinct pages repeat (see
+    ``REPEATED_SHARE`` and, for pages that mark an article, ``ARTICLE_PAGES``); exact copies of a
+    page count as one. Pages with and without a marked article are compared separately. Repeated
     rows keep a row each. A page is parsed as a whole, however long, so a task needs several times
     the size of its largest page.
     """
@@ -233,14 +312,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 blocks = [page_blocks(h) for h in part.column("html").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("page_id"), part.column("url"), pa.array(blocks, pa.list_(pa.string()))], ["page_id", "url", "blocks"]
-                )
+                kept = ["page_id", "url", "host", "marked"]
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(blocks, pa.list_(pa.string()))], [*kept, "blocks"])
 
-    schema = "page_id long, url string, blocks array<string>"
-    marked = F.col("html").rlike(_MARKED)
-    articles = pages.where(marked).mapInArrow(read, schema).select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    others = pages.where(~marked & (F.length("html") > 0)).mapInArrow(read, schema).withColumn("host", host)
+    filled = pages.where(F.length("html") > 0).withColumns({"host": host, "marked": F.col("html").rlike(_MARKED)})
+    blocks = filled.mapInArrow(read, "page_id long, url string, host string, marked boolean, blocks array<string>")
     empty = pages.where(F.length("html") == 0).select("page_id", "url", F.lit("").alias("text"))
-    return articles.unionByName(_without_repeats(others)).unionByName(empty).withColumn("n_chars", F.length("text").cast("long"))
+    return _without_repeats(blocks).unionByName(empty).withColumn("n_chars", F.length("text").cast("long"))
