@@ -10,6 +10,7 @@ from pathlib import Path
 from turnstile.operators import crawls
 from turnstile.plans import listings, trends
 from turnstile.sources.csv_files import MISSING_TOKENS, read_csv_table, write_csv
+from turnstile.sources.reports import store_parts
 from turnstile.sources.tables import SCHEMAS
 
 D = dt.datetime
@@ -155,3 +156,17 @@ def test_large_tables_are_written_as_several_csv_files(spark, scratch, monkeypat
     write_csv(spark.range(25).coalesce(1), path)
     assert len(list(Path(path).glob("*.csv"))) == 3
     assert sorted(r.id for r in read_csv_table(spark, path, "id long").collect()) == list(range(25))
+
+
+def test_parts_are_written_in_order_and_replaced(spark, scratch):
+    path = _folder(scratch, "parts")
+    numbers = [5, 1, 4, 2, 3]
+
+    def part(name, values):
+        return spark.createDataFrame([(name, v) for v in values], "site string, n int").coalesce(1)
+
+    first = store_parts({"a": part("a", numbers), "b": part("b", [7])}, path, "site")
+    assert first.columns == ["site", "n"]
+    assert [r["n"] for r in first.where("site = 'a'").collect()] == numbers
+    second = store_parts({"a": part("a", []), "b": part("b", [8, 9])}, path, "site")
+    assert sorted(map(tuple, second.collect())) == [("b", 8), ("b", 9)]

@@ -27,6 +27,19 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt:
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
 
+def store_parts(parts: dict[str, DataFrame], path: str, column: str) -> DataFrame:
+    """Store each part, whose rows all have its name in ``column``, in a folder of its own,
+    replacing what that folder held; continue from the stored copy of all parts.
+
+    Rows are written in the order they come in. Dividing one table by ``column`` would sort all
+    rows first, which spills wide ones to disk and parts equal texts that compress well together.
+    """
+    for name, rows in parts.items():
+        rows.drop(column).write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/{column}={name}")
+    first = next(iter(parts.values()))
+    return first.sparkSession.read.schema(first.schema).parquet(path).select(*first.columns)
+
+
 def write_dated(df: DataFrame, root: str, date_col: str, date: str, fmt: str = "parquet") -> str:
     """Store the rows of one date, replacing what that date held; returns their folder."""
     path = f"{root}/{date_col}={date}"
