@@ -40,10 +40,35 @@ def test_words_encode_as_the_whole_text(name):
     draw = random.Random(5)
     texts = [t or "" for t in ODD_TEXTS]
     texts += ["".join(draw.choices(" \n\tab.,1'é́", k=draw.randrange(20))) for _ in range(3000)]
+    texts += ["".join(draw.choices("  \nab|.1'é́", k=draw.randrange(20))) for _ in range(3000)]
     found = tokenizer_file(f"{FOLDER}/{name}").encode(texts)
     assert [x.tolist() for x in found] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_new_words_go_to_the_library_many_at_a_time(monkeypatch):
+    sent = []
+
+    class Counting:
+        def __init__(self, path):
+            self.own = Tokenizer.from_file(path)
+
+        from_file = classmethod(lambda cls, path: cls(path))
+
+        def encode_batch_fast(self, texts, add_special_tokens):
+            sent.extend(texts)
+            return self.own.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+        def get_vocab_size(self):
+            return self.own.get_vocab_size()
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Counting)
+    encoder = tokenizer_file.__wrapped__(f"{FOLDER}/word_bpe_49k.json")
+    text = " ".join(f"word{i}," for i in range(5000))
+    (found,) = encoder.encode([text])
+    assert found.tolist() == Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json").encode(text, add_special_tokens=False).ids
+    assert len(sent) < 100
+
+
 def test_pieces_keep_their_columns_and_nulls_have_no_place(spark):
     rows = [(1, 3, "a"), (2, None, "b"), (3, 5, None), (3, 5, None)]
     packed = pack_pieces(spark.createDataFrame(rows, "id long, length long, offset string"), ["id"], Capacity(tokens=8))
