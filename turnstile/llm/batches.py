@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from turnstile.session import limit_batches
+
 
 def extended(df: DataFrame, columns: str) -> T.StructType:
     """The schema of ``df`` followed by the ``columns`` of a DDL text."""
@@ -20,12 +23,19 @@ def slices(
     """Slices of the batches whose texts hold about ``characters`` together (a longer text
     is a slice of its own), each with its texts. A null text reads as an empty one."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(column).to_pylist()]
-        at, size = 0, 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > characters:
-                yield batch.slice(at, i - at), texts[at:i]
-                at, size = i, 0
-            size += len(text)
-        if at < len(texts):
-            yield batch.slice(at), texts[at:]
+        ends, at, size = [], 0, 0
+        for i, length in enumerate(pc.utf8_length(batch.column(column)).fill_null(0).to_pylist()):
+            if size and size + length > characters:
+                ends.append(i)
+                size = 0
+            size += length
+        for end in [*ends, batch.num_rows] if batch.num_rows else []:
+            part = batch.slice(at, end - at)
+            yield part, [t or "" for t in part.column(column).to_pylist()]
+            at = end
+
+
+def map_texts(df: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow`` for rows with long texts, which reach a Python worker in small batches."""
+    limit_batches(df.sparkSession)
+    return df.mapInArrow(function, schema)

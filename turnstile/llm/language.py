@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import extended, slices
+from turnstile.llm.batches import extended, map_texts, slices
 from turnstile.llm.words import mix
 
 #: Counted letter sequences are hashed into this many.
@@ -124,7 +124,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     rows = (
         labelled.where("text is not null and lang is not null")
         .select("text", F.col("lang").cast("string").alias("lang"))
-        .mapInArrow(count, "lang string, slot long, n long")
+        .transform(map_texts, count, "lang string, slot long, n long")
         .groupBy("lang", "slot")
         .agg(F.sum("n").alias("n"))
         .toPandas()
@@ -209,6 +209,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 part.schema.names + ["lang_pred", "score", "spans"],
             )
 
-    return docs.mapInArrow(
-        label, extended(docs, "lang_pred string, score double, spans array<struct<lang:string,words:bigint>>")
+    return map_texts(
+        docs, label, extended(docs, "lang_pred string, score double, spans array<struct<lang:string,words:bigint>>")
     )

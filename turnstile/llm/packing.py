@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import slices
+from turnstile.llm.batches import map_texts, slices
 from turnstile.llm.subwords import tokenizer_file
 from turnstile.session import materialize
 
@@ -159,6 +159,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, longest: int) ->
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).transform(
+        map_texts, cut, "doc_id long, piece int, start long, length long, ids binary"
     )

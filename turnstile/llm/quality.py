@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import extended, slices
+from turnstile.llm.batches import extended, map_texts, slices
 from turnstile.llm.words import mix, word_hashes
 
 #: Weights of the model; features are hashed into this many.
@@ -109,7 +109,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, limit: int = RATED_DOCUMENT
         docs.select("doc_id", "text")
         .join(F.broadcast(rated), "doc_id")
         .select("grade", "text")
-        .mapInArrow(extract, "grade int, cols array<int>, vals array<float>")
+        .transform(map_texts, extract, "grade int, cols array<int>, vals array<float>")
         .toArrow()
     )
     grades = rows.column("grade").to_numpy()
@@ -167,4 +167,4 @@ def grade_documents(docs: DataFrame, model: QualityModel, grade: int, cutoff: fl
                 part.columns + new, part.schema.names + ["expected_grade", "tail_probability", "selected"]
             )
 
-    return docs.mapInArrow(score, extended(docs, "expected_grade double, tail_probability double, selected boolean"))
+    return map_texts(docs, score, extended(docs, "expected_grade double, tail_probability double, selected boolean"))

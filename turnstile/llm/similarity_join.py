@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import slices
+from turnstile.llm.batches import map_texts, slices
 from turnstile.llm.components import connected_components
 from turnstile.llm.words import WINDOW, mix, shingle_sets
 from turnstile.session import materialize
@@ -84,7 +84,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 
     top = (
         texts.select("text")
-        .mapInArrow(count, "shingle long, n long")
+        .transform(map_texts, count, "shingle long, n long")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "shingle")
@@ -144,8 +144,8 @@ def _signatures(docs: DataFrame, width: int, num: int, den: int, keep: int) -> D
                 ["doc_id", "n", "node", "keys", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n long, node long, keys array<long>, sketch array<int>"
+    return docs.select("doc_id", "text").transform(
+        map_texts, sign, "doc_id long, n long, node long, keys array<long>, sketch array<int>"
     )
 
 
@@ -242,7 +242,7 @@ def _elements(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 ["node", "elements"],
             )
 
-    found = texts.mapInArrow(sets, "node long, elements array<long>")
+    found = map_texts(texts, sets, "node long, elements array<long>")
     found = _stored(found.join(nodes, "node", "left_semi"))
     # Only documents that share an id can give a set twice.
     return found if found.count() == wanted.count() else _stored(found.dropDuplicates(["node"]))

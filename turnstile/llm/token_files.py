@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import slices
+from turnstile.llm.batches import map_texts, slices
 from turnstile.llm.subwords import tokenizer_file
 
 #: Stands for a null document id in the files; null ids come first.
@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .repartitionByRange(F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
-        .mapInArrow(write, "part long, path string, width long, n_docs long, n_ids long")
+        .transform(map_texts, write, "part long, path string, width long, n_docs long, n_ids long")
         .collect()
     )
     files.sort(key=lambda f: f["part"])
