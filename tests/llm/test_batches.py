@@ -37,3 +37,17 @@ def test_slices_hold_every_row_once():
     batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string()), "id": list(range(7))})
     found = [(part.column("id").to_pylist(), held) for part, held in slices([batch, batch.slice(0, 0)], "text", 4)]
     assert found == [([0, 1], ["aa", ""]), ([2], ["é" * 7]), ([3, 4, 5, 6], ["", "b", "ccc", ""])]
+
+
+def test_memory_is_given_back_between_slices(monkeypatch):
+    class Pool:
+        releases = 0
+
+        def release_unused(self):
+            self.releases += 1
+
+    pool = Pool()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_pydict({"text": ["aaaa", "bbbb", "cccc"]})
+    assert [pool.releases for _ in slices([batch], "text", 4)] == [0, 1, 2]
+    assert pool.releases == 3

@@ -21,7 +21,10 @@ def slices(
     batches: Iterator[pa.RecordBatch], column: str, characters: int
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of the batches whose texts hold about ``characters`` together (a longer text
-    is a slice of its own), each with its texts. A null text reads as an empty one."""
+    is a slice of its own), each with its texts. A null text reads as an empty one.
+
+    Arrow keeps the memory of what a slice needed. It is given back before the next one, since
+    workers live on through later steps."""
     for batch in batches:
         ends, at, size = [], 0, 0
         for i, length in enumerate(pc.utf8_length(batch.column(column)).fill_null(0).to_pylist()):
@@ -33,6 +36,7 @@ def slices(
             part = batch.slice(at, end - at)
             yield part, [t or "" for t in part.column(column).to_pylist()]
             at = end
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(df: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:

@@ -149,7 +149,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, longest: int) ->
 
     def cut(batches):
         encoder = tokenizer_file(tokenizer)
-        for part, texts in slices(batches, "text", 2_000_000):
+        for part, texts in slices(batches, "text", 1_000_000):
             rows = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
