@@ -135,3 +135,8 @@ def test_trees_do_not_depend_on_how_the_rows_are_split(planted):
     few = md.fit_tree_model(df.repartition(2), FEATURES, "y", "random_forest")
     many = md.fit_tree_model(df.repartition(8), FEATURES, "y", "random_forest")
     assert np.allclose(_predictions(few, df), _predictions(many, df), rtol=1e-9)
+
+
+def test_forests_remember_the_nodes_of_their_rows(planted):
+    df, _, _ = planted
+    assert md.fit_tree_model(df, FEATURES, "y", "random_forest").pipeline.stages[-1].getCacheNodeIds()

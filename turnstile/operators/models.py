@@ -338,10 +338,11 @@ def fit_tree_model(
             subsamplingRate=1.0, seed=SEED, maxMemoryInMB=512,
         )
     else:
+        # With cached node ids, no level sends every row down all trees from their roots again.
         learner = RandomForestRegressor(
             featuresCol="_features", labelCol="_label", predictionCol="_prediction",
             numTrees=FOREST_TREES, featureSubsetStrategy="all", maxDepth=FOREST_MAX_DEPTH,
-            maxBins=64, seed=SEED, maxMemoryInMB=512,
+            maxBins=64, seed=SEED, maxMemoryInMB=512, cacheNodeIds=True,
         )
     staged = staged.persist()
     try:
