@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.language import identify_languages, learn_languages
 from turnstile.llm.page_text import extract_main_text, page_blocks
-from turnstile.llm.personal_data import find_personal_data
+from turnstile.llm.personal_data import _EMAIL, _HINTS, _IP, _LOOSE, find_personal_data
 from turnstile.llm.quality import fit_quality, grade_documents
 from turnstile.llm.similarity_join import similar_documents
 from turnstile.llm.words import WINDOW, word_hashes
@@ -256,6 +256,20 @@ def test_usual_forms_equal_plain_patterns(spark):
         assert set(want) <= set(got[i]["spans"].split(",")) | {""}
 
 
+def test_every_match_of_a_form_holds_its_hint(spark):
+    """Made-up strings from the parts of written-out addresses, digit groups and numbers."""
+    draw = random.Random(8)
+    parts = [" at ", " dot ", "[at]", " (at) ", "{dot}", "@", "user", "a.b", ":", "::", "fe80", "1", "12", "555", " ", "(", "/", "+", "-", "\n", "é"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(20_000)] + ["1.2.3.4", "user at host dot example", ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    forms = {"email": _EMAIL, "ip": _IP, "loose": _LOOSE}
+    assert set(_HINTS) == set(forms)
+    for kind, form in forms.items():
+        matching = docs.where(F.size(F.regexp_extract_all("text", F.lit(form), F.lit(0))) > 0)
+        assert matching.count() > 0
+        assert matching.where(~F.col("text").rlike(_HINTS[kind])).collect() == []
+
+
 def test_very_long_runs_take_no_longer_than_their_length(spark):
     """Made-up runs that could begin an address at every place."""
     texts = ["x" * 3_000_000, "1" * 3_000_000, "1 " * 1_000_000, "a." * 1_000_000, "a@b.c " * 100_000]

personal data (op11_personal_data): try costly forms only on texts that can hold them

Symptom: The query took 892 CPU seconds per GB on 0.51 GB of documents, nearly all of it in the JVM.
Evidence: One stage spent 361 of about 450 CPU seconds trying the address and number forms at every character, the loose one above all, although few texts hold a match.
Fix: Texts are first searched for what every match of a form must hold, such as an @ or seven digits close together; only texts with it go through the form itself.
Effect: at 0.6 GB of input CPU 1430 -> 732 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 101 -> 35 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 11569 -> 4775 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 241 -> 64 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 583 -> 434 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -35,6 +35,13 @@ _LOOSE = (
     r"|(?<![0-9A-Fa-f:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){3,7}+"
     r"|(?<![\w+])[+(]{0,2}+[0-9](?:[\x20().:/_-]{0,2}+[0-9]){6,}+"
 )
+#: What every match of a form holds. Most texts lack it, and looking for it costs far less than
+#: trying the form at every character.
+_HINTS = {
+    "email": "@",
+    "ip": r"[0-9]\.[0-9]",
+    "loose": r"@|[\[({]at[\])}]|\x20dot\x20|(?::[0-9A-Fa-f]{0,4}+){3}|[0-9](?:[\x20().:/_-]{0,2}+[0-9]){6}",
+}
 #: Words of a pattern, and characters before a string in which they are looked for.
 _WORD, REACH = r"\p{L}+", 200
 #: Share of a pattern's places that must hold known personal data before it is trusted, the
@@ -98,10 +105,14 @@ def _matches(docs: DataFrame) -> DataFrame:
     forms: ``start``, ``end``, what was ``found`` and the text ``before`` it."""
     forms = {kind: form for kind, (form, _) in _FORMS.items()} | {"loose": _LOOSE}
     kept = [c for c in docs.columns if c != "text"]
+    none = F.array().cast("array<string>")
 
-    rows = docs.select("*", *[F.regexp_extract_all("text", F.lit(form), F.lit(0)).alias(kind) for kind, form in forms.items()])
+    def found(kind: str, form: str) -> Column:
+        every = F.regexp_extract_all("text", F.lit(form), F.lit(0))
+        return F.when(F.col("text").rlike(_HINTS[kind]), every).otherwise(none) if kind in _HINTS else every
+
+    rows = docs.select("*", *[found(kind, form).alias(kind) for kind, form in forms.items()])
     # The gaps before the matches; texts without a match need none.
-    none = F.array().cast("array<string>")
     gaps = {k: F.when(F.size(k) > 0, F.slice(F.split("text", form, -1), F.lit(1), F.size(k))).otherwise(none) for k, form in forms.items()}
     # Each step reads the columns of the one before several times, so Spark computes them once.
     rows = rows.select(*kept, *forms, *[gap.alias(f"{k}_gap") for k, gap in gaps.items()])
